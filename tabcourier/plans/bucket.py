@@ -35,6 +35,14 @@ FROM bucket_objects
 """
 
 
+ATTACHMENT_SELECTION_SQL = """
+SELECT path, regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\\.[^.]*)$', 1) AS extension,
+       octet_length(content) AS size
+FROM bucket_objects
+WHERE regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\\.[^.]*)$', 1) IN ('.pdf', '.zip')
+"""
+
+
 def path_parts(objects: DataFrame) -> DataFrame:
     p = F.col("path")
     return objects.select(

@@ -41,6 +41,33 @@ FROM s WHERE name IS NOT NULL AND name <> ''
 """
 
 
+_SHEET_ROWS_SQL = """
+WITH s AS (SELECT row_no, cells[1] AS name, cells[2] AS schedule_interval, cells[3] AS type, cells[4] AS project,
+                  cells[5] AS schema, cells[6] AS dataset, cells[7] AS table_name
+           FROM sheet_cells WHERE row_no <> 0)
+"""
+
+GROUPED_DEPENDENCIES_SQL = _SHEET_ROWS_SQL + """
+SELECT name, arg_min(schedule_interval, row_no) AS schedule_interval, arg_min(type, row_no) AS type,
+       arg_min(project, row_no) AS project,
+       list({'schema': schema, 'dataset': dataset, 'table_name': table_name} ORDER BY row_no) AS inputs,
+       CAST(count(*) AS INTEGER) AS n_inputs
+FROM s WHERE name IS NOT NULL AND name <> '' GROUP BY name
+"""
+
+READINESS_SQL = _SHEET_ROWS_SQL + """
+, l AS (SELECT project, dataset, table_name, arg_max(status, (checked_at, check_id)) AS status
+        FROM etl_statuses GROUP BY 1, 2, 3),
+  j AS (SELECT s.name, s.schema, s.dataset, s.table_name, coalesce(upper(l.status) = 'FINALIZED', false) AS ready
+        FROM s LEFT JOIN l ON s.schema = l.project AND s.dataset = l.dataset AND s.table_name = l.table_name
+        WHERE s.name IS NOT NULL AND s.name <> '')
+SELECT name, CAST(count(*) AS INTEGER) AS n_inputs, bool_and(ready) AS ready,
+       coalesce(list_sort(list_distinct(list(coalesce(schema, '') || '.' || coalesce(dataset, '') || '.'
+                 || coalesce(table_name, '')) FILTER (WHERE NOT ready))), []) AS blockers
+FROM j GROUP BY name
+"""
+
+
 def table_uri(
     schema: Column, dataset: Column, table: Column, templates: dict[str, tuple[str, str]] = SCHEMA_TEMPLATES
 ) -> Column:

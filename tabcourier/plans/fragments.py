@@ -21,6 +21,51 @@ from tabcourier.sinks.exports import DEFAULT_ROWS_PER_PART, write_keyed_csv
 from tabcourier.sources.readers import CSV_OPTIONS, load_table
 
 
+CLEAN_DESCRIPTIONS_SQL = r"""
+SELECT line_id, billing_info_id, regexp_replace(description, '\\[tnr]|[\t\n\r]', '', 'g') AS description
+FROM billing_rows
+"""
+
+LATE_ROWS_SQL = """
+SELECT billing_info_id, list_sort(list_distinct(list(folder_name) FILTER (WHERE folder_name IS NOT NULL))) AS folders,
+       count(*) AS n_rows, count(*) FILTER (WHERE folder_name IS NULL) AS n_null_folder, max(created_at) AS last_created_at
+FROM billing_rows WHERE billing_info_id IS NOT NULL GROUP BY billing_info_id
+HAVING count(DISTINCT folder_name) >= 2 OR count(*) FILTER (WHERE folder_name IS NULL) > 0
+"""
+
+WEEK_FOLDERS_SQL = """
+SELECT invoice_date, CAST(invoice_date - isodow(invoice_date) * INTERVAL 1 DAY AS DATE) AS week_folder,
+       strftime(invoice_date - (isodow(invoice_date)) * INTERVAL 1 DAY, '%Y-%m-%d') AS week_text
+FROM (SELECT DISTINCT invoice_date FROM billing_rows)
+"""
+
+FIRST_AND_LAST_SQL = """
+SELECT billing_info_id, min(line_id) AS first_line_id, max(line_id) AS last_line_id,
+       arg_min(folder_name, line_id) FILTER (WHERE folder_name IS NOT NULL) AS first_folder,
+       arg_max(folder_name, line_id) FILTER (WHERE folder_name IS NOT NULL) AS last_folder,
+       arg_min(anonymized_file_name, line_id) FILTER (WHERE anonymized_file_name IS NOT NULL) AS first_name,
+       arg_max(anonymized_file_name, line_id) FILTER (WHERE anonymized_file_name IS NOT NULL) AS last_name
+FROM billing_rows WHERE billing_info_id IS NOT NULL GROUP BY billing_info_id
+"""
+
+ORDERS_WEEKLY_SQL = """
+WITH src AS (SELECT o_custkey % 20 AS account_id, CAST(o_orderdate AS DATE) AS d FROM orders),
+     wk AS (SELECT max(d) - CAST(isodow(max(d)) AS INTEGER) AS week FROM src)
+SELECT 'exports/orders/' || strftime(week, '%Y-%m-%d') || '/' || md5(CAST(account_id AS VARCHAR)) || '.csv' AS object_key,
+       count(*) AS n_rows
+FROM src, wk GROUP BY 1
+"""
+
+WEEKLY_MANIFEST_SQL = """
+WITH wk AS (SELECT max(folder_name) AS week FROM billing_rows),
+     acc AS (SELECT billing_info_id, max(anonymized_file_name) AS name, count(*) AS n_rows
+             FROM billing_rows WHERE billing_info_id IS NOT NULL GROUP BY 1),
+     keyed AS (SELECT acc.*, wk.week || '/' || acc.name AS object_key FROM acc, wk WHERE acc.name IS NOT NULL),
+     uses AS (SELECT object_key, count(*) AS u FROM keyed GROUP BY 1)
+SELECT k.object_key, k.billing_info_id, k.n_rows FROM keyed k JOIN uses USING (object_key) WHERE u = 1
+"""
+
+
 def _write_manifest(manifest: DataFrame, root: str) -> DataFrame:
     path = root.rstrip("/") + "/_manifest"
     manifest.write.mode("overwrite").parquet(path)

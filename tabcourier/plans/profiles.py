@@ -23,6 +23,44 @@ DEFAULT_SPLITS = 10
 ROWS_PER_PART = 2_000_000
 
 
+MERGED_PROFILES_SQL = """
+WITH cur AS (SELECT external_id, max(table_partition) AS table_partition, max(first_name) AS first_name,
+                    max(email) AS email, max(country) AS country, max(plan) AS plan, max(lifetime_value) AS lifetime_value,
+                    max(last_seen_at) AS last_seen_at, max(signup_date) AS signup_date, max(opted_in) AS opted_in
+             FROM tracked_profiles WHERE external_id IS NOT NULL GROUP BY 1),
+     upd AS (SELECT user_id AS external_id,
+                    arg_max(plan, (updated_at, received_at, update_id)) FILTER (WHERE plan IS NOT NULL) AS plan,
+                    arg_max(country, (updated_at, received_at, update_id)) FILTER (WHERE country IS NOT NULL) AS country,
+                    arg_max(lifetime_value, (updated_at, received_at, update_id)) FILTER (WHERE lifetime_value IS NOT NULL) AS lifetime_value,
+                    arg_max(last_seen_at, (updated_at, received_at, update_id)) FILTER (WHERE last_seen_at IS NOT NULL) AS last_seen_at,
+                    arg_max(opted_in, (updated_at, received_at, update_id)) FILTER (WHERE opted_in IS NOT NULL) AS opted_in,
+                    max(updated_at) AS updated_at
+             FROM profile_updates WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(c.external_id, u.external_id) AS external_id, c.table_partition, c.first_name, c.email,
+       coalesce(u.country, c.country) AS country, coalesce(u.plan, c.plan) AS plan,
+       coalesce(u.lifetime_value, c.lifetime_value) AS lifetime_value,
+       coalesce(u.last_seen_at, c.last_seen_at) AS last_seen_at, c.signup_date,
+       coalesce(u.opted_in, c.opted_in) AS opted_in, u.updated_at, c.external_id IS NULL AS is_new
+FROM cur c FULL OUTER JOIN upd u ON c.external_id = u.external_id
+"""
+
+REPLIED_PROFILES_SQL = """
+WITH k AS (SELECT DISTINCT external_id FROM api_replies WHERE external_id IS NOT NULL),
+     p AS (SELECT external_id, count(*) AS n, max(plan) AS plan, max(country) AS country
+           FROM tracked_profiles WHERE external_id IS NOT NULL GROUP BY 1)
+SELECT k.external_id, p.n IS NOT NULL AS found, coalesce(p.n, 0) AS n_profiles, p.plan, p.country
+FROM k LEFT JOIN p USING (external_id)
+"""
+
+NUMBERED_CELLS_SQL = """
+SELECT export_id, line_no, row_number() OVER (ORDER BY export_id, line_no) AS row_num FROM measure_cells
+"""
+
+EVEN_SPLITS_SQL = """
+SELECT export_id, line_no, CAST(ntile(10) OVER (ORDER BY export_id, line_no) - 1 AS INTEGER) AS split_id FROM measure_cells
+"""
+
+
 def numbered_splits(df: DataFrame, splits: int = DEFAULT_SPLITS) -> DataFrame:
     """Rows ordered by all columns (ascending, NULLs first), numbered 1..n, with 0-based ``split_id``."""
     rows, total = number_rows_counted(df, df.columns)

@@ -20,6 +20,25 @@ WHERE a.side = 'old' AND NOT EXISTS (SELECT 1 FROM n b WHERE b.side = 'new' AND
 """
 
 
+RECONCILIATION_SUMMARY_SQL = """
+WITH n AS (SELECT pair, side, line_no,
+                  CASE WHEN suffix(value, chr(13)) THEN value[1:length(value) - 1] ELSE value END AS value
+           FROM export_lines),
+     one AS (SELECT a.pair, a.side FROM n a
+             WHERE NOT EXISTS (SELECT 1 FROM n b WHERE b.side <> a.side AND b.pair = a.pair AND b.value = a.value)),
+     c AS (SELECT pair, count(*) FILTER (WHERE side = 'old') AS n_old, count(*) FILTER (WHERE side = 'new') AS n_new,
+                  max(value) FILTER (WHERE side = 'old' AND line_no = 1) AS oh,
+                  max(value) FILTER (WHERE side = 'new' AND line_no = 1) AS nh
+           FROM n GROUP BY pair),
+     o AS (SELECT pair, count(*) FILTER (WHERE side = 'old') AS n_old_only,
+                  count(*) FILTER (WHERE side = 'new') AS n_new_only FROM one GROUP BY pair)
+SELECT c.pair, c.n_old, c.n_new, coalesce(o.n_old_only, 0) AS n_old_only, coalesce(o.n_new_only, 0) AS n_new_only,
+       CASE WHEN c.n_old > 0 AND c.n_new > 0 THEN oh IS DISTINCT FROM nh END AS header_changed,
+       coalesce(o.n_old_only, 0) = 0 AND coalesce(o.n_new_only, 0) = 0 AS same
+FROM c LEFT JOIN o USING (pair)
+"""
+
+
 def lines_from_files(spark: SparkSession, root: str) -> DataFrame:
     """Files stored as ``root/<side>/<pair>`` read back as numbered lines."""
     lines = read_lines(spark, root)

@@ -52,6 +52,15 @@ SELECT external_id, endpoint, reply_id, run_id, sent_at, http_status FROM l WHER
 """
 
 
+RUN_FINISH_TIMES_SQL = """
+WITH l AS (SELECT run_id, max(sent_at) AS finished_at FROM api_replies GROUP BY 1)
+SELECT run_id, finished_at, strftime(finished_at - INTERVAL 3 HOUR, '%Y-%m-%d %H:%M:%S') AS finished_local,
+       strftime(finished_at - INTERVAL 3 HOUR, '%H:%M:%S') AS time_of_day,
+       strftime(CAST(finished_at - INTERVAL 3 HOUR AS DATE) - INTERVAL 1 DAY, '%Y-%m-%d') AS report_date
+FROM l
+"""
+
+
 def classified_replies(replies: DataFrame) -> DataFrame:
     """One verdict per distinct reply_id."""
     return replies.dropDuplicates(["reply_id"]).select(

@@ -49,6 +49,52 @@ FROM audiences
 """
 
 
+# A row meets an audience when, for every pair whose key is not 'none', its
+# column text is one of the comma-separated items.
+_AUDIENCE_MATCH_SQL = """
+WITH a AS (SELECT audience, filters, emails FROM audiences),
+     p AS (SELECT audience, unnest(filters) AS f FROM a),
+     rows AS (SELECT row_number() OVER () AS rid, * FROM ad_performance),
+     checks AS (SELECT r.rid, p.audience,
+                       list_contains(string_split(p.f.value, ','),
+                           CASE p.f.key WHEN 'site' THEN r.site WHEN 'content_source' THEN r.content_source
+                                WHEN 'product_type' THEN r.product_type WHEN 'priority' THEN r.priority
+                                WHEN 'page' THEN r.page WHEN 'placement' THEN r.placement
+                                WHEN 'advertiser_category' THEN r.advertiser_category
+                                WHEN 'campaign_target' THEN r.campaign_target END) AS ok
+                FROM rows r, p WHERE p.f.key <> 'none'),
+     failed AS (SELECT DISTINCT rid, audience FROM checks WHERE NOT coalesce(ok, false)),
+     tagged AS (SELECT r.*, a.audience FROM rows r, a
+                WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.rid = r.rid AND f.audience = a.audience))
+"""
+
+BURST_SQL = _AUDIENCE_MATCH_SQL + """
+SELECT audience, date_day, site, content_source, product_type, priority, page, placement, advertiser_category,
+       campaign_target, total_impressions FROM tagged
+"""
+
+COVERAGE_SQL = _AUDIENCE_MATCH_SQL + """
+, stats AS (SELECT audience, count(*) AS n_rows, count(DISTINCT site) AS n_sites, sum(total_impressions) AS ti
+            FROM tagged GROUP BY 1)
+SELECT a.audience, coalesce(s.n_rows, 0) AS n_rows, coalesce(s.n_sites, 0) AS n_sites, s.ti AS total_impressions,
+       len(list_distinct(a.emails)) AS n_recipients
+FROM a LEFT JOIN stats s USING (audience)
+"""
+
+FILTER_SET_SQL = """
+SELECT * FROM ad_performance WHERE site IN ('portal-sur', 'tienda-centro') AND advertiser_category IN ('Retail')
+"""
+
+FILTER_SUFFIX_SQL = """
+WITH t AS (SELECT tile_id, title FROM report_tiles WHERE title IS NOT NULL),
+     v AS (SELECT audience, [f.value FOR f IN filters IF f.key <> 'none' AND f.value IS NOT NULL] AS vals FROM audiences)
+SELECT tile_id, audience,
+       CASE WHEN len(vals) = 0 THEN title ELSE title || ' - ' || array_to_string(vals, ' - ') END AS name_dash,
+       CASE WHEN len(vals) = 0 THEN title ELSE title || '_' || array_to_string(vals, '_') END AS name_underscore
+FROM t, v
+"""
+
+
 def tile_audience_pairs(tiles: DataFrame, audiences: DataFrame, require: str = "tile_id") -> DataFrame:
     """Every (tile, audience) pair with effective filters, unapplied keys and file titles."""
     t = tiles.where(F.col(require).isNotNull()).select(

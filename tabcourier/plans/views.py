@@ -45,6 +45,13 @@ SELECT view_name, slug_full, lower(slug_full) AS slug_lower, replace(view_name,
 """
 
 
+CELL_CONFLICTS_SQL = """
+SELECT export_id, country, date_label, measure_name, count(*) AS n_rows, list_sort(list(line_no)) AS line_nos,
+       list_sort(list_distinct(list(measure_value) FILTER (WHERE measure_value IS NOT NULL))) AS "values"
+FROM measure_cells GROUP BY export_id, country, date_label, measure_name HAVING count(*) >= 2
+"""
+
+
 def _export_names(cells: DataFrame) -> DataFrame:
     return cells.groupBy("export_id").agg(F.min_by("view_name", "line_no").alias("view_name"))
 
