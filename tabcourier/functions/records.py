@@ -79,11 +79,17 @@ def csv_field(text: Column) -> Column:
     return F.when(text.isNull(), F.lit("")).when(text.rlike('[",\r\n]'), quoted).otherwise(text)
 
 
+def _keep_row(line: Column) -> Column:
+    # A one-column row holding NULL would be a blank line, which readers skip;
+    # a quoted empty field keeps the row.
+    return F.when(line == F.lit(""), F.lit('""')).otherwise(line)
+
+
 def csv_line(schema: StructType, cols: list[str] | None = None) -> Column:
     """One CSV line (without terminator) of the listed columns."""
     names = cols if cols is not None else schema.fieldNames()
     types = {f.name: f.dataType for f in schema.fields}
-    return F.concat_ws(",", *[csv_field(csv_text(F.col(f"`{n}`"), types[n])) for n in names])
+    return _keep_row(F.concat_ws(",", *[csv_field(csv_text(F.col(f"`{n}`"), types[n])) for n in names]))
 
 
 def csv_header(names: list[str]) -> Column:
@@ -93,7 +99,7 @@ def csv_header(names: list[str]) -> Column:
 
 def csv_line_of_array(texts: Column) -> Column:
     """One CSV line from an array of field texts (NULL entries are empty fields)."""
-    return F.array_join(F.transform(texts, csv_field), ",")
+    return _keep_row(F.array_join(F.transform(texts, csv_field), ","))
 
 
 REPLY_SCHEMA = "success boolean, message string, status bigint"
