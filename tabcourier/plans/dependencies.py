@@ -124,7 +124,7 @@ def refresh_configs(rows: DataFrame) -> DataFrame:
 def write_configs(configs: DataFrame, root: str) -> DataFrame:
     """Write one JSON config document per dashboard at ``<file_name>.json``."""
     with_slot = configs.withColumn("slot", F.xxhash64("file_name"))
-    lines = with_slot.select("slot", F.to_json(F.struct(*[F.col(c) for c in configs.columns])).alias("line"), F.lit(1).alias("first"))
+    lines = with_slot.select("slot", F.to_json(F.struct(*[F.col(c) for c in configs.columns])).alias("line"))
     targets = with_slot.select("slot", F.concat("file_name", F.lit(".json")).alias("object_key"))
     return write_line_files(lines, targets, root)
 

@@ -12,7 +12,7 @@ from tabcourier.functions.dates import date_spine
 from tabcourier.functions.text import strip_line_breaks
 from tabcourier.operators.columns import insert_column_after
 from tabcourier.runtime import run_folder, use_utc
-from tabcourier.sinks.files import csv_lines, write_line_files
+from tabcourier.sinks.files import csv_body, csv_header_line, write_line_files
 from tabcourier.sinks.tables import publish_table, read_published
 from tabcourier.sources.readers import load_csv_typed, load_table, read_csv_inferred
 
@@ -126,9 +126,10 @@ def export_tables_gzip(tables: dict[str, DataFrame], root: str) -> DataFrame:
         key = f"{name}.csv.gz"
         observed = Observation(f"rows_{name}")
         data = df.observe(observed, F.count(F.lit(1)).alias("n")).withColumn("_part", F.spark_partition_id())
-        targets = spark.createDataFrame([(0, key)], "slot long, object_key string")
-        lines = csv_lines(data, F.lit(0), df.columns, header_slots=targets.select("slot"))
-        write_line_files(lines, targets, root, part=F.col("_part"), compression="gzip")
+        targets = spark.createDataFrame([(0, key, df.rdd.getNumPartitions())], "slot long, object_key string, parts int")
+        targets = targets.withColumn("header", csv_header_line(df.columns))
+        body = csv_body(data, F.lit(0), df.columns, keep=["_part"])
+        write_line_files(body, targets, root, part=F.col("_part"), compression="gzip")
         rows.append((name, key, int(observed.get["n"])))
     return spark.createDataFrame(rows, "table_name string, object_key string, n_rows long")
 

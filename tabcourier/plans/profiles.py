@@ -13,7 +13,7 @@ from tabcourier.functions.records import json_record, wrap_payload
 from tabcourier.operators.lookups import key_conflicts, lookup_profiles, upsert_profiles
 from tabcourier.operators.numbering import number_rows, number_rows_counted, split_even, split_of
 from tabcourier.runtime import run_folder, use_utc
-from tabcourier.sinks.files import csv_lines, write_line_files
+from tabcourier.sinks.files import csv_body, csv_header_line, write_line_files
 from tabcourier.sinks.tables import publish_table, read_published
 from tabcourier.sources.readers import load_table
 
@@ -86,18 +86,20 @@ def write_split_files(df: DataFrame, root: str, splits: int = DEFAULT_SPLITS, fm
     """
     numbered = numbered_splits(df, splits)
     manifest = split_manifest(numbered, ".csv" if fmt == "csv" else ".ndjson")
-    targets = manifest.select(F.col("split_id").cast("long").alias("slot"), "object_key")
     names = df.columns + ["row_num"]
+    parts = F.ceil(F.col("n_rows") / F.lit(ROWS_PER_PART)).cast("int")
     if fmt == "csv":
-        lines = csv_lines(numbered, F.col("split_id"), names, header_slots=targets.select("slot"))
+        body = csv_body(numbered, F.col("split_id"), names, keep=["row_num"])
+        header = csv_header_line(names)
     else:
-        lines = numbered.select(
-            F.col("split_id").cast("long").alias("slot"),
-            json_record(numbered.schema, names).alias("line"),
-            F.lit(1).alias("first"),
-            "row_num",
+        body = numbered.select(
+            F.col("split_id").cast("long").alias("slot"), json_record(numbered.schema, names).alias("line"), "row_num"
         )
-    write_line_files(lines, targets, root, order=["row_num"], part=_row_part())
+        header = F.lit(None).cast("string")
+    targets = manifest.select(
+        F.col("split_id").cast("long").alias("slot"), "object_key", header.alias("header"), parts.alias("parts")
+    )
+    write_line_files(body, targets, root, order=["row_num"], part=_row_part())
     out = manifest.select("split_id", "object_key", "n_rows", "first_row_num", "last_row_num")
     path = root.rstrip("/") + "/_manifest"
     out.write.mode("overwrite").parquet(path)

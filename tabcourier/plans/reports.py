@@ -161,12 +161,13 @@ def burst_report(tiles: DataFrame, audiences: DataFrame, facts: DataFrame, root:
     empty_totals = shape.where(F.size("dims") == 0).join(sums.select("pair_id"), "pair_id", "left_anti").select(
         "pair_id", csv_line_of_array(F.transform("measures", lambda m: F.lit(None).cast("string"))).alias("line")
     )
-    body = data_lines.unionByName(empty_totals).select(F.col("pair_id").alias("slot"), "line", F.lit(1).alias("first"))
-    headers = run.select(F.col("pair_id").alias("slot"), csv_line_of_array(F.concat("dims", "measures")).alias("line"), F.lit(0).alias("first"))
-    counts = body.groupBy("slot").agg(F.count(F.lit(1)).alias("n_rows"))
-    write_line_files(body.unionByName(headers), run.select(F.col("pair_id").alias("slot"), "object_key"), root)
-    manifest = run.join(counts.withColumnRenamed("slot", "pair_id"), "pair_id", "left").select(
-        "dashboard_id", "tile_id", "audience", "object_key", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
+    body = data_lines.unionByName(empty_totals).select(F.col("pair_id").alias("slot"), "line")
+    targets = run.select(
+        F.col("pair_id").alias("slot"), "object_key", csv_line_of_array(F.concat("dims", "measures")).alias("header")
+    )
+    placed = write_line_files(body, targets, root)
+    manifest = run.join(placed.select(F.col("slot").alias("pair_id"), "n_lines"), "pair_id", "left").select(
+        "dashboard_id", "tile_id", "audience", "object_key", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_rows")
     )
     path = root.rstrip("/") + "/_manifest"
     manifest.write.mode("overwrite").parquet(path)

@@ -86,23 +86,17 @@ def export_views(cells: DataFrame, root: str) -> DataFrame:
         csv_line_of_array(
             F.concat(F.array("country", "date_label"), F.transform("measures", lambda m: F.element_at(F.col("_cells"), m)))
         ).alias("line"),
-        F.lit(1).alias("first"),
         "country",
         "date_label",
     )
-    head = accepted.select(
+    targets = exports.where(F.col("status") == "written").select(
         F.col("export_id").alias("slot"),
-        csv_line_of_array(F.concat(F.array(F.lit("country"), F.lit("date_label")), "measures")).alias("line"),
-        F.lit(0).alias("first"),
+        "object_key",
+        csv_line_of_array(F.concat(F.array(F.lit("country"), F.lit("date_label")), "measures")).alias("header"),
     )
     order = [F.col("country").asc_nulls_last(), F.col("date_label").asc_nulls_last()]
-    write_line_files(
-        body.unionByName(head, allowMissingColumns=True),
-        exports.where(F.col("status") == "written").select(F.col("export_id").alias("slot"), "object_key"),
-        root,
-        order=order,
-    )
-    counts = rows.groupBy("export_id").agg(F.count(F.lit(1)).alias("_rows"))
+    placed = write_line_files(body, targets, root, order=order)
+    counts = placed.select(F.col("slot").alias("export_id"), F.col("n_lines").alias("_rows"))
     manifest = exports.join(counts, "export_id", "left").select(
         "export_id",
         "status",
@@ -147,22 +141,16 @@ def export_view_means(cells: DataFrame, root: str) -> DataFrame:
                 F.transform("measures", lambda m: F.element_at(F.col("_cells"), m).cast("string")),
             )
         ).alias("line"),
-        F.lit(1).alias("first"),
         "country",
         "date_label",
     )
-    head = measures.select(
+    targets = exports.where(F.col("object_key").isNotNull()).select(
         F.col("export_id").alias("slot"),
-        csv_line_of_array(F.concat(F.array(F.lit("country"), F.lit("date_label")), "measures")).alias("line"),
-        F.lit(0).alias("first"),
-    )
-    write_line_files(
-        body.unionByName(head, allowMissingColumns=True),
-        exports.where(F.col("object_key").isNotNull()).select(F.col("export_id").alias("slot"), "object_key"),
-        root,
-        order=["country", "date_label"],
+        "object_key",
+        csv_line_of_array(F.concat(F.array(F.lit("country"), F.lit("date_label")), "measures")).alias("header"),
     )
-    counts = rows.groupBy("export_id").agg(F.count(F.lit(1)).alias("_rows"))
+    placed = write_line_files(body, targets, root, order=["country", "date_label"])
+    counts = placed.select(F.col("slot").alias("export_id"), F.col("n_lines").alias("_rows"))
     manifest = exports.join(counts, "export_id", "left").select(
         "export_id",
         "object_key",

@@ -1,4 +1,4 @@
-"""CSV and NDJSON exports: one named object per key, with hot keys spread over parallel parts.
+"""CSV exports: one named object per key, with hot keys spread over parallel parts.
 
 A key's object is one file, but a key that holds a large share of the rows is
 not encoded by one task: rows of a key with more than ``rows_per_part`` rows
@@ -16,23 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcourier.runtime import broadcast_if_small
-from tabcourier.sinks.files import csv_lines, write_line_files
+from tabcourier.sinks.files import csv_body, csv_header_line, write_line_files
 
 DEFAULT_ROWS_PER_PART = 2_000_000
 
 
-def _spread(data: DataFrame, key: str, counts: DataFrame | None, rows_per_part: int) -> tuple[DataFrame, Column | None]:
-    if counts is None:
-        return data, None
-    hot = counts.where(F.col("n_rows") > rows_per_part).select(
-        F.col(key).alias("_hot_key"), F.ceil(F.col("n_rows") / F.lit(rows_per_part)).cast("int").alias("_parts")
-    )
-    joined = data.join(broadcast_if_small(hot), F.col(key) == F.col("_hot_key"), "left").drop("_hot_key")
-    cols = [F.col(f"`{c}`") for c in data.columns]
-    part = F.pmod(F.xxhash64(*cols), F.coalesce(F.col("_parts"), F.lit(1)).cast("long"))
-    return joined, part
-
-
 def write_keyed_csv(
     df: DataFrame,
     key: str,
@@ -43,34 +31,32 @@ def write_keyed_csv(
     counts: DataFrame | None = None,
     rows_per_part: int = DEFAULT_ROWS_PER_PART,
     order: Sequence[Column | str] = (),
+    keep: Sequence[str] = (),
     compression: str | None = None,
 ) -> DataFrame:
     """Write the rows of each key in ``targets`` (``key``, ``object_key``) as one headered CSV.
 
-    ``columns`` (default: all but nothing) are written in the given order; NULL
-    and empty text are both empty fields; quotes are doubled.  ``counts``
-    (``key``, ``n_rows``) enables hot-key spreading.  Returns the placed
-    objects (``slot``, ``object_key``, ``n_bytes``).
+    ``columns`` are written in the given order; NULL and empty text are both
+    empty fields; quotes are doubled.  ``counts`` (``key``, ``n_rows``) spreads
+    keys with more than ``rows_per_part`` rows over parallel parts.  Returns
+    the placed objects (slot, object_key, n_lines, n_bytes).
     """
     names = list(columns) if columns is not None else df.columns
     data = df.where(F.col(key).isNotNull())
-    data, part = _spread(data, key, counts, rows_per_part)
-    slots = targets.select(F.col(key).cast("long").alias("slot"), "object_key")
-    lines = csv_lines(data, F.col(key), names, header_slots=slots.select("slot"))
-    return write_line_files(lines, slots, root, part=part, order=order, compression=compression)
-
-
-def write_keyed_lines(
-    lines: DataFrame,
-    key: str,
-    targets: DataFrame,
-    root: str,
-    *,
-    order: Sequence[Column | str] = (),
-    part: Column | None = None,
-    compression: str | None = None,
-) -> DataFrame:
-    """Write prepared text ``line`` values of each key (no header) as one object per key."""
-    slots = targets.select(F.col(key).cast("long").alias("slot"), "object_key")
-    body = lines.withColumn("slot", F.col(key).cast("long")).withColumn("first", F.lit(1))
+    slots = targets.select(F.col(key).cast("long").alias("slot"), "object_key", csv_header_line(names).alias("header"))
+    part = None
+    if counts is not None:
+        hot = counts.where(F.col("n_rows") > rows_per_part).select(
+            F.col(key).cast("long").alias("_hot_key"),
+            F.ceil(F.col("n_rows") / F.lit(rows_per_part)).cast("int").alias("_parts"),
+        )
+        hot = broadcast_if_small(hot)
+        spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in names]), F.coalesce(F.col("_parts"), F.lit(1)).cast("long"))
+        data = data.join(hot, F.col(key) == F.col("_hot_key"), "left").withColumn("_part", spread.cast("int"))
+        slots = slots.join(hot, F.col("slot") == F.col("_hot_key"), "left").select(
+            "slot", "object_key", "header", F.coalesce("_parts", F.lit(1)).alias("parts")
+        )
+        keep = [*keep, "_part"]
+        part = F.col("_part")
+    body = csv_body(data, F.col(key), names, keep=keep)
     return write_line_files(body, slots, root, order=order, part=part, compression=compression)

@@ -1,12 +1,15 @@
-"""Named-file writer: one text, CSV or NDJSON object per key, written by Spark in one pass.
-
-Callers hand over text lines tagged with an integer ``slot`` (one slot per
-output object) and a table mapping each slot to its ``object_key``.  Spark
-writes the lines partitioned by ``(slot, part)`` into a staging folder in one
-shuffle; the part files are then moved to their final names, or concatenated
-when a hot slot was spread over several parts.  Line order inside a part
-follows the caller's ``order`` columns; a header line is the first line of
-part 0.  Plain text and gzip members both concatenate into a valid file.
+"""Named-file writer: one text, CSV or NDJSON object per key, in one shuffle and one write pass.
+
+Callers hand over encoded lines tagged with an integer ``slot`` (one slot per
+output object) and a target table mapping each slot to its ``object_key``,
+an optional header line and its number of parts.  Lines are encoded in the
+JVM, shuffled by ``(slot, part)`` and sorted, so each task sees every line of a
+part contiguously; the task writes the Arrow buffer ranges of those lines
+straight to the object (no per-row Python work, no staging rename).  A hot
+slot spread over several parts has its parts written in parallel to a staging
+folder and concatenated in part order afterwards; plain text and gzip members
+both concatenate into a valid file.  Every task returns receipts (lines and
+bytes per part), which give the line counts of the written files.
 """
 
 from __future__ import annotations
@@ -15,23 +18,118 @@ import uuid
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcourier.runtime import ship_package
 from tabcourier.sinks import storage
 
-MANIFEST_SCHEMA = "slot long, object_key string, n_bytes long"
-
-
-def _place_files(batches):
+RECEIPT_SCHEMA = "slot long, part int, dest string, staged boolean, object_key string, n_lines long, n_bytes long"
+
+_RECEIPT_ARROW = pa.schema(
+    [
+        ("slot", pa.int64()),
+        ("part", pa.int32()),
+        ("dest", pa.string()),
+        ("staged", pa.bool_()),
+        ("object_key", pa.string()),
+        ("n_lines", pa.int64()),
+        ("n_bytes", pa.int64()),
+    ]
+)
+
+
+class _Sink:
+    """One open output object; local and HDFS targets are written under a temporary name and renamed."""
+
+    def __init__(self, dest: str, compression: str | None):
+        self.dest = dest
+        fsys, path = storage.filesystem(dest)
+        storage.ensure_parent(fsys, path)
+        self.fsys, self.path = fsys, path
+        self.atomic_rename = type(fsys).__name__ in ("LocalFileSystem", "HadoopFileSystem")
+        self.write_path = f"{path}.{uuid.uuid4().hex}.tmp" if self.atomic_rename else path
+        self.stream = fsys.open_output_stream(self.write_path, compression=compression)
+        self.n_lines = 0
+
+    def write(self, data) -> None:
+        self.stream.write(data)
+
+    def close(self) -> int:
+        self.stream.close()
+        if self.atomic_rename:
+            self.fsys.move(self.write_path, self.path)
+        return self.fsys.get_file_info(self.path).size
+
+
+def _line_ranges(column: pa.Array):
+    """(offsets, data buffer) of a string column, whatever its offset width."""
+    offset_type = pa.int64() if pa.types.is_large_string(column.type) else pa.int32()
+    offsets = pa.Array.from_buffers(offset_type, len(column) + 1, [None, column.buffers()[1]], offset=column.offset)
+    return offsets.to_numpy(zero_copy_only=False), column.buffers()[2]
+
+
+def _writer(root: str, staging: str, compression: str | None):
+    base = root.rstrip("/") + "/"
+
+    def write_runs(batches):
+        import numpy as np
+
+        receipts = []
+        state = {"sink": None, "run": None, "key": None, "staged": False}
+
+        def finish():
+            sink = state["sink"]
+            size = sink.close()
+            run = state["run"]
+            receipts.append((run[0], run[1], sink.dest, state["staged"], state["key"], sink.n_lines, size))
+
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            slot = batch.column("slot").to_numpy(zero_copy_only=False)
+            part = batch.column("part").to_numpy(zero_copy_only=False)
+            first = batch.column("first").to_numpy(zero_copy_only=False)
+            keys = batch.column("key")
+            nparts = batch.column("nparts")
+            offsets, data = _line_ranges(batch.column("line"))
+            view = memoryview(data) if data is not None else None
+            change = np.flatnonzero((slot[1:] != slot[:-1]) | (part[1:] != part[:-1])) + 1
+            starts = np.concatenate([[0], change]).tolist()
+            ends = np.concatenate([change, [n]]).tolist()
+            for s, e in zip(starts, ends):
+                run = (int(slot[s]), int(part[s]))
+                if run != state["run"]:
+                    if state["sink"] is not None:
+                        finish()
+                    key = keys[s].as_py() if first[s] == 0 else None
+                    direct = key is not None and run[1] == 0 and (nparts[s].as_py() or 1) == 1
+                    dest = base + key if direct else f"{staging}/slot={run[0]}/part={run[1]}"
+                    state.update(sink=_Sink(dest, compression), run=run, key=key, staged=not direct)
+                lo, hi = int(offsets[s]), int(offsets[e])
+                if hi > lo:
+                    state["sink"].write(view[lo:hi])
+                state["sink"].n_lines += int(np.count_nonzero(first[s:e] == 1))
+        if state["sink"] is not None:
+            finish()
+        if receipts:
+            cols = list(zip(*receipts))
+            arrays = [pa.array(list(c), type=f.type) for c, f in zip(cols, _RECEIPT_ARROW)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=_RECEIPT_ARROW)
+
+    return write_runs
+
+
+def _concat_parts(batches):
     for pdf in batches:
         sizes = [storage.move_or_concat(list(s), t) for t, s in zip(pdf["target"], pdf["sources"])]
-        yield pd.DataFrame({"slot": pdf["slot"], "object_key": pdf["object_key"], "n_bytes": sizes})
+        yield pd.DataFrame({"slot": pdf["slot"], "n_bytes": sizes})
 
 
 def write_line_files(
-    lines: DataFrame,
+    body: DataFrame,
     targets: DataFrame,
     root: str,
     *,
@@ -39,72 +137,81 @@ def write_line_files(
     part: Column | None = None,
     compression: str | None = None,
 ) -> DataFrame:
-    """Write ``lines`` (columns ``slot`` long, ``line`` string, ``first`` int) as one object per slot.
-
-    ``first`` is 0 for a header line and 1 for data lines; ``order`` sorts the
-    data lines inside each part; ``part`` (default 0) spreads a hot slot over
-    several part files that are concatenated in part order.  ``targets`` maps
-    ``slot`` to ``object_key`` relative to ``root``.  Returns what was placed:
-    ``slot``, ``object_key``, ``n_bytes``.
+    """Write ``body`` lines (``slot`` long, ``line`` string) as one object per slot of ``targets``.
+
+    ``targets`` has ``slot``, ``object_key`` (relative to ``root``) and
+    optionally ``header`` (first line, NULL for none) and ``parts`` (how many
+    parallel parts the slot is spread over; default 1).  Other body columns
+    may be used by ``order``, which sorts lines inside each part; ``part``
+    assigns a body line to a part.  Every target gets an object, even without
+    lines.  Returns the manifest: slot, object_key, n_lines (lines without the
+    header) and n_bytes.
     """
-    spark = lines.sparkSession
+    spark = body.sparkSession
     ship_package(spark)
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    part_col = (part if part is not None else F.lit(0)).cast("int")
+    extra = [c for c in body.columns if c not in ("slot", "line")]
+    data = body.select(
+        F.col("slot").cast("long").alias("slot"),
+        (part if part is not None else F.lit(0)).cast("int").alias("part"),
+        F.lit(1).alias("first"),
+        F.concat(F.col("line"), F.lit("\n")).alias("line"),
+        F.lit(None).cast("string").alias("key"),
+        F.lit(None).cast("int").alias("nparts"),
+        *[F.col(f"`{c}`") for c in extra],
+    )
+    header = F.col("header") if "header" in targets.columns else F.lit(None).cast("string")
+    parts = F.col("parts") if "parts" in targets.columns else F.lit(1)
+    heads = targets.select(
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(0).alias("part"),
+        F.lit(0).alias("first"),
+        F.concat(header, F.lit("\n")).alias("line"),
+        F.col("object_key").alias("key"),
+        F.coalesce(parts, F.lit(1)).cast("int").alias("nparts"),
+    )
     staged = (
-        lines.withColumn("part", F.when(F.col("first") == 0, F.lit(0)).otherwise(part_col))
+        data.unionByName(heads, allowMissingColumns=True)
         .repartition("slot", "part")
         .sortWithinPartitions("slot", "part", "first", *order)
-        .select("slot", "part", "line")
-    )
-    writer = staged.write.partitionBy("slot", "part").option("lineSep", "\n")
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.mode("errorifexists").text(staging)
-
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(staging)
-        .select("path")
-        .withColumn("slot", F.regexp_extract("path", r"/slot=(-?[0-9]+)/", 1).cast("long"))
-        .withColumn("part", F.regexp_extract("path", r"/part=([0-9]+)/", 1).cast("int"))
+        .select("slot", "part", "first", "line", "key", "nparts")
     )
-    grouped = listing.groupBy("slot").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("part", "path"))), lambda s: s["path"]).alias("sources")
+    # Writing runs once, as the action that stores its receipts.
+    receipts_path = f"{root.rstrip('/')}/_receipts-{uuid.uuid4().hex}"
+    staged.mapInArrow(_writer(root, staging, compression), RECEIPT_SCHEMA).write.parquet(receipts_path)
+    receipts = spark.read.parquet(receipts_path)
+
+    per_slot = receipts.groupBy("slot").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.bool_or("staged").alias("_staged"),
+        F.transform(F.array_sort(F.collect_list(F.struct("part", "dest"))), lambda s: s["dest"]).alias("sources"),
     )
-    plan = grouped.join(targets.select("slot", "object_key"), "slot", "inner").select(
-        "slot",
-        "object_key",
-        F.concat(F.lit(root.rstrip("/") + "/"), F.col("object_key")).alias("target"),
-        "sources",
-    )
-    # The placement runs once, as the action that stores its own receipt table.
-    placed_path = f"{root.rstrip('/')}/_placed-{uuid.uuid4().hex}"
-    plan.mapInPandas(_place_files, MANIFEST_SCHEMA).write.mode("errorifexists").parquet(placed_path)
-    storage.remove_tree(staging)
-    return spark.read.parquet(placed_path)
+    keys = targets.select(F.col("slot").cast("long").alias("slot"), "object_key")
+    hot = per_slot.where("_staged").join(keys, "slot")
+    if hot.limit(1).count():
+        plan = hot.select(
+            "slot", "object_key", F.concat(F.lit(root.rstrip("/") + "/"), F.col("object_key")).alias("target"), "sources"
+        )
+        joined_path = f"{root.rstrip('/')}/_joined-{uuid.uuid4().hex}"
+        plan.mapInPandas(_concat_parts, "slot long, n_bytes long").write.parquet(joined_path)
+        storage.remove_tree(staging)
+    manifest = per_slot.join(keys, "slot").select("slot", "object_key", "n_lines", "n_bytes")
+    manifest_path = f"{root.rstrip('/')}/_placed-{uuid.uuid4().hex}"
+    manifest.write.parquet(manifest_path)
+    return spark.read.parquet(manifest_path)
+
+
+def csv_body(df: DataFrame, slot: Column, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows as CSV lines tagged with ``slot``; ``keep`` columns stay for ordering or part assignment."""
+    from tabcourier.functions.records import csv_line
 
+    names = list(columns) if columns is not None else df.columns
+    return df.select(slot.cast("long").alias("slot"), csv_line(df.schema, names).alias("line"), *[F.col(f"`{c}`") for c in keep])
 
-def csv_lines(
-    df: DataFrame,
-    slot: Column,
-    columns: Sequence[str] | None = None,
-    *,
-    header: bool = True,
-    header_slots: DataFrame | None = None,
-) -> DataFrame:
-    """Turn rows into CSV lines tagged with ``slot``, plus one header line per slot.
 
-    Header lines are derived from the slots present in ``df`` unless
-    ``header_slots`` (a frame with a ``slot`` column) is given.
-    """
-    from tabcourier.functions.records import csv_header, csv_line
+def csv_header_line(names: Sequence[str]) -> Column:
+    """The header line naming ``names``, for the ``header`` column of a target table."""
+    from tabcourier.functions.records import csv_header
 
-    names = list(columns) if columns is not None else df.columns
-    body = df.select(slot.cast("long").alias("slot"), csv_line(df.schema, names).alias("line"), F.lit(1).alias("first"), *[F.col(f"`{c}`") for c in df.columns])
-    if not header:
-        return body
-    slots = header_slots if header_slots is not None else body.select("slot").distinct()
-    head = slots.select("slot", csv_header(names).alias("line"), F.lit(0).alias("first"))
-    return body.unionByName(head, allowMissingColumns=True)
+    return csv_header(list(names))

@@ -38,6 +38,21 @@ def ensure_parent(fsys, path: str) -> None:
         fsys.create_dir(parent, recursive=True)
 
 
+def list_files(uri: str) -> list[str]:
+    """URIs of every data file under ``uri`` (recursive), skipping hidden and marker files."""
+    from pyarrow import fs
+
+    fsys, base = filesystem(uri)
+    prefix = uri[: len(uri) - len(base)] if uri.endswith(base) else ""
+    infos = fsys.get_file_info(fs.FileSelector(base, recursive=True))
+    out = []
+    for info in infos:
+        name = info.base_name
+        if info.type == fs.FileType.File and not name.startswith((".", "_")):
+            out.append(prefix + info.path)
+    return out
+
+
 def exists(uri: str) -> bool:
     from pyarrow import fs
 
