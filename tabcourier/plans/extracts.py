@@ -125,11 +125,11 @@ def export_tables_gzip(tables: dict[str, DataFrame], root: str) -> DataFrame:
     for name, df in tables.items():
         key = f"{name}.csv.gz"
         observed = Observation(f"rows_{name}")
-        data = df.observe(observed, F.count(F.lit(1)).alias("n")).withColumn("_part", F.spark_partition_id())
+        data = df.observe(observed, F.count(F.lit(1)).alias("n")).withColumn("_input_part", F.spark_partition_id())
         targets = spark.createDataFrame([(0, key, df.rdd.getNumPartitions())], "slot long, object_key string, parts int")
         targets = targets.withColumn("header", csv_header_line(df.columns))
-        body = csv_body(data, F.lit(0), df.columns, keep=["_part"])
-        write_line_files(body, targets, root, part=F.col("_part"), compression="gzip")
+        body, line = csv_body(data, F.lit(0), df.columns, keep=["_input_part"])
+        write_line_files(body, targets, root, line=line, part=F.col("_input_part"), compression="gzip")
         rows.append((name, key, int(observed.get["n"])))
     return spark.createDataFrame(rows, "table_name string, object_key string, n_rows long")
 

@@ -89,17 +89,16 @@ def write_split_files(df: DataFrame, root: str, splits: int = DEFAULT_SPLITS, fm
     names = df.columns + ["row_num"]
     parts = F.ceil(F.col("n_rows") / F.lit(ROWS_PER_PART)).cast("int")
     if fmt == "csv":
-        body = csv_body(numbered, F.col("split_id"), names, keep=["row_num"])
+        body, line = csv_body(numbered, F.col("split_id"), names, keep=["row_num"])
         header = csv_header_line(names)
     else:
-        body = numbered.select(
-            F.col("split_id").cast("long").alias("slot"), json_record(numbered.schema, names).alias("line"), "row_num"
-        )
+        body = numbered.select(F.col("split_id").cast("long").alias("slot"), *names)
+        line = json_record(numbered.select(*names).schema, names)
         header = F.lit(None).cast("string")
     targets = manifest.select(
         F.col("split_id").cast("long").alias("slot"), "object_key", header.alias("header"), parts.alias("parts")
     )
-    write_line_files(body, targets, root, order=["row_num"], part=_row_part())
+    write_line_files(body, targets, root, line=line, order=["row_num"], part=_row_part())
     out = manifest.select("split_id", "object_key", "n_rows", "first_row_num", "last_row_num")
     path = root.rstrip("/") + "/_manifest"
     out.write.mode("overwrite").parquet(path)

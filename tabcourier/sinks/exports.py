@@ -52,11 +52,11 @@ def write_keyed_csv(
         )
         hot = broadcast_if_small(hot)
         spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in names]), F.coalesce(F.col("_parts"), F.lit(1)).cast("long"))
-        data = data.join(hot, F.col(key) == F.col("_hot_key"), "left").withColumn("_part", spread.cast("int"))
+        data = data.join(hot, F.col(key) == F.col("_hot_key"), "left").withColumn("_spread", spread.cast("int"))
         slots = slots.join(hot, F.col("slot") == F.col("_hot_key"), "left").select(
             "slot", "object_key", "header", F.coalesce("_parts", F.lit(1)).alias("parts")
         )
-        keep = [*keep, "_part"]
-        part = F.col("_part")
-    body = csv_body(data, F.col(key), names, keep=keep)
-    return write_line_files(body, slots, root, order=order, part=part, compression=compression)
+        keep = [*keep, "_spread"]
+        part = F.col("_spread")
+    body, line = csv_body(data, F.col(key), names, keep=keep)
+    return write_line_files(body, slots, root, line=line, order=order, part=part, compression=compression)

@@ -133,48 +133,57 @@ def write_line_files(
     targets: DataFrame,
     root: str,
     *,
+    line: Column | None = None,
     order: Sequence[Column | str] = (),
     part: Column | None = None,
     compression: str | None = None,
 ) -> DataFrame:
-    """Write ``body`` lines (``slot`` long, ``line`` string) as one object per slot of ``targets``.
-
-    ``targets`` has ``slot``, ``object_key`` (relative to ``root``) and
-    optionally ``header`` (first line, NULL for none) and ``parts`` (how many
-    parallel parts the slot is spread over; default 1).  Other body columns
-    may be used by ``order``, which sorts lines inside each part; ``part``
-    assigns a body line to a part.  Every target gets an object, even without
-    lines.  Returns the manifest: slot, object_key, n_lines (lines without the
-    header) and n_bytes.
+    """Write the lines of ``body`` (a ``slot`` long column plus data) as one object per slot of ``targets``.
+
+    ``line`` encodes a body row as text (default: the ``line`` column); it is
+    evaluated after the shuffle, so encoding is spread over all partitions
+    whatever the input layout.  ``targets`` has ``slot``, ``object_key``
+    (relative to ``root``) and optionally ``header`` (first line, NULL for
+    none) and ``parts`` (how many parallel parts the slot is spread over;
+    default 1).  ``order`` sorts lines inside each part; ``part`` assigns a
+    body row to a part.  Every target gets an object, even without lines.
+    Returns the manifest: slot, object_key, n_lines (lines without the header)
+    and n_bytes.
     """
     spark = body.sparkSession
     ship_package(spark)
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    extra = [c for c in body.columns if c not in ("slot", "line")]
+    encode = line if line is not None else F.col("line")
     data = body.select(
-        F.col("slot").cast("long").alias("slot"),
-        (part if part is not None else F.lit(0)).cast("int").alias("part"),
-        F.lit(1).alias("first"),
-        F.concat(F.col("line"), F.lit("\n")).alias("line"),
-        F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("int").alias("nparts"),
-        *[F.col(f"`{c}`") for c in extra],
-    )
+        "*",
+        (part if part is not None else F.lit(0)).cast("int").alias("_part"),
+        F.lit(1).alias("_first"),
+        F.lit(None).cast("string").alias("_key"),
+        F.lit(None).cast("int").alias("_nparts"),
+        F.lit(None).cast("string").alias("_head"),
+    ).withColumn("slot", F.col("slot").cast("long"))
     header = F.col("header") if "header" in targets.columns else F.lit(None).cast("string")
     parts = F.col("parts") if "parts" in targets.columns else F.lit(1)
     heads = targets.select(
         F.col("slot").cast("long").alias("slot"),
-        F.lit(0).alias("part"),
-        F.lit(0).alias("first"),
-        F.concat(header, F.lit("\n")).alias("line"),
-        F.col("object_key").alias("key"),
-        F.coalesce(parts, F.lit(1)).cast("int").alias("nparts"),
+        F.lit(0).alias("_part"),
+        F.lit(0).alias("_first"),
+        F.col("object_key").alias("_key"),
+        F.coalesce(parts, F.lit(1)).cast("int").alias("_nparts"),
+        header.alias("_head"),
     )
     staged = (
         data.unionByName(heads, allowMissingColumns=True)
-        .repartition("slot", "part")
-        .sortWithinPartitions("slot", "part", "first", *order)
-        .select("slot", "part", "first", "line", "key", "nparts")
+        .repartition("slot", "_part")
+        .sortWithinPartitions("slot", "_part", "_first", *order)
+        .select(
+            "slot",
+            F.col("_part").alias("part"),
+            F.col("_first").alias("first"),
+            F.concat(F.when(F.col("_first") == 0, F.col("_head")).otherwise(encode), F.lit("\n")).alias("line"),
+            F.col("_key").alias("key"),
+            F.col("_nparts").alias("nparts"),
+        )
     )
     # Writing runs once, as the action that stores its receipts.
     receipts_path = f"{root.rstrip('/')}/_receipts-{uuid.uuid4().hex}"
@@ -202,12 +211,18 @@ def write_line_files(
     return spark.read.parquet(manifest_path)
 
 
-def csv_body(df: DataFrame, slot: Column, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows as CSV lines tagged with ``slot``; ``keep`` columns stay for ordering or part assignment."""
+def csv_body(df: DataFrame, slot: Column, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> tuple[DataFrame, Column]:
+    """(rows tagged with ``slot``, the CSV line expression) for ``write_line_files``.
+
+    The rows keep the written columns and ``keep`` (for ordering or parts); the
+    line is encoded after the shuffle.
+    """
     from tabcourier.functions.records import csv_line
 
     names = list(columns) if columns is not None else df.columns
-    return df.select(slot.cast("long").alias("slot"), csv_line(df.schema, names).alias("line"), *[F.col(f"`{c}`") for c in keep])
+    wanted = list(dict.fromkeys([*names, *keep]))
+    rows = df.select(slot.cast("long").alias("slot"), *[F.col(f"`{c}`") for c in wanted])
+    return rows, csv_line(df.select(*[F.col(f"`{c}`") for c in names]).schema, names)
 
 
 def csv_header_line(names: Sequence[str]) -> Column:
