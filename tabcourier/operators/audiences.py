@@ -16,11 +16,13 @@ appears.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcourier.functions.filters import NO_FILTER_KEY
-from tabcourier.runtime import BROADCAST_ROW_LIMIT, all_pairs, broadcast_if_small
+from tabcourier.runtime import BROADCAST_ROW_LIMIT, all_pairs, ensure_checkpoint_dir
 
 
 def _set_items(sets: DataFrame, id_col: str, filters_col: str, empty_means_all: bool) -> DataFrame:
@@ -58,8 +60,12 @@ def tag_by_filter_sets(
     filters); otherwise '' is an item like any other.
     """
     columns = set(facts.columns)
+    ensure_checkpoint_dir(facts.sparkSession)
     keys, items = _set_items(sets, id_col, filters_col, empty_means_all)
-    keysets = keys.groupBy("_id").agg(F.array_sort(F.collect_set("_key")).alias("_ks"))
+    # The filter tables are small (sizes set by configuration); they are
+    # materialised once so no branch below recomputes their shuffles.
+    items = items.checkpoint(eager=True)
+    keysets = keys.groupBy("_id").agg(F.array_sort(F.collect_set("_key")).alias("_ks")).checkpoint(eager=True)
     all_ids = sets.select(F.col(id_col).alias("_id"))
     # The distinct sets of filtered columns: bounded metadata (at most one per set).
     distinct_keysets = [tuple(r["_ks"]) for r in keysets.select("_ks").distinct().collect()]
@@ -70,29 +76,34 @@ def tag_by_filter_sets(
 
     parts = []
     unfiltered = all_ids.join(keysets, "_id", "left_anti")
-    n_unfiltered = unfiltered.limit(BROADCAST_ROW_LIMIT + 1).count()
-    if n_unfiltered:
-        if n_unfiltered <= BROADCAST_ROW_LIMIT:
-            ids = [r["_id"] for r in unfiltered.collect()]
-            parts.append(facts.withColumn(tag, F.explode(F.array(*[F.lit(i) for i in ids]))))
-        else:
-            pairs = all_pairs(unfiltered.select(F.col("_id").alias(tag)), facts)
-            parts.append(pairs.select(*[F.col(f"`{c}`") for c in facts.columns], F.col(tag)))
-    for ks in distinct_keysets:
-        members = keysets.where(F.col("_ks") == F.array(*[F.lit(k) for k in ks])).select("_id")
-        grouped = (
-            items.join(members, "_id", "left_semi")
-            .groupBy("_id")
-            .pivot("_key", list(ks))
-            .agg(F.collect_set("_item"))
-        )
-        expanded = grouped
-        for k in ks:
-            expanded = expanded.withColumn(k, F.explode(F.col(f"`{k}`")))
-        expanded = expanded.select(F.col("_id").alias(tag), *[F.col(f"`{k}`").alias(f"_f{i}") for i, k in enumerate(ks)])
-        cond = [facts[f"`{k}`"].cast("string") == expanded[f"_f{i}"] for i, k in enumerate(ks)]
-        joined = facts.join(broadcast_if_small(expanded), cond, "inner")
-        parts.append(joined.select(*[facts[f"`{c}`"] for c in facts.columns], F.col(tag)))
+    few = unfiltered.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if few and len(few) <= BROADCAST_ROW_LIMIT:
+        parts.append(facts.withColumn(tag, F.explode(F.array(*[F.lit(r["_id"]) for r in few]))))
+    elif few:
+        pairs = all_pairs(unfiltered.select(F.col("_id").alias(tag)), facts)
+        parts.append(pairs.select(*[F.col(f"`{c}`") for c in facts.columns], F.col(tag)))
+    if distinct_keysets:
+        width = max(len(ks) for ks in distinct_keysets)
+        expanded_sets = []
+        for i, ks in enumerate(distinct_keysets):
+            members = keysets.where(F.col("_ks") == F.array(*[F.lit(k) for k in ks])).select("_id")
+            expanded = items.join(members, "_id", "left_semi").groupBy("_id").pivot("_key", list(ks)).agg(F.collect_set("_item"))
+            for k in ks:
+                expanded = expanded.withColumn(k, F.explode(F.col(f"`{k}`")))
+            values = [F.col(f"`{k}`") for k in ks] + [F.lit(None).cast("string")] * (width - len(ks))
+            expanded_sets.append(
+                expanded.select(F.lit(i).alias("_set"), F.col("_id").alias(tag), *[v.alias(f"_f{j}") for j, v in enumerate(values)])
+            )
+        every = reduce(lambda a, b: a.unionByName(b), expanded_sets).checkpoint(eager=True)
+        # One job checks the size of every expanded filter table before any is broadcast.
+        counts = {r["_set"]: r["n"] for r in every.groupBy("_set").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for i, ks in enumerate(distinct_keysets):
+            side = every.where(F.col("_set") == i).drop("_set")
+            if counts.get(i, 0) <= BROADCAST_ROW_LIMIT:
+                side = F.broadcast(side)
+            cond = [facts[f"`{k}`"].cast("string") == side[f"_f{j}"] for j, k in enumerate(ks)]
+            joined = facts.join(side, cond, "inner")
+            parts.append(joined.select(*[facts[f"`{c}`"] for c in facts.columns], F.col(tag)))
     if not parts:
         return facts.withColumn(tag, F.lit(None).cast(sets.schema[id_col].dataType)).where(F.lit(False))
     out = parts[0]

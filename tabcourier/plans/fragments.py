@@ -186,10 +186,9 @@ def export_named_table(
     key = f"{folder}/{folder}_{suffix}.csv"
     spark = df.sparkSession
     n_rows = best["n"]
-    parts = max(1, -(-n_rows // rows_per_part))
     tagged = df.withColumn("_one", F.lit(0).cast("long"))
     targets = spark.createDataFrame([(0, key)], "_one long, object_key string")
-    counts = spark.createDataFrame([(0, n_rows)], "_one long, n_rows long") if parts > 1 else None
+    counts = spark.createDataFrame([(0, n_rows)], "_one long, n_rows long")
     columns = [c for c in df.columns if c != folder_col]
     write_keyed_csv(tagged, "_one", targets, root, columns, counts=counts, rows_per_part=rows_per_part)
     manifest = spark.createDataFrame([(key, n_rows)], "object_key string, n_rows long")

@@ -12,11 +12,8 @@ number of times, never once per audience.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tabcourier.functions.filters import encode_filters, filter_suffix, override_filters, unapplied_keys
 from tabcourier.functions.records import csv_line_of_array
@@ -111,14 +108,6 @@ def tile_audience_pairs(tiles: DataFrame, audiences: DataFrame, require: str = "
     )
 
 
-def _pick(name: Column, columns: list[str], cast: str) -> Column:
-    return reduce(
-        lambda acc, c: F.when(name == F.lit(c), F.col(f"`{c}`").cast(cast)).otherwise(acc),
-        columns,
-        F.lit(None).cast(cast),
-    )
-
-
 def burst_report(tiles: DataFrame, audiences: DataFrame, facts: DataFrame, root: str) -> DataFrame:
     """Write ``root/<dashboard_id>/<slug>.csv`` per titled tile and audience; returns the manifest.
 
@@ -143,18 +132,46 @@ def burst_report(tiles: DataFrame, audiences: DataFrame, facts: DataFrame, root:
 
     sets = run.select("pair_id", F.map_entries("effective").alias("filters"))
     tagged = tag_by_filter_sets(facts, sets, "pair_id", "filters", empty_means_all=True, tag="pair_id")
-    shape = run.select("pair_id", "dims", "measures")
-    n_measures = run.agg(F.max(F.size("measures"))).first()[0] or 0
-    dim_cols = [c for c in facts.columns]
-    measure_cols = [f.name for f in facts.schema.fields if isinstance(f.dataType, NumericType)]
-    with_shape = tagged.join(broadcast_if_small(shape), "pair_id", "inner")
-    keyed = with_shape.select(
+    # The dimension and measure names any tile uses: bounded by the tile configuration.
+    used = run.agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("dims")))),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("measures")))),
+        F.max(F.size("dims")),
+        F.max(F.size("measures")),
+    ).first()
+    dim_names, measure_names = list(used[0] or []), list(used[1] or [])
+    n_dims, n_measures = used[2] or 0, used[3] or 0
+    unknown = [c for c in dim_names + measure_names if c not in facts.columns]
+    if unknown:
+        raise ValueError(f"tiles name columns the facts lack: {unknown}")
+    # Per pair, the positions of its dimensions and measures among the used names.
+    dim_lookup = F.array(*[F.lit(n) for n in dim_names]) if dim_names else F.array().cast("array<string>")
+    measure_lookup = F.array(*[F.lit(n) for n in measure_names]) if measure_names else F.array().cast("array<string>")
+    shape = run.select(
         "pair_id",
-        F.transform("dims", lambda d: _pick(d, dim_cols, "string")).alias("_dv"),
-        F.transform("measures", lambda m: _pick(m, measure_cols, "double")).alias("_mv"),
+        "dims",
+        "measures",
+        F.transform("dims", lambda d: (F.array_position(dim_lookup, d) - 1).cast("int")).alias("_di"),
+        F.transform("measures", lambda m: (F.array_position(measure_lookup, m) - 1).cast("int")).alias("_mi"),
+    )
+    dim_values = F.array(*[F.col(f"`{c}`").cast("string") for c in dim_names]) if dim_names else None
+    measure_values = F.array(*[F.col(f"`{c}`").cast("double") for c in measure_names]) if measure_names else None
+    with_shape = tagged.join(broadcast_if_small(shape), "pair_id", "inner")
+    dv = (
+        F.slice(F.array(*[F.get(dim_values, F.get("_di", p)) for p in range(n_dims)]), 1, F.size("dims"))
+        if n_dims
+        else F.array().cast("array<string>")
+    )
+    mv = (
+        F.array(*[F.get(measure_values, F.get("_mi", p)) for p in range(n_measures)])
+        if n_measures
+        else F.array().cast("array<double>")
     )
+    keyed = with_shape.select("pair_id", dv.alias("_dv"), mv.alias("_mv"))
     sums = keyed.groupBy("pair_id", "_dv").agg(*[F.sum(F.get("_mv", i)).alias(f"_s{i}") for i in range(n_measures)])
-    sums = sums.join(broadcast_if_small(shape), "pair_id", "inner")
+    # The aggregate (one row per pair and dimension group) feeds two branches below.
+    sums = sums.checkpoint(eager=True).join(broadcast_if_small(shape.select("pair_id", "dims", "measures")), "pair_id", "inner")
+    shape = shape.select("pair_id", "dims", "measures")
     measure_text = F.slice(F.array(*[F.col(f"_s{i}").cast("string") for i in range(n_measures)]), 1, F.size("measures")) if n_measures else F.array().cast("array<string>")
     data_lines = sums.select("pair_id", csv_line_of_array(F.concat("_dv", measure_text)).alias("line"))
     # A tile without dimensions gives one row even when nothing matches.

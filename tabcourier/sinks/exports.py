@@ -19,6 +19,18 @@ from tabcourier.runtime import broadcast_if_small
 from tabcourier.sinks.files import csv_body, csv_header_line, write_line_files
 
 DEFAULT_ROWS_PER_PART = 2_000_000
+# A key is spread over parts only above this many rows, whatever the job size.
+MIN_ROWS_PER_PART = 50_000
+
+
+def part_size(counts: DataFrame, rows_per_part: int) -> int:
+    """Rows per part for this job: about half a task's share of all rows, within fixed bounds.
+
+    Reads one number (the total row count) from the per-key count table.
+    """
+    total = counts.agg(F.sum("n_rows")).first()[0] or 0
+    parallelism = counts.sparkSession.sparkContext.defaultParallelism
+    return int(min(rows_per_part, max(MIN_ROWS_PER_PART, total // max(1, 2 * parallelism))))
 
 
 def write_keyed_csv(
@@ -38,7 +50,8 @@ def write_keyed_csv(
 
     ``columns`` are written in the given order; NULL and empty text are both
     empty fields; quotes are doubled.  ``counts`` (``key``, ``n_rows``) spreads
-    keys with more than ``rows_per_part`` rows over parallel parts.  Returns
+    large keys over parallel parts (see ``part_size``; at most ``rows_per_part``
+    rows per part).  Returns
     the placed objects (slot, object_key, n_lines, n_bytes).
     """
     names = list(columns) if columns is not None else df.columns
@@ -46,9 +59,10 @@ def write_keyed_csv(
     slots = targets.select(F.col(key).cast("long").alias("slot"), "object_key", csv_header_line(names).alias("header"))
     part = None
     if counts is not None:
-        hot = counts.where(F.col("n_rows") > rows_per_part).select(
+        size = part_size(counts, rows_per_part)
+        hot = counts.where(F.col("n_rows") > size).select(
             F.col(key).cast("long").alias("_hot_key"),
-            F.ceil(F.col("n_rows") / F.lit(rows_per_part)).cast("int").alias("_parts"),
+            F.ceil(F.col("n_rows") / F.lit(size)).cast("int").alias("_parts"),
         )
         hot = broadcast_if_small(hot)
         spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in names]), F.coalesce(F.col("_parts"), F.lit(1)).cast("long"))
