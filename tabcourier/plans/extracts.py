@@ -116,17 +116,19 @@ def export_tables_gzip(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Each table as one ``<name>.csv.gz``, compressed in parallel parts that are concatenated.
 
     gzip members concatenate into one valid gzip file, so the single object per
-    table does not force one task to compress the whole table: every input
-    partition becomes one part.  Rows are counted by an observation of the
-    same write, not by a second scan.
+    table does not force one task to compress the whole table: each table is
+    hashed into at least as many parts as the cluster runs tasks at once.
+    Rows are counted by an observation of the same write, not by a second scan.
     """
     spark = next(iter(tables.values())).sparkSession
     rows = []
     for name, df in tables.items():
         key = f"{name}.csv.gz"
         observed = Observation(f"rows_{name}")
-        data = df.observe(observed, F.count(F.lit(1)).alias("n")).withColumn("_input_part", F.spark_partition_id())
-        targets = spark.createDataFrame([(0, key, df.rdd.getNumPartitions())], "slot long, object_key string, parts int")
+        parts = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+        spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(parts)).cast("int")
+        data = df.observe(observed, F.count(F.lit(1)).alias("n")).withColumn("_input_part", spread)
+        targets = spark.createDataFrame([(0, key, parts)], "slot long, object_key string, parts int")
         targets = targets.withColumn("header", csv_header_line(df.columns))
         body, line = csv_body(data, F.lit(0), df.columns, keep=["_input_part"])
         write_line_files(body, targets, root, line=line, part=F.col("_input_part"), compression="gzip")
