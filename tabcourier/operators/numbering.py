@@ -1,47 +1,107 @@
 """Gap-free row numbers and even contiguous splits, without moving all rows to one task.
 
-``number_rows`` range-partitions the rows by the order key (Spark samples the
-bounds), sorts each range, tags every row with ``monotonically_increasing_id``
-(partition index in the upper bits, position in the lower 33 bits) and
-checkpoints the result to the shared checkpoint folder, so the ids stay fixed
-when tasks are retried.  The per-partition row counts (one row per partition,
-so bounded by the partition count and not by the data) come back to the driver,
-whose running sum gives each partition's offset as a literal map.
+``number_rows`` works in two passes over the data and never sorts it globally
+in one task:
+
+1. A small sample of the order keys is sorted by Spark and cut into range
+   bounds, frozen as literals (the sample size depends on the bucket count,
+   not on the data size).  Every row's bucket is a pure function of its key
+   (a binary search over the bounds written as nested comparisons, so it is
+   code-generated), which makes both passes agree and task retries exact.
+2. Rows per bucket are counted (only the key columns are read; partial
+   aggregation, one row per bucket reaches the driver) and turned into offsets.
+3. Rows are hash-partitioned by bucket and sorted by key inside each
+   partition; ``row_number`` over each bucket plus the bucket's offset gives
+   the global, gap-free number.
+
+Rows with identical keys always share a bucket, so a key value that holds a
+large share of the rows makes its bucket large; distinct keys are spread by
+the bounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabcourier.runtime import ensure_checkpoint_dir
-
-_LOW_BITS = (1 << 33) - 1
+# Rows sampled per bucket to place the bounds.
+SAMPLE_PER_BUCKET = 20
+# Rows per bucket to aim for.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _sort_col(c: Column | str) -> Column:
     return F.col(f"`{c}`").asc_nulls_first() if isinstance(c, str) else c
 
 
+def _key_names(order_by: Sequence[Column | str]) -> list[str]:
+    names = [c for c in order_by if isinstance(c, str)]
+    if len(names) != len(order_by):
+        raise ValueError("number_rows orders by column names (ascending, NULLs first)")
+    return names
+
+
+def _bucket_of(key: Column, bounds: list[Column], lo: int = 0, hi: int | None = None) -> Column:
+    """Number of bounds <= key, as a balanced tree of comparisons."""
+    hi = len(bounds) if hi is None else hi
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    # key >= bounds[mid] means at least mid + 1 bounds are <= key.
+    return F.when(key >= bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
+
+
+def _range_bounds(df: DataFrame, names: list[str], total: int, buckets: int) -> list[Column]:
+    """Frozen range bounds: every k-th key of a sorted sample, as struct literals."""
+    if buckets <= 1 or total == 0:
+        return []
+    want = buckets * SAMPLE_PER_BUCKET
+    fraction = min(1.0, want / total)
+    sample = (
+        df.select(*[F.col(f"`{n}`") for n in names])
+        .sample(withReplacement=False, fraction=fraction, seed=17)
+        .orderBy(*[_sort_col(n) for n in names])
+        .collect()
+    )
+    if len(sample) < 2:
+        return []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    step = max(1, len(sample) // buckets)
+    picks = [sample[i] for i in range(step, len(sample), step)][: buckets - 1]
+    return [F.struct(*[F.lit(row[n]).cast(types[n]).alias(n) for n in names]) for row in picks]
+
+
 def number_rows_counted(
     df: DataFrame, order_by: Sequence[Column | str], name: str = "row_num"
 ) -> tuple[DataFrame, int]:
     """``number_rows`` plus the total row count."""
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*[_sort_col(c) for c in order_by]).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
-    part = F.shiftright("_mid", 33)
-    counts = sorted(tuple(r) for r in tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
-    entries, total = [], 0
-    for p, n in counts:
-        entries += [F.lit(p), F.lit(total)]
-        total += n
-    offset = F.element_at(F.create_map(*entries), part) if entries else F.lit(0)
-    numbered = tagged.withColumn(
-        name, (F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + offset + F.lit(1)).cast("long")
-    ).drop("_mid")
+    names = _key_names(order_by)
+    spark = df.sparkSession
+    keys = df.select(*[F.col(f"`{n}`") for n in names])
+    total = keys.count()
+    buckets = max(1, min(4 * spark.sparkContext.defaultParallelism, -(-total // ROWS_PER_BUCKET)))
+    if total > ROWS_PER_BUCKET:
+        buckets = max(buckets, 2 * spark.sparkContext.defaultParallelism)
+    bounds = _range_bounds(df, names, total, buckets)
+    key = F.struct(*[F.col(f"`{n}`").alias(n) for n in names])
+    bucket = _bucket_of(key, bounds).cast("int")
+    counts = sorted(
+        tuple(r) for r in keys.select(bucket.alias("b")).groupBy("b").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    entries, running = [], 0
+    for b, n in counts:
+        entries += [F.lit(b), F.lit(running)]
+        running += n
+    offset = F.element_at(F.create_map(*entries), F.col("_bucket")) if entries else F.lit(0)
+    in_bucket = Window.partitionBy("_bucket").orderBy(*[_sort_col(n) for n in names])
+    numbered = (
+        df.withColumn("_bucket", bucket)
+        .repartition(len(counts) or 1, "_bucket")
+        .withColumn(name, (F.row_number().over(in_bucket) + offset).cast("long"))
+        .drop("_bucket")
+    )
     return numbered, total
 
 
@@ -49,7 +109,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "ro
     """Append a 1-based, gap-free ``row_num`` in the order of ``order_by`` (ascending, NULLs first).
 
     The order should be unique; tied rows that are not identical get an
-    arbitrary but fixed order.
+    arbitrary order.
     """
     return number_rows_counted(df, order_by, name)[0]
 

@@ -23,6 +23,7 @@ from tabcourier.functions import (
 )
 from tabcourier.functions.records import csv_field, json_record, reply_ok
 from tabcourier.operators import diff_rows, insert_column_after, number_rows, pivot_measures, pivot_measures_mean, split_even
+from tests.compare import norm
 
 
 def test_strip_breaks_deletes_real_and_escaped_breaks(spark):
@@ -172,3 +173,18 @@ def test_mean_pivot(spark):
     df = spark.createDataFrame(rows, "d string, m string, v string")
     out = pivot_measures_mean(df, ["d"], "m", "v", ["y", "z"]).orderBy("d").collect()
     assert [tuple(r) for r in out] == [("a", None, 3.0), ("b", 2.0, 2.0)]
+
+
+def test_numbering_with_many_buckets_matches_a_global_sort(spark, sf, duck, monkeypatch):
+    from tabcourier.operators import numbering
+    from tabcourier.sources.readers import load_table
+
+    monkeypatch.setattr(numbering, "ROWS_PER_BUCKET", 100)
+    profiles = load_table(spark, sf, "tracked_profiles")
+    numbered = numbering.number_rows(profiles, profiles.columns)
+    order = ", ".join(f"{c} NULLS FIRST" for c in profiles.columns)
+    want = {r[0]: r[1:] for r in duck.execute(f"SELECT row_number() OVER (ORDER BY {order}), * FROM tracked_profiles").fetchall()}
+    got = {r.row_num: tuple(r)[:-1] for r in numbered.collect()}
+    assert sorted(got) == list(range(1, len(want) + 1))
+    for k in (1, 2, 57, len(want) // 2, len(want)):
+        assert norm(got[k]) == norm(want[k])
