@@ -81,9 +81,9 @@ def number_rows_counted(
     spark = df.sparkSession
     keys = df.select(*[F.col(f"`{n}`") for n in names])
     total = keys.count()
-    buckets = max(1, min(4 * spark.sparkContext.defaultParallelism, -(-total // ROWS_PER_BUCKET)))
-    if total > ROWS_PER_BUCKET:
-        buckets = max(buckets, 2 * spark.sparkContext.defaultParallelism)
+    parallelism = spark.sparkContext.defaultParallelism
+    # Enough buckets to use every core, more when buckets would exceed ROWS_PER_BUCKET rows.
+    buckets = min(4 * parallelism, max(parallelism, -(-total // ROWS_PER_BUCKET))) if total >= 1000 else 1
     bounds = _range_bounds(df, names, total, buckets)
     key = F.struct(*[F.col(f"`{n}`").alias(n) for n in names])
     bucket = _bucket_of(key, bounds).cast("int")
