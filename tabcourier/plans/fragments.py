@@ -66,6 +66,23 @@ SELECT k.object_key, k.billing_info_id, k.n_rows FROM keyed k JOIN uses USING (o
 """
 
 
+QUARANTINE_SQL = """
+WITH wk AS (SELECT max(folder_name) AS week FROM billing_rows),
+     acc AS (SELECT billing_info_id, max(anonymized_file_name) AS name FROM billing_rows
+             WHERE billing_info_id IS NOT NULL GROUP BY 1),
+     keyed AS (SELECT acc.billing_info_id, wk.week || '/' || acc.name AS object_key FROM acc, wk),
+     uses AS (SELECT object_key, count(*) AS u FROM keyed WHERE object_key IS NOT NULL GROUP BY 1),
+     reasons AS (SELECT k.billing_info_id, CASE WHEN k.object_key IS NULL THEN 'no_file_name'
+                                                WHEN u.u > 1 THEN 'shared_path' END AS reason, k.object_key
+                 FROM keyed k LEFT JOIN uses u USING (object_key))
+SELECT b.line_id, b.billing_info_id, 'null_fragment' AS reason, CAST(NULL AS VARCHAR) AS object_key
+FROM billing_rows b WHERE b.billing_info_id IS NULL
+UNION ALL
+SELECT b.line_id, b.billing_info_id, r.reason, r.object_key
+FROM billing_rows b JOIN reasons r USING (billing_info_id) WHERE r.reason IS NOT NULL
+"""
+
+
 def _write_manifest(manifest: DataFrame, root: str) -> DataFrame:
     path = root.rstrip("/") + "/_manifest"
     manifest.write.mode("overwrite").parquet(path)
@@ -228,6 +245,48 @@ def export_orders_weekly(orders: DataFrame, root: str, accounts: int = 20) -> Da
     return _write_manifest(counted, root)
 
 
+def fragment_quarantine(
+    df: DataFrame,
+    fragment_col: str = "billing_info_id",
+    folder_col: str = "folder_name",
+    name_col: str = "anonymized_file_name",
+    line_col: str = "line_id",
+) -> DataFrame:
+    """Rows the weekly export would quarantine, with the reason and the contested path.
+
+    ``null_fragment``: the row has no account; ``no_file_name``: the account has
+    no file name; ``shared_path``: another account's file has the same path.
+    Repeated rows are listed as often as they occur.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    per = (
+        df.groupBy(fragment_col)
+        .agg(F.max(name_col).alias("_name"), F.max(folder_col).alias("_folder"))
+        .checkpoint(eager=True)
+    )
+    week = per.agg(F.max("_folder")).first()[0]
+    keyed = per.where(F.col(fragment_col).isNotNull()).withColumn(
+        "object_key", F.concat(F.lit(week), F.lit("/"), F.col("_name")) if week is not None else F.lit(None).cast("string")
+    )
+    uses = keyed.where(F.col("object_key").isNotNull()).groupBy("object_key").agg(F.count(F.lit(1)).alias("_uses"))
+    reasons = (
+        keyed.join(uses, "object_key", "left")
+        .select(
+            fragment_col,
+            "object_key",
+            F.when(F.col("object_key").isNull(), F.lit("no_file_name"))
+            .when(F.col("_uses") > 1, F.lit("shared_path"))
+            .alias("reason"),
+        )
+        .where(F.col("reason").isNotNull())
+    )
+    missing = df.where(F.col(fragment_col).isNull()).select(
+        line_col, fragment_col, F.lit("null_fragment").alias("reason"), F.lit(None).cast("string").alias("object_key")
+    )
+    contested = df.join(reasons, fragment_col, "inner").select(line_col, fragment_col, "reason", "object_key")
+    return missing.unionByName(contested)
+
+
 def late_rows_by_account(df: DataFrame, fragment_col: str = "billing_info_id", folder_col: str = "folder_name") -> DataFrame:
     """Accounts whose rows span two or more week folders or lack one."""
     per = df.where(F.col(fragment_col).isNotNull()).groupBy(fragment_col).agg(
@@ -300,6 +359,10 @@ def late_rows_by_account_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows_by_account(load_table(spark, tables_dir, "billing_rows"))
 
 
+def fragment_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fragment_quarantine(load_table(spark, tables_dir, "billing_rows"))
+
+
 def pick_per_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_and_last(load_table(spark, tables_dir, "billing_rows"))
 

@@ -39,6 +39,7 @@ CASES = [
     ("reconciliation_summary", reconcile.reconciliation_summary_job, reconcile.RECONCILIATION_SUMMARY_SQL),
     ("format_run_time", replies.format_run_time_job, replies.RUN_FINISH_TIMES_SQL),
     ("filter_by_extension", bucket.filter_by_extension_job, bucket.ATTACHMENT_SELECTION_SQL),
+    ("fragment_quarantine", fragments.fragment_quarantine_job, fragments.QUARANTINE_SQL),
 ]
 
 
