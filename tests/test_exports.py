@@ -263,3 +263,25 @@ def test_unreadable_archives_are_quarantined(spark):
 
 def test_reference_sql_rows(duck):
     assert rows_of_duck(duck, "SELECT 1")
+
+
+def test_hot_accounts_spread_over_parts_read_back_the_same(spark, sf, duck, scratch, monkeypatch):
+    from tabcourier.sinks import exports
+
+    monkeypatch.setattr(exports, "MIN_ROWS_PER_PART", 100)
+    monkeypatch.setattr(exports, "DEFAULT_ROWS_PER_PART", 100)
+    out = fragments.export_fragments(
+        fragments.load_table(spark, sf, "billing_rows"), scratch, rows_per_part=100
+    )
+    manifest = out.collect()
+    biggest = max(manifest, key=lambda r: r.n_rows)
+    assert biggest.n_rows > 300
+    for r in manifest:
+        text = open(os.path.join(scratch, r.object_key), encoding="utf-8").read()
+        assert text.count("line_id,billing_info_id") == 1
+        frame = read_csv(os.path.join(scratch, r.object_key))
+        assert len(frame) == r.n_rows
+        assert set(frame.billing_info_id.astype(int)) == {r.billing_info_id}
+    ids = sorted(int(x) for x in read_csv(os.path.join(scratch, biggest.object_key)).line_id)
+    want = sorted(x for (x,) in duck.execute(f"SELECT line_id FROM billing_rows WHERE billing_info_id = {biggest.billing_info_id}").fetchall())
+    assert ids == want
