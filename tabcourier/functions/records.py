@@ -129,7 +129,3 @@ def classify_response(body: Column, endpoint: Column) -> Column:
     """'OK' or 'FAIL' by the endpoint's success rule."""
     return F.when(reply_ok(body, endpoint), F.lit("OK")).otherwise(F.lit("FAIL"))
 
-
-def reply_has(body: Column, rule: str) -> Column:
-    """Verdict of one transport reply under a named rule: 'track', 'import' or 'patch'."""
-    return reply_ok(body, F.lit(rule))

@@ -6,8 +6,8 @@ bounds concurrency.  A failed send is recorded (reply NULL, error text), never
 raised.  The send runs as the single action that stores the receipts, and the
 receipts are read back from storage, so summaries never trigger a second send.
 Task retries can repeat a send: delivery is at least once, and each request
-carries a stable key (``row_num`` or ``update_id``) the receiver can use to
-drop repeats.
+carries a stable key the receiver can use to drop repeats (the tracking
+payload holds ``row_num``; a patch is keyed by ``update_id``).
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabcourier.runtime import ship_package
 from tabcourier.sinks import storage
@@ -100,7 +99,3 @@ def push_files_serially(manifest: DataFrame, root: str, transport: Callable[[str
     ordered = manifest.coalesce(1)
     return _store(ordered.mapInPandas(send, schema), receipts_dir)
 
-
-def with_request_key(df: DataFrame, key_col: str, run: str) -> DataFrame:
-    """A stable idempotency key per request: run name plus the row's key."""
-    return df.withColumn("request_key", F.concat_ws(":", F.lit(run), F.col(key_col).cast("string")))

@@ -285,3 +285,37 @@ def test_hot_accounts_spread_over_parts_read_back_the_same(spark, sf, duck, scra
     ids = sorted(int(x) for x in read_csv(os.path.join(scratch, biggest.object_key)).line_id)
     want = sorted(x for (x,) in duck.execute(f"SELECT line_id FROM billing_rows WHERE billing_info_id = {biggest.billing_info_id}").fetchall())
     assert ids == want
+
+
+def test_fragment_export_on_odd_rows(spark, odd, duck_odd, scratch):
+    out = fragments.fragment_export_weekly_job(spark, odd, root=scratch)
+    assert_same(out, duck_odd, fragments.WEEKLY_MANIFEST_SQL)
+    quarantined = spark.read.parquet(os.path.join(scratch, "_quarantine")).count()
+    total = duck_odd.execute("SELECT count(*) FROM billing_rows").fetchone()[0]
+    written = 0
+    for r in out.collect():
+        frame = read_csv(os.path.join(scratch, r.object_key))
+        assert len(frame) == r.n_rows
+        written += len(frame)
+    assert written + quarantined == total
+
+
+def test_split_files_and_views_on_odd_rows(spark, odd, duck_odd, scratch):
+    out = profiles.split_batch_files_job(spark, odd, root=scratch + "/splits").collect()
+    n = duck_odd.execute("SELECT count(*) FROM tracked_profiles").fetchone()[0]
+    assert sum(m.n_rows for m in out) == n
+    merged = pd.concat([read_csv(os.path.join(scratch, "splits", m.object_key)) for m in out])
+    assert sorted(merged.row_num.astype(int)) == list(range(1, n + 1))
+    views_out = views.view_export_job(spark, odd, root=scratch + "/views").collect()
+    exports = duck_odd.execute("SELECT count(DISTINCT export_id) FROM measure_cells").fetchone()[0]
+    assert len(views_out) == exports
+    for r in views_out:
+        if r.status == "written":
+            assert len(read_csv(os.path.join(scratch, "views", r.object_key))) == r.n_rows
+
+
+def test_report_burst_on_odd_rows(spark, odd, scratch):
+    manifest = reports.report_burst_job(spark, odd, root=scratch).collect()
+    assert manifest
+    for m in manifest:
+        assert len(read_csv(os.path.join(scratch, m.object_key))) == m.n_rows

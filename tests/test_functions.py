@@ -188,3 +188,23 @@ def test_numbering_with_many_buckets_matches_a_global_sort(spark, sf, duck, monk
     assert sorted(got) == list(range(1, len(want) + 1))
     for k in (1, 2, 57, len(want) // 2, len(want)):
         assert norm(got[k]) == norm(want[k])
+
+
+def test_projections_and_filters(spark):
+    from tabcourier.operators import apply_filter_set, drop_columns, filter_equals, filter_in, select_columns
+
+    # Made-up rows for the test, with a column name holding a space and a dot.
+    df = spark.createDataFrame([(1, "a", "x"), (2, "b", None), (3, "c", "z")], "`id` int, `Measure Names` string, `p.q` string")
+    assert select_columns(df, ["p.q", "id"]).columns == ["p.q", "id"]
+    assert drop_columns(df, ["Measure Names"]).columns == ["id", "p.q"]
+    assert drop_columns(df, ["nope"], strict=False).columns == df.columns
+    with pytest.raises(ValueError):
+        drop_columns(df, ["nope"])
+    assert [r.id for r in filter_equals(df, "Measure Names", "b").collect()] == [2]
+    assert sorted(r.id for r in filter_in(df, "id", [1, 3]).collect()) == [1, 3]
+    keys = spark.createDataFrame([(3,), (3,), (9,)], "k int")
+    assert [r.id for r in filter_in(df, "id", keys).collect()] == [3]
+    assert [r.id for r in apply_filter_set(df, [("p.q", "x,z"), ("none", None)]).orderBy("id").collect()] == [1, 3]
+    assert apply_filter_set(df, [("none", None)]).count() == 3
+    with pytest.raises(ValueError):
+        apply_filter_set(df, [("missing", "1")])
