@@ -8,15 +8,18 @@ in one task:
    not on the data size).  Every row's bucket is a pure function of its key
    (a binary search over the bounds written as nested comparisons, so it is
    code-generated), which makes both passes agree and task retries exact.
+   Every bound value gets a bucket of its own, so a value that fills a large
+   share of the table is isolated in one bucket.
 2. Rows per bucket are counted (only the key columns are read; partial
    aggregation, one row per bucket reaches the driver) and turned into offsets.
 3. Rows are hash-partitioned by bucket and sorted by key inside each
    partition; ``row_number`` over each bucket plus the bucket's offset gives
    the global, gap-free number.
 
-Rows with identical keys always share a bucket, so a key value that holds a
-large share of the rows makes its bucket large; distinct keys are spread by
-the bounds.
+Rows with identical keys always share a bucket.  When the order covers every
+column, ties are identical rows: a large bucket holding one repeated row is
+left out of the sort and rebuilt from (row, count, offset) in parallel chunks,
+so a row repeated for a third of the table does not land in one task.
 """
 
 from __future__ import annotations
@@ -44,10 +47,17 @@ def _key_names(order_by: Sequence[Column | str]) -> list[str]:
 
 
 def _bucket_of(key: Column, bounds: list[Column], lo: int = 0, hi: int | None = None) -> Column:
-    """Number of bounds <= key, as a balanced tree of comparisons."""
+    """Bucket of a key: 2p for keys strictly between bound p-1 and bound p, 2p+1 for key == bound p.
+
+    p is found by binary search written as a balanced tree of comparisons, so
+    buckets follow key order and every bound value has a bucket of its own.
+    """
     hi = len(bounds) if hi is None else hi
     if lo >= hi:
-        return F.lit(lo)
+        # lo bounds are <= key; the key equals the last of them or lies above it.
+        if lo == 0:
+            return F.lit(0)
+        return F.when(key == bounds[lo - 1], F.lit(2 * lo - 1)).otherwise(F.lit(2 * lo))
     mid = (lo + hi) // 2
     # key >= bounds[mid] means at least mid + 1 bounds are <= key.
     return F.when(key >= bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
@@ -70,7 +80,8 @@ def _range_bounds(df: DataFrame, names: list[str], total: int, buckets: int) ->
     types = {f.name: f.dataType for f in df.schema.fields}
     step = max(1, len(sample) // buckets)
     picks = [sample[i] for i in range(step, len(sample), step)][: buckets - 1]
-    return [F.struct(*[F.lit(row[n]).cast(types[n]).alias(n) for n in names]) for row in picks]
+    distinct = [row for i, row in enumerate(picks) if i == 0 or tuple(row) != tuple(picks[i - 1])]
+    return [F.struct(*[F.lit(row[n]).cast(types[n]).alias(n) for n in names]) for row in distinct]
 
 
 def number_rows_counted(
@@ -87,24 +98,52 @@ def number_rows_counted(
     bounds = _range_bounds(df, names, total, buckets)
     key = F.struct(*[F.col(f"`{n}`").alias(n) for n in names])
     bucket = _bucket_of(key, bounds).cast("int")
-    counts = sorted(
-        tuple(r) for r in keys.select(bucket.alias("b")).groupBy("b").agg(F.count(F.lit(1)).alias("n")).collect()
+    whole_rows = sorted(names) == sorted(df.columns)
+    stats = (
+        keys.select(bucket.alias("b"), key.alias("k"))
+        .groupBy("b")
+        .agg(F.count(F.lit(1)).alias("n"), (F.min("k") == F.max("k")).alias("same"), F.min("k").alias("k"))
+        .collect()
     )
-    entries, running = [], 0
-    for b, n in counts:
-        entries += [F.lit(b), F.lit(running)]
-        running += n
+    stats = sorted(stats, key=lambda r: r["b"])
+    entries, running, identical = [], 0, []
+    for r in stats:
+        entries += [F.lit(r["b"]), F.lit(running)]
+        # A large bucket of identical whole rows is regenerated instead of sorted in one task.
+        if whole_rows and r["same"] and r["n"] > ROWS_PER_BUCKET:
+            identical.append((r["b"], r["k"], r["n"], running))
+        running += r["n"]
     offset = F.element_at(F.create_map(*entries), F.col("_bucket")) if entries else F.lit(0)
     in_bucket = Window.partitionBy("_bucket").orderBy(*[_sort_col(n) for n in names])
+    rest = df.withColumn("_bucket", bucket)
+    if identical:
+        rest = rest.where(~F.col("_bucket").isin([b for b, _, _, _ in identical]))
     numbered = (
-        df.withColumn("_bucket", bucket)
-        .repartition(len(counts) or 1, "_bucket")
+        rest.repartition(len(stats) or 1, "_bucket")
         .withColumn(name, (F.row_number().over(in_bucket) + offset).cast("long"))
         .drop("_bucket")
     )
+    if identical:
+        numbered = numbered.unionByName(_regenerate(df, names, identical, name))
     return numbered, total
 
 
+def _regenerate(df: DataFrame, names: list[str], identical: list, name: str) -> DataFrame:
+    """Rows of identical-row buckets rebuilt from (row, count, offset), in parallel chunks."""
+    spark = df.sparkSession
+    schema = df.select(*[F.col(f"`{n}`") for n in names]).schema
+    rows = [tuple(k[n] for n in names) + (n_rows, start) for _, k, n_rows, start in identical]
+    seeds = spark.createDataFrame(rows, schema.add("_n", "long").add("_start", "long"))
+    chunks = seeds.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_n") / F.lit(ROWS_PER_BUCKET)).cast("long") - 1))
+    )
+    n_chunks = sum(-(-n_rows // ROWS_PER_BUCKET) for _, _, n_rows, _ in identical)
+    first = F.col("_start") + F.col("_chunk") * F.lit(ROWS_PER_BUCKET) + F.lit(1)
+    last = F.least(F.col("_start") + F.col("_n"), F.col("_start") + (F.col("_chunk") + 1) * F.lit(ROWS_PER_BUCKET))
+    out = chunks.repartition(max(1, n_chunks)).withColumn(name, F.explode(F.sequence(first, last)))
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], F.col(name).cast("long").alias(name))
+
+
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_num") -> DataFrame:
     """Append a 1-based, gap-free ``row_num`` in the order of ``order_by`` (ascending, NULLs first).
 

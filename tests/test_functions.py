@@ -208,3 +208,21 @@ def test_projections_and_filters(spark):
     assert apply_filter_set(df, [("none", None)]).count() == 3
     with pytest.raises(ValueError):
         apply_filter_set(df, [("missing", "1")])
+
+
+def test_numbering_rebuilds_a_hot_repeated_row_in_parallel(spark, monkeypatch):
+    from tabcourier.operators import numbering
+
+    monkeypatch.setattr(numbering, "ROWS_PER_BUCKET", 50)
+    rebuilt = []
+    original = numbering._regenerate
+    monkeypatch.setattr(numbering, "_regenerate", lambda *a: rebuilt.append(a[2]) or original(*a))
+    # Made-up rows for the test: one row repeated for a third of the table, the rest distinct.
+    hot = spark.range(600).select(F.lit(5).cast("long").alias("a"), F.lit("x").alias("b"))
+    rest = spark.range(1200).select((F.col("id") * 7 % 1201).alias("a"), F.col("id").cast("string").alias("b"))
+    df = hot.unionByName(rest).repartition(6)
+    numbered = numbering.number_rows(df, ["a", "b"]).collect()
+    assert sorted(r.row_num for r in numbered) == list(range(1, 1801))
+    ordered = [(r.a, r.b) for r in sorted(numbered, key=lambda r: r.row_num)]
+    assert ordered == sorted((r.a, r.b) for r in df.collect())
+    assert rebuilt and sum(n for _, _, n, _ in rebuilt[0]) >= 100
