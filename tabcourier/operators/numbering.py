@@ -16,10 +16,13 @@ in one task:
    partition; ``row_number`` over each bucket plus the bucket's offset gives
    the global, gap-free number.
 
-Rows with identical keys always share a bucket.  When the order covers every
-column, ties are identical rows: a large bucket holding one repeated row is
-left out of the sort and rebuilt from (row, count, offset) in parallel chunks,
-so a row repeated for a third of the table does not land in one task.
+Rows with identical keys always share a bucket.  A large bucket holding a
+single key (a key that fills, say, a third of the table) is left out of the
+sort: its rows are counted per distinct whole row (partial aggregation), the
+distinct rows are hashed over sub-buckets and ordered by all their columns,
+and every distinct row is rebuilt from (row, count, offset) in parallel chunks.
+Ties under a partial order thus get the order of the remaining columns, and a
+row repeated for a third of the table never lands in one task.
 """
 
 from __future__ import annotations
@@ -98,7 +101,6 @@ def number_rows_counted(
     bounds = _range_bounds(df, names, total, buckets)
     key = F.struct(*[F.col(f"`{n}`").alias(n) for n in names])
     bucket = _bucket_of(key, bounds).cast("int")
-    whole_rows = sorted(names) == sorted(df.columns)
     stats = (
         keys.select(bucket.alias("b"), key.alias("k"))
         .groupBy("b")
@@ -106,42 +108,66 @@ def number_rows_counted(
         .collect()
     )
     stats = sorted(stats, key=lambda r: r["b"])
-    entries, running, identical = [], 0, []
+    entries, running, single_key = [], 0, {}
     for r in stats:
         entries += [F.lit(r["b"]), F.lit(running)]
-        # A large bucket of identical whole rows is regenerated instead of sorted in one task.
-        if whole_rows and r["same"] and r["n"] > ROWS_PER_BUCKET:
-            identical.append((r["b"], r["k"], r["n"], running))
+        # A large bucket holding one key is numbered apart instead of sorted in one task.
+        if r["same"] and r["n"] > ROWS_PER_BUCKET:
+            single_key[r["b"]] = (r["n"], running)
         running += r["n"]
     offset = F.element_at(F.create_map(*entries), F.col("_bucket")) if entries else F.lit(0)
     in_bucket = Window.partitionBy("_bucket").orderBy(*[_sort_col(n) for n in names])
     rest = df.withColumn("_bucket", bucket)
-    if identical:
-        rest = rest.where(~F.col("_bucket").isin([b for b, _, _, _ in identical]))
+    if single_key:
+        rest = rest.where(~F.col("_bucket").isin(list(single_key)))
     numbered = (
         rest.repartition(len(stats) or 1, "_bucket")
         .withColumn(name, (F.row_number().over(in_bucket) + offset).cast("long"))
         .drop("_bucket")
     )
-    if identical:
-        numbered = numbered.unionByName(_regenerate(df, names, identical, name))
+    if single_key:
+        numbered = numbered.unionByName(_number_single_key_buckets(df, bucket, single_key, name))
     return numbered, total
 
 
-def _regenerate(df: DataFrame, names: list[str], identical: list, name: str) -> DataFrame:
-    """Rows of identical-row buckets rebuilt from (row, count, offset), in parallel chunks."""
+def _number_single_key_buckets(df: DataFrame, bucket: Column, single_key: dict[int, tuple[int, int]], name: str) -> DataFrame:
+    """Number the rows of large one-key buckets; ties follow the order of all columns.
+
+    ``single_key`` maps bucket -> (rows, offset).  Equal rows are counted once
+    (map-side partial aggregation), distinct rows are spread by a hash of the
+    row over sub-buckets whose row counts give their offsets, each sub-bucket
+    orders its distinct rows by all columns, and a distinct row's numbers
+    ``start + 1 .. start + count`` are expanded in chunks of at most
+    ``ROWS_PER_BUCKET`` spread over all tasks.
+    """
     spark = df.sparkSession
-    schema = df.select(*[F.col(f"`{n}`") for n in names]).schema
-    rows = [tuple(k[n] for n in names) + (n_rows, start) for _, k, n_rows, start in identical]
-    seeds = spark.createDataFrame(rows, schema.add("_n", "long").add("_start", "long"))
-    chunks = seeds.withColumn(
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    subs = max(1, spark.sparkContext.defaultParallelism)
+    heavy = (
+        df.withColumn("_bucket", bucket)
+        .where(F.col("_bucket").isin(list(single_key)))
+        .withColumn("_sub", F.pmod(F.xxhash64(*cols), F.lit(subs)).cast("int"))
+    )
+    distinct = heavy.groupBy("_bucket", "_sub", *cols).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = distinct.groupBy("_bucket", "_sub").agg(F.sum("_n").alias("n")).collect()
+    entries, running_by_bucket = [], {}
+    for r in sorted(sizes, key=lambda r: (r["_bucket"], r["_sub"])):
+        base = single_key[r["_bucket"]][1] + running_by_bucket.get(r["_bucket"], 0)
+        entries += [F.lit(r["_bucket"] * subs + r["_sub"]), F.lit(base)]
+        running_by_bucket[r["_bucket"]] = running_by_bucket.get(r["_bucket"], 0) + r["n"]
+    sub_offset = F.element_at(F.create_map(*entries), F.col("_bucket") * F.lit(subs) + F.col("_sub"))
+    before = Window.partitionBy("_bucket", "_sub").orderBy(*[_sort_col(c) for c in df.columns]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    starts = distinct.withColumn("_start", sub_offset + F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    chunks = starts.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_n") / F.lit(ROWS_PER_BUCKET)).cast("long") - 1))
     )
-    n_chunks = sum(-(-n_rows // ROWS_PER_BUCKET) for _, _, n_rows, _ in identical)
+    n_chunks = sum(-(-n_rows // ROWS_PER_BUCKET) for n_rows, _ in single_key.values())
     first = F.col("_start") + F.col("_chunk") * F.lit(ROWS_PER_BUCKET) + F.lit(1)
     last = F.least(F.col("_start") + F.col("_n"), F.col("_start") + (F.col("_chunk") + 1) * F.lit(ROWS_PER_BUCKET))
-    out = chunks.repartition(max(1, n_chunks)).withColumn(name, F.explode(F.sequence(first, last)))
-    return out.select(*[F.col(f"`{c}`") for c in df.columns], F.col(name).cast("long").alias(name))
+    out = chunks.repartition(max(subs, n_chunks), "_start", "_chunk").withColumn(name, F.explode(F.sequence(first, last)))
+    return out.select(*cols, F.col(name).cast("long").alias(name))
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_num") -> DataFrame:

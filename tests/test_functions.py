@@ -215,8 +215,8 @@ def test_numbering_rebuilds_a_hot_repeated_row_in_parallel(spark, monkeypatch):
 
     monkeypatch.setattr(numbering, "ROWS_PER_BUCKET", 50)
     rebuilt = []
-    original = numbering._regenerate
-    monkeypatch.setattr(numbering, "_regenerate", lambda *a: rebuilt.append(a[2]) or original(*a))
+    original = numbering._number_single_key_buckets
+    monkeypatch.setattr(numbering, "_number_single_key_buckets", lambda *a: rebuilt.append(a[2]) or original(*a))
     # Made-up rows for the test: one row repeated for a third of the table, the rest distinct.
     hot = spark.range(600).select(F.lit(5).cast("long").alias("a"), F.lit("x").alias("b"))
     rest = spark.range(1200).select((F.col("id") * 7 % 1201).alias("a"), F.col("id").cast("string").alias("b"))
@@ -225,4 +225,27 @@ def test_numbering_rebuilds_a_hot_repeated_row_in_parallel(spark, monkeypatch):
     assert sorted(r.row_num for r in numbered) == list(range(1, 1801))
     ordered = [(r.a, r.b) for r in sorted(numbered, key=lambda r: r.row_num)]
     assert ordered == sorted((r.a, r.b) for r in df.collect())
-    assert rebuilt and sum(n for _, _, n, _ in rebuilt[0]) >= 100
+    assert rebuilt and sum(n for n, _ in rebuilt[0].values()) >= 100
+
+
+def test_numbering_spreads_a_hot_key_under_a_partial_order(spark, monkeypatch):
+    from collections import Counter
+
+    from tabcourier.operators import numbering
+
+    monkeypatch.setattr(numbering, "ROWS_PER_BUCKET", 40)
+    spread = []
+    original = numbering._number_single_key_buckets
+    monkeypatch.setattr(numbering, "_number_single_key_buckets", lambda *a: spread.append(a[2]) or original(*a))
+    # Made-up rows for the test: key 5 (and a NULL key) fill a third of the table with
+    # different payloads, some payloads repeated, the rest of the keys unique.
+    hot = spark.range(700).select(F.lit(5).cast("long").alias("a"), (F.col("id") % 150).cast("string").alias("b"))
+    nulls = spark.range(100).select(F.lit(None).cast("long").alias("a"), F.lit(None).cast("string").alias("b"))
+    rest = spark.range(1300).select((F.col("id") * 7 % 1301 + 10).alias("a"), F.col("id").cast("string").alias("b"))
+    df = hot.unionByName(nulls).unionByName(rest).repartition(6)
+    numbered = numbering.number_rows(df, ["a"]).collect()
+    assert sorted(r.row_num for r in numbered) == list(range(1, 2101))
+    keys = [r.a for r in sorted(numbered, key=lambda r: r.row_num)]
+    assert keys == sorted(keys, key=lambda k: (k is not None, k))
+    assert Counter((r.a, r.b) for r in numbered) == Counter((r.a, r.b) for r in df.collect())
+    assert spread and any(n >= 700 for n, _ in spread[0].values())
