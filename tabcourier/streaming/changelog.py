@@ -6,6 +6,12 @@ aggregate of every key that changed.  ``foreachBatch`` writes those rows to
 its own folder, so nothing is applied twice.  Reading the table takes each
 key's row from its latest batch.  The streaming state and source offsets live
 in the query's checkpoint folder, so a restart resumes without loss.
+
+Exact de-duplication and per-key merges keep one state entry per key seen, so
+state grows with the keys.  Queries started here keep it in the RocksDB state
+store (on local disk, off the JVM heap, checkpointed incrementally) unless the
+session already names a provider; the provider is recorded in the checkpoint,
+so a restarted query keeps the one it started with.
 """
 
 from __future__ import annotations
@@ -16,6 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# State store providers shipped with Spark.
+DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store when the session is still on the in-memory default."""
+    if spark.conf.get(STATE_PROVIDER_KEY, DEFAULT_STATE_PROVIDER) == DEFAULT_STATE_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def change_writer(table_dir: str):
     """A ``foreachBatch`` function that stores each batch's changed keys under its batch id."""
     base = table_dir.rstrip("/")
@@ -30,6 +49,7 @@ def run_to_end(
     aggregated: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ):
     """Start the update-mode query; with ``available_now`` process what has arrived and stop."""
+    prefer_rocksdb_state(aggregated.sparkSession)
     writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(change_writer(table_dir))

@@ -232,7 +232,11 @@ def test_reply_stream_equals_batch_summary(spark, sf, duck, scratch):
     replies.repartitionByRange(4, "sent_at").write.parquet(landing)
     table, ck = scratch + "/table", scratch + "/ck"
     summarize_reply_stream(spark, landing, replies.schema, table, ck)
+    # A restart with nothing new changes nothing.
+    summarize_reply_stream(spark, landing, replies.schema, table, ck)
     assert_same(current_summary(spark, table, replies.schema), duck, RUN_SUMMARY_SQL)
+    # The reply-id state lives in the RocksDB state store.
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
 
 
 def test_publish_replaces_whole_table(spark, scratch):
