@@ -6,7 +6,9 @@ for keys the tile already has; a pair whose audience filters a key the tile
 lacks is skipped and reported, never exported unfiltered.  The pairs' effective
 filter sets tag fact rows (see ``operators.audiences``), the tagged rows are
 aggregated by (pair, dimension values) with partial aggregation, and every
-pair's CSV is written by one write.  The fact table is scanned a bounded
+pair's CSV is written by one write.  The facts are first summed once per
+distinct combination of the dimension and filter columns any tile uses, so
+each pair repeats aggregated rows, not raw fact rows.  The fact table is scanned a bounded
 number of times, never once per audience.
 """
 
@@ -130,20 +132,23 @@ def burst_report(tiles: DataFrame, audiences: DataFrame, facts: DataFrame, root:
         "overwrite"
     ).parquet(root.rstrip("/") + "/_skipped")
 
-    sets = run.select("pair_id", F.map_entries("effective").alias("filters"))
-    tagged = tag_by_filter_sets(facts, sets, "pair_id", "filters", empty_means_all=True, tag="pair_id")
-    # The dimension and measure names any tile uses: bounded by the tile configuration.
+    # The dimension, measure and filter names any tile uses: bounded by the tile configuration.
     used = run.agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("dims")))),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("measures")))),
         F.max(F.size("dims")),
         F.max(F.size("measures")),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.map_keys("effective"))))),
     ).first()
     dim_names, measure_names = list(used[0] or []), list(used[1] or [])
     n_dims, n_measures = used[2] or 0, used[3] or 0
     unknown = [c for c in dim_names + measure_names if c not in facts.columns]
     if unknown:
         raise ValueError(f"tiles name columns the facts lack: {unknown}")
+    filter_names = [k for k in (used[4] or []) if k in facts.columns]
+    facts = _partial_sums(facts, dim_names + filter_names, measure_names)
+    sets = run.select("pair_id", F.map_entries("effective").alias("filters"))
+    tagged = tag_by_filter_sets(facts, sets, "pair_id", "filters", empty_means_all=True, tag="pair_id")
     # Per pair, the positions of its dimensions and measures among the used names.
     dim_lookup = F.array(*[F.lit(n) for n in dim_names]) if dim_names else F.array().cast("array<string>")
     measure_lookup = F.array(*[F.lit(n) for n in measure_names]) if measure_names else F.array().cast("array<string>")
@@ -191,6 +196,30 @@ def burst_report(tiles: DataFrame, audiences: DataFrame, facts: DataFrame, root:
     return spark.read.parquet(path)
 
 
+def _partial_sums(facts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Facts summed per distinct (dimension and filter columns) before they meet the pairs.
+
+    A tile's figures are sums, and a sum of partial sums is the sum (NULL
+    partials are skipped, so a group stays NULL only when no value was
+    present).  Each (tile, audience) pair then repeats one aggregated row per
+    distinct key combination instead of every fact row; the aggregation
+    combines map-side before its shuffle.  A measure that is also a key is
+    left unaggregated (rows pass through as they are).
+    """
+    group = list(dict.fromkeys(keys))
+    if set(measures) & set(group) or not (measures or group):
+        return facts
+    if not measures:
+        summed = facts.select(*[F.col(f"`{c}`") for c in group]).distinct()
+    else:
+        summed = facts.groupBy(*[F.col(f"`{c}`") for c in group]).agg(*[F.sum(F.col(f"`{m}`")).alias(m) for m in measures])
+    # Each aggregated row is repeated for every pair it matches, so the rows are
+    # kept spread over a fixed number of partitions rather than coalesced by size.
+    spark = facts.sparkSession
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return summed.repartition(width)
+
+
 def recipient_outbox(audiences: DataFrame, manifest: DataFrame) -> DataFrame:
     """One message per audience and distinct address, listing the files written for the audience."""
     files = manifest.groupBy("audience").agg(F.array_sort(F.collect_list("object_key")).alias("attachments"))
