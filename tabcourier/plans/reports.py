@@ -213,11 +213,18 @@ def _partial_sums(facts: DataFrame, keys: list[str], measures: list[str]) -> Dat
         summed = facts.select(*[F.col(f"`{c}`") for c in group]).distinct()
     else:
         summed = facts.groupBy(*[F.col(f"`{c}`") for c in group]).agg(*[F.sum(F.col(f"`{m}`")).alias(m) for m in measures])
-    # Each aggregated row is repeated for every pair it matches, so the rows are
-    # kept spread over a fixed number of partitions rather than coalesced by size.
-    spark = facts.sparkSession
+    return _spread(summed)
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Keep a small aggregate over a fixed number of partitions.
+
+    Each aggregated row is repeated for every pair or audience it matches, so
+    the rows must not be coalesced by size into a few tasks.
+    """
+    spark = df.sparkSession
     width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return summed.repartition(width)
+    return df.repartition(width)
 
 
 def recipient_outbox(audiences: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -230,10 +237,26 @@ def recipient_outbox(audiences: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def audience_coverage(audiences: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per audience: matching rows, distinct sites, summed impressions and distinct recipients."""
-    tagged = tag_by_filter_sets(facts, audiences, "audience", "filters")
+    """Per audience: matching rows, distinct sites, summed impressions and distinct recipients.
+
+    The facts are first counted and summed per distinct (filter columns, site);
+    audiences then match those groups, and their figures are sums of the
+    groups' counts and sums.
+    """
+    # The filtered column names: bounded by the audience configuration.
+    keys = [r[0] for r in audiences.select(F.explode(F.col("filters.key"))).distinct().collect()]
+    group = list(dict.fromkeys([k for k in keys if k in facts.columns] + ["site"]))
+    if "total_impressions" in group:
+        counted = facts.withColumn("_rows", F.lit(1).cast("long"))
+    else:
+        counted = _spread(
+            facts.groupBy(*[F.col(f"`{c}`") for c in group]).agg(
+                F.count(F.lit(1)).alias("_rows"), F.sum("total_impressions").alias("total_impressions")
+            )
+        )
+    tagged = tag_by_filter_sets(counted, audiences, "audience", "filters")
     stats = tagged.groupBy("audience").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("_rows").alias("n_rows"),
         F.count_distinct("site").alias("n_sites"),
         F.sum("total_impressions").alias("total_impressions"),
     )
