@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from tabcourier.functions.filters import NO_FILTER_KEY
 from tabcourier.runtime import BROADCAST_ROW_LIMIT, all_pairs, ensure_checkpoint_dir
 
+# Sets without filters are written into the plan as a literal id array up to
+# this many; more go through a hashed equi-join, keeping the plan small.
+LITERAL_ID_LIMIT = 1_000
+
 
 def _set_items(sets: DataFrame, id_col: str, filters_col: str, empty_means_all: bool) -> DataFrame:
     pairs = sets.select(F.col(id_col).alias("_id"), F.posexplode(filters_col).alias("_pos", "_p")).select(
@@ -76,8 +80,8 @@ def tag_by_filter_sets(
 
     parts = []
     unfiltered = all_ids.join(keysets, "_id", "left_anti")
-    few = unfiltered.limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if few and len(few) <= BROADCAST_ROW_LIMIT:
+    few = unfiltered.limit(LITERAL_ID_LIMIT + 1).collect()
+    if few and len(few) <= LITERAL_ID_LIMIT:
         parts.append(facts.withColumn(tag, F.explode(F.array(*[F.lit(r["_id"]) for r in few]))))
     elif few:
         pairs = all_pairs(unfiltered.select(F.col("_id").alias(tag)), facts)

@@ -249,3 +249,38 @@ def test_numbering_spreads_a_hot_key_under_a_partial_order(spark, monkeypatch):
     assert keys == sorted(keys, key=lambda k: (k is not None, k))
     assert Counter((r.a, r.b) for r in numbered) == Counter((r.a, r.b) for r in df.collect())
     assert spread and any(n >= 700 for n, _ in spread[0].values())
+
+
+def test_tagging_matches_a_brute_force_with_many_unfiltered_sets(spark, monkeypatch):
+    from collections import Counter
+
+    from tabcourier.operators import audiences
+
+    monkeypatch.setattr(audiences, "LITERAL_ID_LIMIT", 2)
+    # Made-up facts and filter sets for the test, with a NULL column value and a repeated row.
+    facts_rows = [("a", "x"), ("a", "x"), ("b", "y"), ("c", None), (None, "x"), ("b", "x")]
+    facts = spark.createDataFrame(facts_rows, "site string, cat string")
+    sets_rows = [
+        ("all1", []),
+        ("all2", [("none", "whatever")]),
+        ("all3", []),
+        ("all4", [("none", None)]),
+        ("all5", []),
+        ("ab", [("site", "a,b")]),
+        ("bx", [("site", "b"), ("cat", "x,y"), ("cat", "x")]),
+        ("nothing", [("cat", None)]),
+    ]
+    sets = spark.createDataFrame(sets_rows, "audience string, filters array<struct<key:string,value:string>>")
+    got = Counter(tuple(r) for r in audiences.tag_by_filter_sets(facts, sets, "audience").collect())
+
+    def meets(row, filters):
+        cols = dict(zip(["site", "cat"], row))
+        for key, value in filters:
+            if key == "none":
+                continue
+            if value is None or cols[key] is None or cols[key] not in value.split(","):
+                return False
+        return True
+
+    want = Counter(row + (name,) for name, filters in sets_rows for row in facts_rows if meets(row, filters))
+    assert got == want
