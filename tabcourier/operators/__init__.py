@@ -21,6 +21,7 @@ from tabcourier.operators.lookups import (
 from tabcourier.operators.numbering import number_rows, split_even, split_of
 from tabcourier.operators.reconcile import diff_both_ways, diff_rows, reconciliation_summary
 from tabcourier.operators.reshape import (
+    distinct_in_order,
     distinct_values,
     duplicate_cells,
     measure_lists,
@@ -28,6 +29,7 @@ from tabcourier.operators.reshape import (
     pick_per_group,
     pivot_measures,
     pivot_measures_mean,
+    sort_rows,
 )
 
 __all__ = [
@@ -35,6 +37,7 @@ __all__ = [
     "delivery_summary",
     "diff_both_ways",
     "diff_rows",
+    "distinct_in_order",
     "distinct_values",
     "drop_columns",
     "duplicate_cells",
@@ -55,6 +58,7 @@ __all__ = [
     "resend_candidates",
     "resolve_names",
     "select_columns",
+    "sort_rows",
     "split_even",
     "split_of",
     "tag_by_filter_sets",

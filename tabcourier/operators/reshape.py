@@ -24,6 +24,24 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[_q(c) for c in cols]).distinct()
 
 
+def distinct_in_order(df: DataFrame, col: str, order_by: str, name: str = "position") -> DataFrame:
+    """Distinct values of ``col`` (NULL included) with their 1-based position of first appearance.
+
+    A value's first appearance is its least ``order_by`` (partial aggregation
+    before the shuffle); positions come from ``number_rows`` over
+    (first appearance, value), so no task holds all values.
+    """
+    from tabcourier.operators.numbering import number_rows
+
+    first = df.groupBy(_q(col)).agg(F.min(_q(order_by)).alias("_first"))
+    return number_rows(first, ["_first", col], name).drop("_first")
+
+
+def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows in ascending order of ``cols`` (NULLs first), as a range-partitioned global sort."""
+    return df.orderBy(*[_q(c).asc_nulls_first() for c in cols])
+
+
 def pick_per_group(
     df: DataFrame, keys: Sequence[str], cols: Sequence[str], order_by: str, which: str = "first"
 ) -> DataFrame:

@@ -284,3 +284,19 @@ def test_tagging_matches_a_brute_force_with_many_unfiltered_sets(spark, monkeypa
 
     want = Counter(row + (name,) for name, filters in sets_rows for row in facts_rows if meets(row, filters))
     assert got == want
+
+
+def test_distinct_in_order_and_sort_rows(spark):
+    from tabcourier.operators import distinct_in_order, sort_rows
+
+    # Made-up rows for the test: repeated values, a NULL value, out-of-order line numbers.
+    rows = [(5, "b"), (1, "c"), (3, "b"), (2, None), (4, "a"), (0, "c"), (6, None)]
+    df = spark.createDataFrame(rows, "line int, v string").repartition(3)
+    got = sorted((r.position, r.v) for r in distinct_in_order(df, "v", "line").collect())
+    seen = []
+    for _, v in sorted(rows):
+        if v not in seen:
+            seen.append(v)
+    assert got == list(enumerate(seen, start=1))
+    ordered = [tuple(r) for r in sort_rows(df, ["v", "line"]).collect()]
+    assert ordered == sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[0]))
