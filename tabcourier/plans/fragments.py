@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabcourier.functions.dates import previous_sunday
 from tabcourier.functions.paths import object_key
 from tabcourier.functions.text import strip_breaks
-from tabcourier.operators.reshape import pick_per_group
+from tabcourier.operators.reshape import distinct_in_order, pick_per_group
 from tabcourier.runtime import broadcast_if_small, ensure_checkpoint_dir, run_folder, use_utc
 from tabcourier.sinks.exports import DEFAULT_ROWS_PER_PART, write_keyed_csv
 from tabcourier.sources.readers import CSV_OPTIONS, load_table
@@ -48,6 +48,12 @@ SELECT billing_info_id, min(line_id) AS first_line_id, max(line_id) AS last_line
 FROM billing_rows WHERE billing_info_id IS NOT NULL GROUP BY billing_info_id
 """
 
+# Accounts numbered by their first billing line, ties broken by account id.
+ACCOUNT_ORDER_SQL = """
+SELECT billing_info_id, row_number() OVER (ORDER BY min(line_id) NULLS FIRST, billing_info_id) AS position
+FROM billing_rows WHERE billing_info_id IS NOT NULL GROUP BY billing_info_id
+"""
+
 ORDERS_WEEKLY_SQL = """
 WITH src AS (SELECT o_custkey % 20 AS account_id, CAST(o_orderdate AS DATE) AS d FROM orders),
      wk AS (SELECT max(d) - CAST(isodow(max(d)) AS INTEGER) AS week FROM src)
@@ -367,6 +373,12 @@ def pick_per_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_and_last(load_table(spark, tables_dir, "billing_rows"))
 
 
+def account_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account with its position in order of first billing line: the order fragments appear in."""
+    billing = load_table(spark, tables_dir, "billing_rows").where(F.col("billing_info_id").isNotNull())
+    return distinct_in_order(billing, "billing_info_id", "line_id")
+
+
 def partner_description_cleanup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_descriptions(load_table(spark, tables_dir, "billing_rows"))
 

@@ -40,6 +40,7 @@ CASES = [
     ("format_run_time", replies.format_run_time_job, replies.RUN_FINISH_TIMES_SQL),
     ("filter_by_extension", bucket.filter_by_extension_job, bucket.ATTACHMENT_SELECTION_SQL),
     ("fragment_quarantine", fragments.fragment_quarantine_job, fragments.QUARANTINE_SQL),
+    ("account_order", fragments.account_order_job, fragments.ACCOUNT_ORDER_SQL),
 ]
 
 
