@@ -13,6 +13,7 @@ from tabcourier.functions.text import strip_line_breaks
 from tabcourier.operators.columns import insert_column_after
 from tabcourier.runtime import run_folder, use_utc
 from tabcourier.sinks.files import csv_body, csv_header_line, write_line_files
+from tabcourier.sinks.exports import spread_part
 from tabcourier.sinks.tables import publish_table, read_published
 from tabcourier.sources.readers import load_csv_typed, load_table, read_csv_inferred
 
@@ -126,7 +127,7 @@ def export_tables_gzip(tables: dict[str, DataFrame], root: str) -> DataFrame:
         key = f"{name}.csv.gz"
         observed = Observation(f"rows_{name}")
         parts = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
-        spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(parts)).cast("int")
+        spread = spread_part(df.columns, F.lit(parts))
         data = df.observe(observed, F.count(F.lit(1)).alias("n")).withColumn("_input_part", spread)
         targets = spark.createDataFrame([(0, key, parts)], "slot long, object_key string, parts int")
         targets = targets.withColumn("header", csv_header_line(df.columns))

@@ -23,6 +23,18 @@ DEFAULT_ROWS_PER_PART = 2_000_000
 MIN_ROWS_PER_PART = 50_000
 
 
+def spread_part(columns: Sequence[str], parts: Column) -> Column:
+    """A row's part among ``parts``: a hash of the row and of the partition it is read in.
+
+    Copies of one row read in different input partitions land in different
+    parts, so a row repeated for a large share of the rows is not encoded or
+    compressed by one task.  A row's partition does not change when a task is
+    retried, so neither does its part.
+    """
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in columns], F.spark_partition_id())
+    return F.pmod(row_hash, parts.cast("long")).cast("int")
+
+
 def part_size(counts: DataFrame, rows_per_part: int) -> int:
     """Rows per part for this job: about half a task's share of all rows, within fixed bounds.
 
@@ -65,8 +77,8 @@ def write_keyed_csv(
             F.ceil(F.col("n_rows") / F.lit(size)).cast("int").alias("_parts"),
         )
         hot = broadcast_if_small(hot)
-        spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in names]), F.coalesce(F.col("_parts"), F.lit(1)).cast("long"))
-        data = data.join(hot, F.col(key) == F.col("_hot_key"), "left").withColumn("_spread", spread.cast("int"))
+        spread = spread_part(names, F.coalesce(F.col("_parts"), F.lit(1)))
+        data = data.join(hot, F.col(key) == F.col("_hot_key"), "left").withColumn("_spread", spread)
         slots = slots.join(hot, F.col("slot") == F.col("_hot_key"), "left").select(
             "slot", "object_key", "header", F.coalesce("_parts", F.lit(1)).alias("parts")
         )

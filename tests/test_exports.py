@@ -323,3 +323,15 @@ def test_report_burst_on_odd_rows(spark, odd, scratch):
     assert manifest
     for m in manifest:
         assert len(read_csv(os.path.join(scratch, m.object_key))) == m.n_rows
+
+
+def test_copies_of_one_row_spread_over_parts(spark):
+    from pyspark.sql import functions as F
+
+    from tabcourier.sinks.exports import spread_part
+
+    # Made-up rows for the test: one row repeated in every input partition.
+    df = spark.range(4000).select(F.lit("same").alias("v")).repartition(16)
+    parts = df.select(spread_part(["v"], F.lit(8)).alias("p")).groupBy("p").count().collect()
+    assert len(parts) >= 4
+    assert max(r["count"] for r in parts) <= 4000 // 2
