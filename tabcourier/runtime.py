@@ -46,17 +46,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def all_pairs(left: DataFrame, right: DataFrame, buckets: int = 16) -> DataFrame:
+def all_pairs(left: DataFrame, right: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every (left row, right row) pair, as an equi-join instead of a nested loop.
 
-    The right side is hashed into ``buckets`` buckets and the left side is
-    replicated once per bucket, so each pair meets in exactly one bucket and the
-    join runs as a partitioned hash or sort-merge join.  Use it only where the
-    pairs themselves are the requested output.
+    The right (larger) side is hashed into ``buckets`` buckets and the left
+    (small) side is replicated once per bucket, so each pair meets in exactly
+    one bucket and the join runs as a partitioned hash or sort-merge join.
+    There are as many buckets as the session has shuffle partitions or cores,
+    and a right row's bucket hashes the row with its input partition, so
+    copies of one row spread over buckets.  Use it only where the pairs
+    themselves are the requested output.
     """
+    spark = right.sparkSession
+    if buckets is None:
+        cores = spark.sparkContext.defaultParallelism
+        buckets = max(16, cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     key = "_pair_bucket"
     lhs = left.withColumn(key, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    rhs = right.withColumn(key, F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), F.lit(buckets)).cast("int"))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in right.columns], F.spark_partition_id())
+    rhs = right.withColumn(key, F.pmod(row_hash, F.lit(buckets)).cast("int"))
     return lhs.join(rhs, key, "inner").drop(key)
 
 
