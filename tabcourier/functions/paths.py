@@ -42,10 +42,10 @@ def ancestor_folders(path: Column) -> Column:
 
 
 def object_key(*parts: Column | str, ext: str = "") -> Column:
-    """Join path parts with '/' and append ``ext``; NULL when any part is NULL or unsafe."""
+    """Join path parts with '/' and append ``ext``; NULL when any part is NULL, empty or has a '.' or '..' segment."""
     cols = [F.lit(p) if isinstance(p, str) else p for p in parts]
     key = F.concat(F.concat_ws("/", *cols), F.lit(ext))
     bad = F.lit(False)
     for c in cols:
-        bad = bad | c.isNull() | (c == F.lit("")) | (c == F.lit("..")) | (c == F.lit("."))
+        bad = bad | c.isNull() | (c == F.lit("")) | c.rlike(r"(^|/)\.\.?(/|$)")
     return F.when(~bad, key)

@@ -102,6 +102,19 @@ def csv_line_of_array(texts: Column) -> Column:
     return _keep_row(F.array_join(F.transform(texts, csv_field), ","))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object in valid UTF-8, with nothing but blanks after it; false for NULL.
+
+    JSON functions stop reading at the end of the first value.  The text is
+    therefore also read as a member of an object that ends with a mark made from
+    the text's hash: the mark is only reached if the text is a single value.
+    """
+    mark = F.hex(F.xxhash64(text))
+    around = F.concat(F.lit('{"v":'), text, F.lit(',"'), mark, F.lit('":0}'))
+    whole = F.json_object_keys(around) == F.array(F.lit("v"), mark)
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & whole, F.lit(False))
+
+
 REPLY_SCHEMA = "success boolean, message string, status bigint"
 
 
@@ -111,7 +124,6 @@ def reply_ok(body: Column, endpoint: Column) -> Column:
     ``track`` needs success true or message 'success'; ``import`` status 202;
     ``patch`` status 200.  NULL, empty, truncated or non-object bodies fail.
     """
-    is_object = F.json_object_keys(body).isNotNull()
     j = F.from_json(body, REPLY_SCHEMA)
     track = F.coalesce(j["success"] == F.lit(True), F.lit(False)) | F.coalesce(
         j["message"] == F.lit("success"), F.lit(False)
@@ -122,7 +134,7 @@ def reply_ok(body: Column, endpoint: Column) -> Column:
         .when(endpoint == "patch", F.coalesce(j["status"] == 200, F.lit(False)))
         .otherwise(F.lit(False))
     )
-    return F.coalesce(is_object & rule, F.lit(False))
+    return is_json_object(body) & rule
 
 
 def classify_response(body: Column, endpoint: Column) -> Column:

@@ -12,7 +12,7 @@ from tabcourier.functions.records import reply_ok
 
 def unique_replies(replies: DataFrame) -> DataFrame:
     """One row per reply_id (repeated log rows are exact copies) with its ``ok`` verdict."""
-    return replies.dropDuplicates(["reply_id"]).withColumn("ok", reply_ok(F.col("body"), F.col("endpoint")))
+    return replies.withColumn("ok", reply_ok(F.col("body"), F.col("endpoint"))).drop("body").dropDuplicates(["reply_id"])
 
 
 def delivery_summary(replies: DataFrame, by: Sequence[str] = ("run_id", "endpoint")) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcourier.functions.text import parse_formatted_number
+from tabcourier.runtime import ensure_checkpoint_dir
 
 
 def _q(name: str) -> Column:
@@ -33,13 +34,14 @@ def distinct_in_order(df: DataFrame, col: str, order_by: str, name: str = "posit
     """
     from tabcourier.operators.numbering import number_rows
 
-    first = df.groupBy(_q(col)).agg(F.min(_q(order_by)).alias("_first"))
+    ensure_checkpoint_dir(df.sparkSession)
+    first = df.groupBy(_q(col)).agg(F.min(_q(order_by)).alias("_first")).checkpoint()  # numbering reads it several times
     return number_rows(first, ["_first", col], name).drop("_first")
 
 
 def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows in ascending order of ``cols`` (NULLs first), as a range-partitioned global sort."""
-    return df.orderBy(*[_q(c).asc_nulls_first() for c in cols])
+    """Rows in ascending order of ``cols`` (NULLs last), as a range-partitioned global sort."""
+    return df.orderBy(*[_q(c).asc_nulls_last() for c in cols])
 
 
 def pick_per_group(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabcourier.functions.records import is_json_object
+
 # Fields of a delivery spec.  csvFilter values are parsed as variants so that
 # document order is kept and non-text values can be told apart.
 SPEC_SCHEMA = (
@@ -24,8 +26,8 @@ def read_report_specs(objects: DataFrame, prefix: str = "specs/", suffix: str =
     specs = objects.where(F.col("path").startswith(prefix) & F.col("path").endswith(suffix)).select(
         F.col("path").alias("spec_path"), F.col("content").cast("string").alias("_text")
     )
-    valid = F.json_object_keys("_text").isNotNull()
-    quarantine = specs.where(~F.coalesce(valid, F.lit(False))).select(
+    valid = is_json_object(F.col("_text"))
+    quarantine = specs.where(~valid).select(
         "spec_path", F.lit("not a JSON object").alias("reason")
     )
     parsed = specs.where(valid).select("spec_path", F.from_json("_text", SPEC_SCHEMA).alias("j"))

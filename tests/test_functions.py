@@ -299,4 +299,4 @@ def test_distinct_in_order_and_sort_rows(spark):
             seen.append(v)
     assert got == list(enumerate(seen, start=1))
     ordered = [tuple(r) for r in sort_rows(df, ["v", "line"]).collect()]
-    assert ordered == sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[0]))
+    assert ordered == sorted(rows, key=lambda r: (r[1] is None, r[1] or "", r[0]))  # NULLs last
