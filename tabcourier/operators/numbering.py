@@ -27,10 +27,12 @@ row repeated for a third of the table never lands in one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Rows sampled per bucket to place the bounds.
 SAMPLE_PER_BUCKET = 20
@@ -130,6 +132,17 @@ def number_rows_counted(
     return numbered, total
 
 
+def _countable(c: str, dtype: DataType) -> Column:
+    """A column as a value that groups hold apart exactly: maps, variants and floats become JSON text.
+
+    Spark cannot group by maps, and takes -0.0 for 0.0.
+    """
+    if not re.search("map|variant|float|double", dtype.simpleString()):
+        return F.col(f"`{c}`")
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.to_json(F.struct(F.col(f"`{c}`")), exact)
+
+
 def _number_single_key_buckets(df: DataFrame, bucket: Column, single_key: dict[int, tuple[int, int]], name: str) -> DataFrame:
     """Number the rows of large one-key buckets; ties follow the order of all columns.
 
@@ -141,14 +154,15 @@ def _number_single_key_buckets(df: DataFrame, bucket: Column, single_key: dict[i
     ``ROWS_PER_BUCKET`` spread over all tasks.
     """
     spark = df.sparkSession
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    plain = [_countable(f.name, f.dataType).alias(f"_c{i}") for i, f in enumerate(df.schema.fields)]
+    names = [f"_c{i}" for i in range(len(plain))]
     subs = max(1, spark.sparkContext.defaultParallelism)
     heavy = (
-        df.withColumn("_bucket", bucket)
+        df.select(bucket.alias("_bucket"), F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), *plain)
         .where(F.col("_bucket").isin(list(single_key)))
-        .withColumn("_sub", F.pmod(F.xxhash64(*cols), F.lit(subs)).cast("int"))
+        .withColumn("_sub", F.pmod(F.xxhash64(*names), F.lit(subs)).cast("int"))
     )
-    distinct = heavy.groupBy("_bucket", "_sub", *cols).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = heavy.groupBy("_bucket", "_sub", *names).agg(F.count(F.lit(1)).alias("_n"), F.first("_row").alias("_row"))
     sizes = distinct.groupBy("_bucket", "_sub").agg(F.sum("_n").alias("n")).collect()
     entries, running_by_bucket = [], {}
     for r in sorted(sizes, key=lambda r: (r["_bucket"], r["_sub"])):
@@ -156,7 +170,7 @@ def _number_single_key_buckets(df: DataFrame, bucket: Column, single_key: dict[i
         entries += [F.lit(r["_bucket"] * subs + r["_sub"]), F.lit(base)]
         running_by_bucket[r["_bucket"]] = running_by_bucket.get(r["_bucket"], 0) + r["n"]
     sub_offset = F.element_at(F.create_map(*entries), F.col("_bucket") * F.lit(subs) + F.col("_sub"))
-    before = Window.partitionBy("_bucket", "_sub").orderBy(*[_sort_col(c) for c in df.columns]).rowsBetween(
+    before = Window.partitionBy("_bucket", "_sub").orderBy(*[_sort_col(c) for c in names]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     starts = distinct.withColumn("_start", sub_offset + F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -167,7 +181,7 @@ def _number_single_key_buckets(df: DataFrame, bucket: Column, single_key: dict[i
     first = F.col("_start") + F.col("_chunk") * F.lit(ROWS_PER_BUCKET) + F.lit(1)
     last = F.least(F.col("_start") + F.col("_n"), F.col("_start") + (F.col("_chunk") + 1) * F.lit(ROWS_PER_BUCKET))
     out = chunks.repartition(max(subs, n_chunks), "_start", "_chunk").withColumn(name, F.explode(F.sequence(first, last)))
-    return out.select(*cols, F.col(name).cast("long").alias(name))
+    return out.select(*[F.col("_row")[c].alias(c) for c in df.columns], F.col(name).cast("long").alias(name))
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_num") -> DataFrame:

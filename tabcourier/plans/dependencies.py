@@ -122,7 +122,10 @@ def refresh_configs(rows: DataFrame) -> DataFrame:
 
 
 def write_configs(configs: DataFrame, root: str) -> DataFrame:
-    """Write one JSON config document per dashboard at ``<file_name>.json``."""
+    """Write one JSON config document per dashboard at ``<file_name>.json``; two dashboards with one file name fail the job first."""
+    clash = configs.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("name")).alias("names")).where("n > 1").first()
+    if clash is not None:
+        raise ValueError(f"dashboards {clash['names']} share the file name {clash['file_name']!r}")
     with_slot = configs.withColumn("slot", F.xxhash64("file_name"))
     lines = with_slot.select("slot", F.to_json(F.struct(*[F.col(c) for c in configs.columns])).alias("line"))
     targets = with_slot.select("slot", F.concat("file_name", F.lit(".json")).alias("object_key"))

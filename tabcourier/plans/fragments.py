@@ -207,6 +207,8 @@ def export_named_table(
         raise ValueError(f"no row has both {folder_col} and {suffix_col}; nothing is written")
     folder, suffix = best["b"][0], best["b"][1]
     key = f"{folder}/{folder}_{suffix}.csv"
+    if {".", ".."} & set(key.split("/")):
+        raise ValueError(f"{key!r} would leave the export's folder")
     spark = df.sparkSession
     n_rows = best["n"]
     tagged = df.withColumn("_one", F.lit(0).cast("long"))
@@ -236,11 +238,13 @@ def export_orders_weekly(orders: DataFrame, root: str, accounts: int = 20) -> Da
         .where(F.col("account_id").isNotNull())
         .withColumn("object_key", F.concat(F.lit(folder + "/"), F.md5(F.col("account_id").cast("string")), F.lit(".csv")))
     )
-    write_keyed_csv(tagged, "account_id", targets, root, counts=targets)
+    placed = write_keyed_csv(tagged, "account_id", targets, root, counts=targets)
+    # At most one file per account number; anything else in the folder is not part of this export.
+    files = [f"{root.rstrip('/')}/{r['object_key']}" for r in placed.select("object_key").collect()]
     back = (
         spark.read.options(**CSV_OPTIONS)
         .option("multiLine", "true")
-        .csv(f"{root.rstrip('/')}/{folder}")
+        .csv(files)
         .select(F.input_file_name().alias("_file"))
         .groupBy("_file")
         .agg(F.count(F.lit(1)).alias("n_rows"))
@@ -272,7 +276,7 @@ def fragment_quarantine(
     )
     week = per.agg(F.max("_folder")).first()[0]
     keyed = per.where(F.col(fragment_col).isNotNull()).withColumn(
-        "object_key", F.concat(F.lit(week), F.lit("/"), F.col("_name")) if week is not None else F.lit(None).cast("string")
+        "object_key", object_key(F.lit(week).cast("string"), F.col("_name"))
     )
     uses = keyed.where(F.col("object_key").isNotNull()).groupBy("object_key").agg(F.count(F.lit(1)).alias("_uses"))
     reasons = (

@@ -63,20 +63,37 @@ SELECT export_id, line_no, CAST(ntile(10) OVER (ORDER BY export_id, line_no) - 1
 
 def numbered_splits(df: DataFrame, splits: int = DEFAULT_SPLITS) -> DataFrame:
     """Rows ordered by all columns (ascending, NULLs first), numbered 1..n, with 0-based ``split_id``."""
+    return _numbered_splits(df, splits)[0]
+
+
+def _numbered_splits(df: DataFrame, splits: int) -> tuple[DataFrame, int]:
     rows, total = number_rows_counted(df, df.columns)
-    return rows.withColumn("split_id", split_of(F.col("row_num"), total, splits))
+    return rows.withColumn("split_id", split_of(F.col("row_num"), total, splits)), total
+
 
+def split_manifest(spark: SparkSession, total: int, splits: int, ext: str) -> DataFrame:
+    """One row per non-empty split of ``total`` numbered rows: object_key, n_rows and the row_num range.
+
+    The ranges follow from the row count alone (see ``split_of``), so the rows are not read again.
+    """
+    small, larger = divmod(total, splits)
+    rows, first = [], 1
+    for split in range(splits):
+        n = small + (split < larger)
+        if n:
+            rows.append((split, n, first, first + n - 1, f"split_{split}{ext}"))
+        first += n
+    return spark.createDataFrame(rows, "split_id int, n_rows long, first_row_num long, last_row_num long, object_key string")
 
-def split_manifest(numbered: DataFrame, ext: str) -> DataFrame:
-    """One row per non-empty split: object_key, n_rows and the row_num range."""
-    return numbered.groupBy("split_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("row_num").alias("first_row_num"), F.max("row_num").alias("last_row_num")
-    ).withColumn("object_key", F.concat(F.lit("split_"), F.col("split_id").cast("string"), F.lit(ext)))
 
+def _row_part(total: int, splits: int) -> Column:
+    """A row's part of its split file, counted from the split's first row.
 
-def _row_part() -> Column:
-    # Parts are contiguous row_num ranges, so concatenating them in order keeps row_num order.
-    return F.floor((F.col("row_num") - F.lit(1)) / F.lit(ROWS_PER_PART)).cast("int")
+    Parts are contiguous row_num ranges, so concatenating them in order keeps row_num order.
+    """
+    small, larger = divmod(total, splits)
+    first = F.col("slot") * F.lit(small) + F.least(F.col("slot"), F.lit(larger)) + 1
+    return F.floor((F.col("row_num") - first) / F.lit(ROWS_PER_PART)).cast("int")
 
 
 def write_split_files(df: DataFrame, root: str, splits: int = DEFAULT_SPLITS, fmt: str = "csv") -> DataFrame:
@@ -84,8 +101,8 @@ def write_split_files(df: DataFrame, root: str, splits: int = DEFAULT_SPLITS, fm
 
     Returns split_id, object_key, n_rows, first_row_num, last_row_num.
     """
-    numbered = numbered_splits(df, splits)
-    manifest = split_manifest(numbered, ".csv" if fmt == "csv" else ".ndjson")
+    numbered, total = _numbered_splits(df, splits)
+    manifest = split_manifest(df.sparkSession, total, splits, ".csv" if fmt == "csv" else ".ndjson")
     names = df.columns + ["row_num"]
     parts = F.ceil(F.col("n_rows") / F.lit(ROWS_PER_PART)).cast("int")
     if fmt == "csv":
@@ -98,7 +115,7 @@ def write_split_files(df: DataFrame, root: str, splits: int = DEFAULT_SPLITS, fm
     targets = manifest.select(
         F.col("split_id").cast("long").alias("slot"), "object_key", header.alias("header"), parts.alias("parts")
     )
-    write_line_files(body, targets, root, line=line, order=["row_num"], part=_row_part())
+    write_line_files(body, targets, root, line=line, order=["row_num"], part=_row_part(total, splits))
     out = manifest.select("split_id", "object_key", "n_rows", "first_row_num", "last_row_num")
     path = root.rstrip("/") + "/_manifest"
     out.write.mode("overwrite").parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabcourier.functions.records import csv_line_of_array
 from tabcourier.functions.text import parse_formatted_number, slug_full, slug_lower, slug_short
 from tabcourier.operators.reshape import duplicate_cells, measure_lists, measure_order
-from tabcourier.runtime import run_folder
+from tabcourier.runtime import ensure_checkpoint_dir, run_folder
 from tabcourier.sinks.files import write_line_files
 from tabcourier.sources.readers import load_table
 
@@ -59,6 +59,7 @@ def _export_names(cells: DataFrame) -> DataFrame:
 def export_views(cells: DataFrame, root: str) -> DataFrame:
     """Strict pivot per export: a duplicate cell rejects the export; others write root/<id>/<slug>.csv."""
     spark = cells.sparkSession
+    ensure_checkpoint_dir(spark)
     measures = measure_lists(cells, "export_id", "measure_name", "line_no")
     dups = cells.groupBy("export_id", *CELL_KEYS).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     rejected = dups.select("export_id").distinct().withColumn("_rejected", F.lit(True))
@@ -74,6 +75,7 @@ def export_views(cells: DataFrame, root: str) -> DataFrame:
                 F.concat(F.col("export_id").cast("string"), F.lit("/"), slug_full(F.col("view_name")), F.lit(".csv")),
             ),
         )
+        .checkpoint()  # one row per export, used for the rows, the headers and the manifest
     )
     accepted = exports.where(F.col("status") == "written").select("export_id", "measures")
     good = cells.join(accepted.select("export_id"), "export_id", "left_semi")

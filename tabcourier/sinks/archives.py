@@ -42,7 +42,7 @@ class _Archive:
     def close(self) -> None:
         self.zf.close()
         self.stream.close()
-        storage.move_or_concat([self.tmp], self.target)
+        storage.move_file(self.tmp, self.target)
 
 
 def _write_archives(batches):

@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcourier.runtime import ship_package
+from tabcourier.runtime import run_folder, ship_package
 from tabcourier.sinks import storage
 
-RECEIPT_SCHEMA = "slot long, part int, dest string, staged boolean, object_key string, n_lines long, n_bytes long"
+RECEIPT_SCHEMA = "slot long, part int, dest string, staged boolean, object_key string, n_lines long, n_bytes long, parts int"
 
 _RECEIPT_ARROW = pa.schema(
     [
@@ -36,20 +36,24 @@ _RECEIPT_ARROW = pa.schema(
         ("object_key", pa.string()),
         ("n_lines", pa.int64()),
         ("n_bytes", pa.int64()),
+        ("parts", pa.int32()),
     ]
 )
 
 
 class _Sink:
-    """One open output object; local and HDFS targets are written under a temporary name and renamed."""
+    """One open output object; local and HDFS targets are written in the staging folder and renamed."""
 
-    def __init__(self, dest: str, compression: str | None):
+    def __init__(self, dest: str, staging: str, compression: str | None):
         self.dest = dest
         fsys, path = storage.filesystem(dest)
         storage.ensure_parent(fsys, path)
         self.fsys, self.path = fsys, path
         self.atomic_rename = type(fsys).__name__ in ("LocalFileSystem", "HadoopFileSystem")
-        self.write_path = f"{path}.{uuid.uuid4().hex}.tmp" if self.atomic_rename else path
+        self.write_path = path
+        if self.atomic_rename:
+            self.write_path = storage.filesystem(f"{staging}/open/{uuid.uuid4().hex}")[1]
+            storage.ensure_parent(fsys, self.write_path)
         self.stream = fsys.open_output_stream(self.write_path, compression=compression)
         self.n_lines = 0
 
@@ -77,13 +81,13 @@ def _writer(root: str, staging: str, compression: str | None):
         import numpy as np
 
         receipts = []
-        state = {"sink": None, "run": None, "key": None, "staged": False}
+        state = {"sink": None, "run": None, "key": None, "staged": False, "parts": None}
 
         def finish():
             sink = state["sink"]
             size = sink.close()
             run = state["run"]
-            receipts.append((run[0], run[1], sink.dest, state["staged"], state["key"], sink.n_lines, size))
+            receipts.append((run[0], run[1], sink.dest, state["staged"], state["key"], sink.n_lines, size, state["parts"]))
 
         for batch in batches:
             n = batch.num_rows
@@ -105,9 +109,10 @@ def _writer(root: str, staging: str, compression: str | None):
                     if state["sink"] is not None:
                         finish()
                     key = keys[s].as_py() if first[s] == 0 else None
-                    direct = key is not None and run[1] == 0 and (nparts[s].as_py() or 1) == 1
+                    parts = nparts[s].as_py() if key is not None else None
+                    direct = key is not None and run[1] == 0 and parts == 1
                     dest = base + key if direct else f"{staging}/slot={run[0]}/part={run[1]}"
-                    state.update(sink=_Sink(dest, compression), run=run, key=key, staged=not direct)
+                    state.update(sink=_Sink(dest, staging, compression), run=run, key=key, staged=not direct, parts=parts)
                 lo, hi = int(offsets[s]), int(offsets[e])
                 if hi > lo:
                     state["sink"].write(view[lo:hi])
@@ -124,7 +129,7 @@ def _writer(root: str, staging: str, compression: str | None):
 
 def _concat_parts(batches):
     for pdf in batches:
-        sizes = [storage.move_or_concat(list(s), t) for t, s in zip(pdf["target"], pdf["sources"])]
+        sizes = [storage.join_files(list(s), t, d, n) for t, s, d, n in zip(pdf["target"], pdf["sources"], pdf["draft"], pdf["n_bytes"])]
         yield pd.DataFrame({"slot": pdf["slot"], "n_bytes": sizes})
 
 
@@ -185,8 +190,9 @@ def write_line_files(
             F.col("_nparts").alias("nparts"),
         )
     )
-    # Writing runs once, as the action that stores its receipts.
-    receipts_path = f"{root.rstrip('/')}/_receipts-{uuid.uuid4().hex}"
+    # Writing runs once, as the action that stores its receipts; they stay out of the export's folder.
+    notes = run_folder(spark, "written-files")
+    receipts_path = f"{notes}/receipts"
     staged.mapInArrow(_writer(root, staging, compression), RECEIPT_SCHEMA).write.parquet(receipts_path)
     receipts = spark.read.parquet(receipts_path)
 
@@ -194,19 +200,26 @@ def write_line_files(
         F.sum("n_lines").alias("n_lines"),
         F.sum("n_bytes").alias("n_bytes"),
         F.bool_or("staged").alias("_staged"),
+        (F.max("part") >= F.max("parts")).alias("_beyond"),
         F.transform(F.array_sort(F.collect_list(F.struct("part", "dest"))), lambda s: s["dest"]).alias("sources"),
     )
     keys = targets.select(F.col("slot").cast("long").alias("slot"), "object_key")
     hot = per_slot.where("_staged").join(keys, "slot")
     if hot.limit(1).count():
+        beyond = hot.where("_beyond").first()
+        if beyond is not None:
+            raise ValueError(f"a row of {beyond['object_key']!r} lies in a part that its target does not have")
         plan = hot.select(
-            "slot", "object_key", F.concat(F.lit(root.rstrip("/") + "/"), F.col("object_key")).alias("target"), "sources"
+            "slot",
+            "n_bytes",
+            F.concat(F.lit(root.rstrip("/") + "/"), F.col("object_key")).alias("target"),
+            F.concat(F.lit(f"{staging}/joined-"), F.col("slot").cast("string")).alias("draft"),
+            "sources",
         )
-        joined_path = f"{root.rstrip('/')}/_joined-{uuid.uuid4().hex}"
-        plan.mapInPandas(_concat_parts, "slot long, n_bytes long").write.parquet(joined_path)
-        storage.remove_tree(staging)
+        plan.mapInPandas(_concat_parts, "slot long, n_bytes long").write.parquet(f"{notes}/joined")
+    storage.remove_tree(staging)
     manifest = per_slot.join(keys, "slot").select("slot", "object_key", "n_lines", "n_bytes")
-    manifest_path = f"{root.rstrip('/')}/_placed-{uuid.uuid4().hex}"
+    manifest_path = f"{notes}/placed"
     manifest.write.parquet(manifest_path)
     return spark.read.parquet(manifest_path)
 

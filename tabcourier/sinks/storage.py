@@ -9,6 +9,7 @@ retry (a retried move finds its source gone and its target in place).
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 
 def filesystem(uri: str):
@@ -28,31 +29,12 @@ def filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def join(root: str, key: str) -> str:
-    return root.rstrip("/") + "/" + key.lstrip("/")
-
-
 def ensure_parent(fsys, path: str) -> None:
     parent = posixpath.dirname(path)
     if parent:
         fsys.create_dir(parent, recursive=True)
 
 
-def list_files(uri: str) -> list[str]:
-    """URIs of every data file under ``uri`` (recursive), skipping hidden and marker files."""
-    from pyarrow import fs
-
-    fsys, base = filesystem(uri)
-    prefix = uri[: len(uri) - len(base)] if uri.endswith(base) else ""
-    infos = fsys.get_file_info(fs.FileSelector(base, recursive=True))
-    out = []
-    for info in infos:
-        name = info.base_name
-        if info.type == fs.FileType.File and not name.startswith((".", "_")):
-            out.append(prefix + info.path)
-    return out
-
-
 def exists(uri: str) -> bool:
     from pyarrow import fs
 
@@ -60,33 +42,41 @@ def exists(uri: str) -> bool:
     return fsys.get_file_info(path).type != fs.FileType.NotFound
 
 
-def move_or_concat(sources: list[str], target: str, chunk: int = 8 << 20) -> int:
-    """Place the bytes of ``sources``, in order, at ``target``; returns the byte count.
-
-    One source is moved; several are streamed into the target one after the
-    other (their staging folder is removed by the caller).  An existing target
-    is replaced.
-    """
+def move_file(source: str, target: str) -> int:
+    """Move one file to ``target``, replacing what is there; returns its byte count."""
     from pyarrow import fs
 
     tfs, tpath = filesystem(target)
     ensure_parent(tfs, tpath)
-    if len(sources) == 1:
-        sfs, spath = filesystem(sources[0])
-        info = sfs.get_file_info(spath)
-        if info.type == fs.FileType.NotFound:
-            # A retried task already moved it.
-            return tfs.get_file_info(tpath).size
-        if tfs.get_file_info(tpath).type != fs.FileType.NotFound:
-            tfs.delete_file(tpath)
-        if type(sfs) is type(tfs):
-            sfs.move(spath, tpath)
-        else:
-            fs.copy_files(spath, tpath, source_filesystem=sfs, destination_filesystem=tfs)
-            sfs.delete_file(spath)
-        return info.size
+    sfs, spath = filesystem(source)
+    info = sfs.get_file_info(spath)
+    if info.type == fs.FileType.NotFound:
+        # A retried task already moved it.
+        return tfs.get_file_info(tpath).size
+    if tfs.get_file_info(tpath).type != fs.FileType.NotFound:
+        tfs.delete_file(tpath)
+    if type(sfs) is type(tfs):
+        sfs.move(spath, tpath)
+    else:
+        fs.copy_files(spath, tpath, source_filesystem=sfs, destination_filesystem=tfs)
+        sfs.delete_file(spath)
+    return info.size
+
+
+def join_files(sources: list[str], target: str, draft: str, n_bytes: int, chunk: int = 8 << 20) -> int:
+    """Place the bytes of ``sources``, in order, at ``target``; returns their count, which must be ``n_bytes``.
+
+    They are first joined in ``draft``, a file in the staging folder, which then
+    takes the target's name.  The sources stay, so that a retried task finds
+    them; the caller removes the staging folder.
+    """
+    if target in sources:
+        raise ValueError(f"{target} is both a part and the file to join")
+    tfs, tpath = filesystem(target)
+    ensure_parent(tfs, tpath)
     total = 0
-    with tfs.open_output_stream(tpath, compression=None) as out:
+    _, dpath = filesystem(f"{draft}-{uuid.uuid4().hex}")
+    with tfs.open_output_stream(dpath, compression=None) as out:
         for src in sources:
             sfs, spath = filesystem(src)
             with sfs.open_input_stream(spath, compression=None) as inp:
@@ -96,6 +86,9 @@ def move_or_concat(sources: list[str], target: str, chunk: int = 8 << 20) -> int
                         break
                     out.write(buf)
                     total += len(buf)
+    if total != n_bytes:
+        raise OSError(f"{target}: joined {total} bytes of {n_bytes}")
+    tfs.move(dpath, tpath)
     return total
 
 

@@ -7,9 +7,7 @@ from tabcourier.sources.readers import (
     load_table,
     read_csv_inferred,
     read_lines,
-    relative_path,
     scan_objects,
-    scan_table,
 )
 from tabcourier.sources.sheets import dependency_rows, header_of, promote_header
 from tabcourier.sources.specs import read_report_specs
@@ -25,8 +23,6 @@ __all__ = [
     "read_csv_inferred",
     "read_lines",
     "read_report_specs",
-    "relative_path",
     "scan_objects",
-    "scan_table",
     "unpack_archives",
 ]
