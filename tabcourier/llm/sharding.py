@@ -28,8 +28,8 @@ def assign(slot_bytes: dict[int, int], shards: int, current: dict[int, int] | No
 
     Without ``current`` the heaviest slots go first, each to the lightest shard.
     With it, slots stay where they are, except that shards above the mean hand
-    slots that fit to the lightest shard; a new shard so receives slots and
-    gives none.
+    slots to those below it while that brings both nearer to the mean; a new
+    shard so receives slots and the others receive none from each other.
     """
     load = dict.fromkeys(range(shards), 0)
     by_weight = sorted(slot_bytes, key=lambda s: (-slot_bytes[s], s))
@@ -45,10 +45,11 @@ def assign(slot_bytes: dict[int, int], shards: int, current: dict[int, int] | No
     for slot, shard in placed.items():
         load[shard] += slot_bytes.get(slot, 0)
     mean = sum(load.values()) / shards
-    for slot in by_weight:
-        lightest = min(load, key=lambda k: (load[k], k))
+    takers = [k for k in load if load[k] < mean]
+    for slot in by_weight if takers else ():
+        lightest = min(takers, key=lambda k: (load[k], k))
         own, size = placed[slot], slot_bytes[slot]
-        if own != lightest and load[own] - size >= mean * 0.999 and load[lightest] + size <= mean * 1.001:
+        if own not in takers and load[own] - size / 2 >= mean and load[lightest] + size / 2 <= mean:
             placed[slot] = lightest
             load[own] -= size
             load[lightest] += size
