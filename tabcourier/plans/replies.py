@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabcourier.functions.dates import format_run_time
 from tabcourier.functions.records import classify_response
-from tabcourier.operators.delivery import delivery_summary, resend_candidates
+from tabcourier.operators.delivery import delivery_summary, resend_candidates, sync_coverage
 from tabcourier.runtime import use_utc
 from tabcourier.sources.readers import load_table
 
@@ -51,6 +51,18 @@ WITH r AS (SELECT DISTINCT * FROM api_replies WHERE endpoint IN ('track', 'patch
 SELECT external_id, endpoint, reply_id, run_id, sent_at, http_status FROM l WHERE rn = 1 AND NOT {REPLY_OK_SQL}
 """
 
+SYNC_COVERAGE_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM api_replies WHERE endpoint = 'track'), v AS (SELECT *, {REPLY_OK_SQL} AS ok FROM r),
+     runs AS (SELECT run_id, count(*) FILTER (WHERE ok) AS n_ok, count(*) FILTER (WHERE NOT ok) AS n_fail,
+                     count(*) FILTER (WHERE external_id IS NULL OR external_id NOT IN
+                       (SELECT external_id FROM tracked_profiles WHERE external_id IS NOT NULL)) AS n_unmatched
+              FROM v GROUP BY run_id),
+     sent AS (SELECT k.run_id, count(*) AS n FROM (SELECT DISTINCT run_id, external_id FROM v) k
+              JOIN tracked_profiles p ON p.external_id = k.external_id GROUP BY 1),
+     t AS (SELECT count(*) AS n_profiles FROM tracked_profiles)
+SELECT run_id, n_profiles, coalesce(sent.n, 0) AS n_sent, n_profiles - coalesce(sent.n, 0) AS n_never_sent, n_ok, n_fail, n_unmatched
+FROM runs LEFT JOIN sent USING (run_id), t
+"""
 
 RUN_FINISH_TIMES_SQL = """
 WITH l AS (SELECT run_id, max(sent_at) AS finished_at FROM api_replies GROUP BY 1)
@@ -100,6 +112,11 @@ def resend_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resend_candidates(load_table(spark, tables_dir, "api_replies"))
 
 
+def sync_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every tracking run, how many profile rows it reached and how its receipts came out."""
+    return sync_coverage(load_table(spark, tables_dir, "tracked_profiles"), load_table(spark, tables_dir, "api_replies"))
+
+
 def format_run_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return run_finish_times(load_table(spark, tables_dir, "api_replies"))

@@ -12,6 +12,7 @@ CASES = [
     ("delivery_summary", replies.delivery_summary_job, replies.RUN_SUMMARY_SQL),
     ("split_delivery_summary", replies.split_delivery_summary_job, replies.SPLIT_SUMMARY_SQL),
     ("resend_candidates", replies.resend_candidates_job, replies.RESEND_CANDIDATES_SQL),
+    ("sync_coverage", replies.sync_coverage_job, replies.SYNC_COVERAGE_SQL),
     ("latest_table_status", dependencies.latest_table_status_job, dependencies.LATEST_TABLE_STATUS_SQL),
     ("table_uri", dependencies.table_uri_job, dependencies.TABLE_URI_SQL),
     ("measure_order", views.measure_order_job, views.MEASURE_ORDER_SQL),
