@@ -35,7 +35,7 @@ _SYMBOL[ord("a") : ord("z") + 1] = _SYMBOL[ord("A") : ord("Z") + 1] = np.arange(
 _SYMBOL[128:] = np.arange(27, SYMBOLS)
 
 # A task keeps counts of this many languages at once and hands them on beyond it.
-LANGUAGES_IN_MEMORY = 6
+LANGUAGES_IN_MEMORY = 50
 
 
 @dataclass(frozen=True)
@@ -53,16 +53,15 @@ def _joined(texts: list[bytes]) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[str, np.ndarray] = {}
+    # (sequences seen, how often) per language: few of the possible ones ever occur.
+    held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
     def flush() -> Iterator[pa.RecordBatch]:
-        for lang, counts in held.items():
-            codes = np.flatnonzero(counts)
+        for lang, (codes, n) in held.items():
             for i in range(0, len(codes), 50_000):
                 part = codes[i : i + 50_000]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(part)), pa.array(part.astype(np.int32)), pa.array(counts[part])],
-                    names=["lang", "gram", "n"],
+                    [pa.array([lang] * len(part)), pa.array(part), pa.array(n[i : i + 50_000])], names=["lang", "gram", "n"]
                 )
         held.clear()
 
@@ -74,12 +73,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in by_lang.items():
             if lang not in held and len(held) >= LANGUAGES_IN_MEMORY:
                 yield from flush()
-            counts = held.setdefault(lang, np.zeros(SYMBOLS**3, dtype=np.int64))
+            counts = np.zeros(SYMBOLS**3, dtype=np.int64)
+            if lang in held:
+                counts[held[lang][0]] = held[lang][1]
             for first, last in blocks(own):
                 joined = _joined(own[first:last])
                 for begin in range(0, len(joined) - 2, BLOCK_BYTES * 2):
                     s = _SYMBOL[joined[begin : begin + BLOCK_BYTES * 2 + 2]]
-                    counts += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS**3)
+                    found = np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:])
+                    counts[: len(found)] += found
+            codes = np.flatnonzero(counts)
+            held[lang] = codes.astype(np.int32), counts[codes]
     yield from flush()
 
 

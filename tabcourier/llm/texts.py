@@ -128,9 +128,17 @@ def words_of(texts: Sequence[bytes], fold_case: bool = False) -> tuple[np.ndarra
 def rows_in_tasks(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType
 ) -> DataFrame:
-    """``mapInArrow`` with this package made importable on the executors."""
+    """``mapInArrow`` with this package made importable on the executors.
+
+    Python workers outlive their tasks, so what a task no longer uses is given back at its end.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def with_columns(
