@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabcourier.llm.texts import BLOCK_BYTES, blocks, byte_texts, rows_in_tasks, with_columns
+from tabcourier.llm.texts import blocks, byte_texts, rows_in_tasks, with_columns
 
 UNDETERMINED = "und"
 
@@ -37,6 +37,9 @@ _SYMBOL[128:] = np.arange(27, SYMBOLS)
 # A task keeps counts of this many languages at once and hands them on beyond it.
 LANGUAGES_IN_MEMORY = 50
 
+# Bytes counted or looked up at once; counting has a fixed cost for each block.
+BLOCK = 1 << 20
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -76,10 +79,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(SYMBOLS**3, dtype=np.int64)
             if lang in held:
                 counts[held[lang][0]] = held[lang][1]
-            for first, last in blocks(own):
+            for first, last in blocks(own, BLOCK):
                 joined = _joined(own[first:last])
-                for begin in range(0, len(joined) - 2, BLOCK_BYTES * 2):
-                    s = _SYMBOL[joined[begin : begin + BLOCK_BYTES * 2 + 2]]
+                for begin in range(0, len(joined) - 2, BLOCK * 2):
+                    s = _SYMBOL[joined[begin : begin + BLOCK * 2 + 2]]
                     found = np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:])
                     counts[: len(found)] += found
             codes = np.flatnonzero(counts)
@@ -137,14 +140,14 @@ def code_lengths(model: LanguageModel, texts: list[bytes]) -> np.ndarray:
     """Bits that each text takes in each language."""
     out = np.zeros((len(texts), len(model.languages)))
     size = round(len(model.bits) ** (1 / 3))
-    for first, last in blocks(texts):
+    for first, last in blocks(texts, BLOCK):
         part = texts[first:last]
         joined = _joined(part)
         at = np.zeros(len(part), dtype=np.int64)
         np.cumsum([len(t) + 2 for t in part[:-1]], out=at[1:])
         # A long text is summed in pieces, so that memory stays flat.
-        for begin in range(0, len(joined) - 2, BLOCK_BYTES * 2):
-            s = model.symbols[joined[begin : begin + BLOCK_BYTES * 2 + 2]]
+        for begin in range(0, len(joined) - 2, BLOCK * 2):
+            s = model.symbols[joined[begin : begin + BLOCK * 2 + 2]]
             cost = model.bits[(s[:-2] * size + s[1:-1]) * size + s[2:]]
             inside = (at > begin) & (at < begin + len(cost))
             cuts = np.concatenate([[0], at[inside] - begin]).astype(np.int64)

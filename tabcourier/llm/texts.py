@@ -2,7 +2,7 @@
 
 A word is a maximal run of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return.  Hashing works on whole blocks of texts
-with numpy, about a megabyte at a time, so memory stays flat for any batch.
+with numpy, a quarter of a megabyte at a time, so memory stays flat for any batch.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tabcourier.runtime import ship_package
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
