@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from tabcourier.runtime import ship_package
 
 BLOCK_BYTES = 1 << 18
+# Tasks handle an Arrow batch in pieces of about this size, so that long texts make neither large copies nor large results.
+PIECE_BYTES = 1 << 23
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -125,6 +127,13 @@ def words_of(texts: Sequence[bytes], fold_case: bool = False) -> tuple[np.ndarra
     return hashes, np.searchsorted(starts, at)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, batch.num_rows * PIECE_BYTES // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def rows_in_tasks(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType
 ) -> DataFrame:
@@ -134,7 +143,7 @@ def rows_in_tasks(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
+        yield from function(_pieces(batches))
         pa.default_memory_pool().release_unused()
 
     ship_package(df.sparkSession)
