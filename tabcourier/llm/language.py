@@ -37,7 +37,7 @@ _SYMBOL[128:] = np.arange(27, SYMBOLS)
 # A task keeps counts of this many languages at once and hands them on beyond it.
 LANGUAGES_IN_MEMORY = 50
 
-# Bytes counted or looked up at once; counting has a fixed cost for each block.
+# Bytes counted or looked up at once; every block has a fixed cost.
 BLOCK = 1 << 20
 
 
@@ -55,6 +55,20 @@ def _joined(texts: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"  " + b"  ".join(texts) + b" ", dtype=np.uint8)
 
 
+def _sequences(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(three-byte sequence, how often) of a block; the table of counts spans only the symbols that occur."""
+    s = _SYMBOL[joined]
+    used = np.flatnonzero(np.bincount(s, minlength=SYMBOLS))
+    size = len(used)
+    place = np.zeros(SYMBOLS, dtype=np.int32)
+    place[used] = np.arange(size)
+    s = place[s]
+    counts = np.bincount((s[:-2] * size + s[1:-1]) * size + s[2:])
+    found = np.flatnonzero(counts)
+    codes = (used[found // size**2] * SYMBOLS + used[found // size % size]) * SYMBOLS + used[found % size]
+    return codes.astype(np.int32), counts[found]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # (sequences seen, how often) per language: few of the possible ones ever occur.
     held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -76,17 +90,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in by_lang.items():
             if lang not in held and len(held) >= LANGUAGES_IN_MEMORY:
                 yield from flush()
-            counts = np.zeros(SYMBOLS**3, dtype=np.int64)
-            if lang in held:
-                counts[held[lang][0]] = held[lang][1]
             for first, last in blocks(own, BLOCK):
                 joined = _joined(own[first:last])
-                for begin in range(0, len(joined) - 2, BLOCK * 2):
-                    s = _SYMBOL[joined[begin : begin + BLOCK * 2 + 2]]
-                    found = np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:])
-                    counts[: len(found)] += found
-            codes = np.flatnonzero(counts)
-            held[lang] = codes.astype(np.int32), counts[codes]
+                for begin in range(0, len(joined) - 2, BLOCK):
+                    codes, n = _sequences(joined[begin : begin + BLOCK + 2])
+                    if lang in held:
+                        before, m = held[lang]
+                        codes, place = np.unique(np.concatenate([before, codes]), return_inverse=True)
+                        total = np.zeros(len(codes), dtype=np.int64)
+                        np.add.at(total, place, np.concatenate([m, n]))
+                        n = total
+                    held[lang] = codes, n
     yield from flush()
 
 
@@ -146,8 +160,8 @@ def code_lengths(model: LanguageModel, texts: list[bytes]) -> np.ndarray:
         at = np.zeros(len(part), dtype=np.int64)
         np.cumsum([len(t) + 2 for t in part[:-1]], out=at[1:])
         # A long text is summed in pieces, so that memory stays flat.
-        for begin in range(0, len(joined) - 2, BLOCK * 2):
-            s = model.symbols[joined[begin : begin + BLOCK * 2 + 2]]
+        for begin in range(0, len(joined) - 2, BLOCK):
+            s = model.symbols[joined[begin : begin + BLOCK + 2]]
             cost = model.bits[(s[:-2] * size + s[1:-1]) * size + s[2:]]
             inside = (at > begin) & (at < begin + len(cost))
             cuts = np.concatenate([[0], at[inside] - begin]).astype(np.int64)

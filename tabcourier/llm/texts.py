@@ -7,6 +7,7 @@ with numpy, a quarter of a megabyte at a time, so memory stays flat for any batc
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -145,6 +146,9 @@ def rows_in_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(_pieces(batches))
         pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
+        if trim:
+            trim(0)
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
