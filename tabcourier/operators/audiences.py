@@ -5,9 +5,10 @@ comma-separated IN list, NULL matches nothing, key ``none`` imposes nothing.
 
 Plan: the filter sets are exploded into (set, key, item) rows; a key repeated
 within a set keeps only the items every repeat allows.  Sets are grouped by
-the columns they filter; for each group the per-set item lists are expanded
-into equality rows and joined to the facts with one equi-join (broadcast when
-the expanded table is proven small).  Sets that filter nothing take every row
+the columns they filter; for each group the facts meet the items of one column
+in an equi-join (broadcast when its table is proven small) and every matched row
+is checked against the set's other lists, so long lists are never multiplied
+with each other.  Sets that filter nothing take every row
 through ``explode`` of their ids.  The facts are therefore scanned once per
 distinct set of filtered columns, a number fixed by configuration, never once
 per audience, and an OR of per-audience predicates (a nested-loop join) never
@@ -87,25 +88,28 @@ def tag_by_filter_sets(
         pairs = all_pairs(unfiltered.select(F.col("_id").alias(tag)), facts)
         parts.append(pairs.select(*[F.col(f"`{c}`") for c in facts.columns], F.col(tag)))
     if distinct_keysets:
-        width = max(len(ks) for ks in distinct_keysets)
-        expanded_sets = []
-        for i, ks in enumerate(distinct_keysets):
+        # The column with the most listed items is joined on: it leaves the fewest rows to check.
+        listed = {r["_key"]: r["n"] for r in items.groupBy("_key").agg(F.count_distinct("_item").alias("n")).collect()}
+        joined_on = [max(ks, key=lambda k: (listed.get(k, 0), k)) for ks in distinct_keysets]
+        lists = []
+        for i, (ks, first) in enumerate(zip(distinct_keysets, joined_on)):
             members = keysets.where(F.col("_ks") == F.array(*[F.lit(k) for k in ks])).select("_id")
-            expanded = items.join(members, "_id", "left_semi").groupBy("_id").pivot("_key", list(ks)).agg(F.collect_set("_item"))
-            for k in ks:
-                expanded = expanded.withColumn(k, F.explode(F.col(f"`{k}`")))
-            values = [F.col(f"`{k}`") for k in ks] + [F.lit(None).cast("string")] * (width - len(ks))
-            expanded_sets.append(
-                expanded.select(F.lit(i).alias("_set"), F.col("_id").alias(tag), *[v.alias(f"_f{j}") for j, v in enumerate(values)])
+            per_set = items.join(members, "_id", "left_semi").groupBy("_id").pivot("_key", list(ks)).agg(F.collect_set("_item"))
+            others = F.array(*[F.col(f"`{k}`") for k in ks if k != first]).cast("array<array<string>>")
+            lists.append(
+                per_set.select(F.lit(i).alias("_set"), F.col("_id").alias(tag), others.alias("_others"), F.explode(F.col(f"`{first}`")).alias("_item"))
             )
-        every = reduce(lambda a, b: a.unionByName(b), expanded_sets).checkpoint(eager=True)
-        # One job checks the size of every expanded filter table before any is broadcast.
-        counts = {r["_set"]: r["n"] for r in every.groupBy("_set").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for i, ks in enumerate(distinct_keysets):
+        every = reduce(lambda a, b: a.unionByName(b), lists).checkpoint(eager=True)
+        # One job counts the items in every filter table before any is broadcast.
+        n_items = F.sum(1 + F.coalesce(F.size(F.flatten("_others")), F.lit(0)))
+        counts = {r["_set"]: r["n"] for r in every.groupBy("_set").agg(n_items.alias("n")).collect()}
+        for i, (ks, first) in enumerate(zip(distinct_keysets, joined_on)):
             side = every.where(F.col("_set") == i).drop("_set")
             if counts.get(i, 0) <= BROADCAST_ROW_LIMIT:
                 side = F.broadcast(side)
-            cond = [facts[f"`{k}`"].cast("string") == side[f"_f{j}"] for j, k in enumerate(ks)]
+            cond = facts[f"`{first}`"].cast("string") == side["_item"]
+            for j, k in enumerate(k for k in ks if k != first):
+                cond = cond & F.array_contains(side["_others"][j], facts[f"`{k}`"].cast("string"))
             joined = facts.join(side, cond, "inner")
             parts.append(joined.select(*[facts[f"`{c}`"] for c in facts.columns], F.col(tag)))
     if not parts:

@@ -20,6 +20,7 @@ from tabcourier.sinks.transport import push_files_serially, push_records
 from tabcourier.sources.readers import load_table
 
 TRACKING_RECEIPTS = "split_id int, row_num long, external_id string, payload string, ok boolean, reply string"
+BULK_RECEIPTS = "split_id int, n_rows long, first_row_num long, last_row_num long, ok boolean, reply string"
 
 
 def source_ready(statuses: DataFrame, source: tuple[str, str, str]) -> bool:
@@ -59,9 +60,20 @@ def sync_tracking(
 
 
 def sync_bulk(
-    profiles: DataFrame, root: str, transport: Callable[[str], str], receipts_dir: str, splits: int = DEFAULT_SPLITS
+    profiles: DataFrame,
+    root: str,
+    transport: Callable[[str], str],
+    receipts_dir: str,
+    splits: int = DEFAULT_SPLITS,
+    statuses: DataFrame | None = None,
+    source: tuple[str, str, str] | None = None,
 ) -> DataFrame:
-    """Write one CSV per non-empty split and upload them serially in split order; one receipt per split."""
+    """Write one CSV per non-empty split and upload them serially in split order; one receipt per split.
+
+    With a ``source``, nothing is written or sent unless ``statuses`` says that it is ready.
+    """
+    if source and not source_ready(statuses, source):
+        return profiles.sparkSession.createDataFrame([], BULK_RECEIPTS)
     manifest = write_split_files(profiles, root, splits, "csv")
     receipts = push_files_serially(manifest, root, transport, receipts_dir)
     return receipts.select(
@@ -74,6 +86,20 @@ def sync_bulk(
     )
 
 
+def summarize_sync(receipts: DataFrame) -> DataFrame:
+    """Requests of each split by verdict: (split_id, n_sent, n_ok, n_failed)."""
+    accepted = F.count_if(F.coalesce("ok", F.lit(False)))
+    return receipts.groupBy("split_id").agg(
+        F.count(F.lit(1)).alias("n_sent"), accepted.alias("n_ok"), (F.count(F.lit(1)) - accepted).alias("n_failed")
+    )
+
+
+def _with_summary(receipts: DataFrame, folder: str) -> DataFrame:
+    """Store the summary of saved receipts in ``folder/summary``; returns the receipts."""
+    summarize_sync(receipts).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/summary")
+    return receipts
+
+
 def sync_patches(
     updates: DataFrame, transport: Callable[[str, str], str], receipts_dir: str, parallelism: int | None = None
 ) -> DataFrame:
@@ -99,6 +125,7 @@ def sync_patches(
 
 
 # Jobs: entry points with job parameters; the transport is supplied by the caller.
+# Receipts and their summary are kept under ``root``, by default a new folder for each run.
 
 
 def profile_sync_tracking_job(
@@ -107,10 +134,11 @@ def profile_sync_tracking_job(
     source: tuple[str, str, str],
     transport: Callable[[str], str],
     splits: int = DEFAULT_SPLITS,
+    root: str | None = None,
 ) -> DataFrame:
     use_utc(spark)
-    folder = run_folder(spark, "profile_sync_tracking")
-    return sync_tracking(
+    folder = root or run_folder(spark, "profile_sync_tracking")
+    receipts = sync_tracking(
         load_table(spark, tables_dir, "tracked_profiles"),
         load_table(spark, tables_dir, "etl_statuses"),
         source,
@@ -118,14 +146,23 @@ def profile_sync_tracking_job(
         folder,
         splits,
     )
+    return _with_summary(receipts, folder)
 
 
 def profile_sync_bulk_job(
-    spark: SparkSession, tables_dir: str, transport: Callable[[str], str], splits: int = DEFAULT_SPLITS
+    spark: SparkSession,
+    tables_dir: str,
+    transport: Callable[[str], str],
+    splits: int = DEFAULT_SPLITS,
+    source: tuple[str, str, str] | None = None,
+    root: str | None = None,
 ) -> DataFrame:
+    """Upload the profiles in splits; with a ``source`` only if its latest status check says ready."""
     use_utc(spark)
-    folder = run_folder(spark, "profile_sync_bulk")
-    return sync_bulk(load_table(spark, tables_dir, "tracked_profiles"), folder, transport, folder, splits)
+    folder = root or run_folder(spark, "profile_sync_bulk")
+    profiles = load_table(spark, tables_dir, "tracked_profiles")
+    statuses = load_table(spark, tables_dir, "etl_statuses") if source else None
+    return _with_summary(sync_bulk(profiles, folder, transport, folder, splits, statuses, source), folder)
 
 
 def profile_patch_sync_job(spark: SparkSession, tables_dir: str, transport: Callable[[str, str], str]) -> DataFrame:

@@ -286,6 +286,24 @@ def test_tagging_matches_a_brute_force_with_many_unfiltered_sets(spark, monkeypa
     assert got == want
 
 
+def test_long_lists_of_one_audience_are_not_multiplied(spark):
+    from tabcourier.operators import audiences
+
+    # Made-up facts; the product of the three lists would have a billion rows.
+    facts_rows = [(f"v{i % 1500}", f"v{i * 7 % 1100}", f"v{i * 3 % 1300}") for i in range(3000)] + [("v1", None, "v1")]
+    facts = spark.createDataFrame(facts_rows, "a string, b string, c string")
+    thousand = [f"v{i}" for i in range(1000)]
+    filters = {"long": {"a": thousand, "b": thousand, "c": thousand}, "mixed": {"a": ["v1", "v8"], "b": thousand, "c": thousand}, "none": {"a": thousand, "b": ["x"]}}
+    sets = spark.createDataFrame(
+        [(name, [(k, ",".join(v)) for k, v in f.items()]) for name, f in filters.items()],
+        "audience string, filters array<struct<key:string,value:string>>",
+    )
+    got = sorted(tuple(r) for r in audiences.tag_by_filter_sets(facts, sets, "audience").collect())
+    allowed = {name: {k: set(v) for k, v in f.items()} for name, f in filters.items()}
+    want = sorted((*row, name) for name, f in allowed.items() for row in facts_rows if all(value in f[k] for k, value in zip("abc", row) if k in f))
+    assert want and got == want
+
+
 def test_distinct_in_order_and_sort_rows(spark):
     from tabcourier.operators import distinct_in_order, sort_rows
 
