@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabcourier.plans.profiles import PROFILE_ATTRIBUTES
-from tabcourier.streaming.changelog import latest_changes, run_to_end
+from tabcourier.streaming.changelog import latest_changes, newest_snapshot, run_to_end
 
 ORDER = ["updated_at", "received_at", "update_id"]
 
@@ -44,7 +44,7 @@ def apply_update_stream(
 ) -> None:
     """Consume every update file that has arrived under ``updates_dir`` and store the changed users."""
     stream = spark.readStream.schema(updates_schema).option("maxFilesPerTrigger", files_per_batch).parquet(updates_dir)
-    run_to_end(_update_aggregate(stream), table_dir, checkpoint)
+    run_to_end(_update_aggregate(stream), table_dir, checkpoint, ["external_id"])
 
 
 def current_profiles(spark: SparkSession, base: DataFrame, table_dir: str, updates_schema: StructType) -> DataFrame:
@@ -55,7 +55,7 @@ def current_profiles(spark: SparkSession, base: DataFrame, table_dir: str, updat
         .groupBy("external_id")
         .agg(*[F.max(F.col(c)).alias(c) for c in cur_cols], F.lit(True).alias("_known"))
     )
-    changes = latest_changes(spark, table_dir, ["external_id"], _change_schema(updates_schema))
+    changes = latest_changes(spark, table_dir, ["external_id"], _change_schema(updates_schema), newest_snapshot(table_dir))
     merged = cur.join(changes, "external_id", "full_outer")
     out = [F.col("external_id")]
     for c in cur_cols:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tabcourier.functions.records import reply_ok
 from tabcourier.plans.replies import RUN_SUMMARY_COLUMNS
-from tabcourier.streaming.changelog import latest_changes, run_to_end
+from tabcourier.streaming.changelog import latest_changes, newest_snapshot, run_to_end
 
 KEYS = ["run_id", "endpoint"]
 
@@ -48,10 +48,10 @@ def summarize_reply_stream(
 ) -> None:
     """Consume every reply file that has arrived and store the changed run summaries."""
     stream = spark.readStream.schema(replies_schema).option("maxFilesPerTrigger", files_per_batch).parquet(replies_dir)
-    run_to_end(_summary(stream), table_dir, checkpoint)
+    run_to_end(_summary(stream), table_dir, checkpoint, KEYS)
 
 
 def current_summary(spark: SparkSession, table_dir: str, replies_schema: StructType) -> DataFrame:
     """The summary table now: each (run, endpoint) from its latest batch."""
-    latest = latest_changes(spark, table_dir, KEYS, _summary_schema(replies_schema))
+    latest = latest_changes(spark, table_dir, KEYS, _summary_schema(replies_schema), newest_snapshot(table_dir))
     return latest.withColumn("run_ok", F.col("n_fail") == 0).select(*RUN_SUMMARY_COLUMNS)

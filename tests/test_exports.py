@@ -207,10 +207,12 @@ def test_report_burst_files_match_a_pandas_groupby(spark, sf, duck, scratch):
                 assert (got == "" and pd.isna(want)) or abs(float(got) - want) <= 1e-6 * max(1, abs(want))
 
 
-def test_stream_equals_batch_merge(spark, sf, duck, scratch):
+def test_stream_equals_batch_merge(spark, sf, duck, scratch, monkeypatch):
     from tabcourier.sources.readers import load_table
+    from tabcourier.streaming import changelog
     from tabcourier.streaming.profiles import apply_update_stream, current_profiles
 
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
     updates = load_table(spark, sf, "profile_updates")
     landing = scratch + "/landing"
     updates.repartitionByRange(5, "received_at").write.parquet(landing)
@@ -220,6 +222,9 @@ def test_stream_equals_batch_merge(spark, sf, duck, scratch):
     apply_update_stream(spark, landing, updates.schema, table, ck)
     result = current_profiles(spark, load_table(spark, sf, "tracked_profiles"), table, updates.schema)
     assert_same(result, duck, profiles.MERGED_PROFILES_SQL)
+    # Five batches: the second snapshot covers four of them.
+    assert sorted(os.listdir(f"{table}/snapshots")) == ["batch=1", "batch=3"]
+    assert (changelog.newest_snapshot(table), changelog.newest_snapshot(table, before=3), changelog.newest_snapshot(table, before=1)) == (3, 1, None)
 
 
 def test_reply_stream_equals_batch_summary(spark, sf, duck, scratch):
