@@ -24,11 +24,12 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
 # Share of a group that its estimate rests on, and the concentration steps that find it.
-CORE = 0.75
+# Outliers of one kind stay out of the core as long as they are less than half of the group.
+CORE = 0.5
 STEPS = 3
-# The covariance of the nearest three quarters of a four-dimensional normal
-# distribution is smaller than that of the whole by this factor.
-CORE_SCALE = 1.49
+# The covariance of the nearest half of a four-dimensional normal distribution
+# is smaller than that of the whole by this factor.
+CORE_SCALE = 2.11
 # The chi-squared distribution of four degrees of freedom exceeds this once in 100,000 times.
 CUTOFF = 28.5
 # A group's estimate counts as if it held this many rows of its whole language besides its own.

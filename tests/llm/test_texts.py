@@ -88,6 +88,14 @@ def test_quality_outliers(spark, no_docs):
     assert quality.outlier_distances(stored(quality.with_statistics(no_docs), "test-quality")).collect() == []
 
 
+def test_quality_outliers_of_one_kind_in_a_large_share(spark):
+    rows = [(k, prose(k, 60), "en", "a", 0) for k in range(300)]
+    rows += [(1000 + k, " ".join("#%$" + w * 2 for w in prose(k, 40).split()), "en", "a", 0) for k in range(200)]
+    stored_rows = stored(quality.with_statistics(spark.createDataFrame(rows, DOCUMENTS)), "test-quality")
+    found = {r.doc_id: r.distance for r in quality.outlier_distances(stored_rows).collect()}
+    assert all((d > quality.CUTOFF) == (k >= 1000) for k, d in found.items())
+
+
 def test_mix_reaches_its_targets(spark, no_docs):
     sources = [None, "a", "b", "c", "d"]
     rows = [(k, prose(k, 5 + k % 90), "en", sources[k * k % 5], 0) for k in range(3000)] + [(None, None, None, "empty", None)]
