@@ -20,8 +20,13 @@ def _columns(df: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; documents that lack a language get the predicted one."""
+    """Drop documents without a recognisable language; documents that lack a language get the predicted one.
+
+    Where no document has a language, none can be predicted: all texts with a letter stay as they are.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model, lang_pred="_lang_pred", score="_lang_score").where(F.col("_lang_pred") != language.UNDETERMINED)
     return _columns(found.withColumn("lang", F.coalesce("lang", "_lang_pred")), docs)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabcourier.llm.stored import stored
@@ -32,6 +33,14 @@ def test_stages(spark, tables, odd_docs):
     assert {r.doc_id for r in kept["packing"]} == {r.doc_id for r in kept["mixing"]}
 
 
+def test_documents_without_any_language(spark, scratch, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    expected = [r.text for r in docs.collect() if any(map(str.isalpha, r.text or ""))]
+    assert sorted(r.text for r in kept.collect()) == sorted(expected) != []
+
+
 def test_no_documents(spark, scratch, no_docs):
     no_docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
