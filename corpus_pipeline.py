@@ -38,17 +38,12 @@ def civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    groups = stored(jaccard.link_groups(docs, words=5, percent=80), "near-copies")
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_small(others), "doc_id", "left_anti")
-    # Rows repeated under one id are copies as well.
-    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
-    if repeated.isEmpty():
-        return _columns(kept, docs)
-    again = broadcast_if_small(repeated)
-    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return _columns(kept.join(again, "doc_id", "left_anti"), docs).unionByName(_columns(once, docs))
+    """Keep the first row of each group of near copies: five-word shingles, similarity 0.8 or more."""
+    # Ids may be missing or repeat, so every row gets a key of its own, stored so that it never changes.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-copies-rows")
+    groups = stored(jaccard.link_groups(rows, "_row", words=5, percent=80), "near-copies")
+    others = groups.where("_row <> component_id").select("_row")
+    return _columns(rows.join(broadcast_if_small(others), "_row", "left_anti"), docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabcourier.llm.stored import stored
+from tests.llm.conftest import DOCUMENTS, prose
 
 
 @pytest.fixture()
@@ -41,6 +42,14 @@ def test_documents_without_any_language(spark, scratch, odd_docs):
     assert sorted(r.text for r in kept.collect()) == sorted(expected) != []
 
 
+def test_near_copies_with_repeated_and_missing_ids(spark, scratch):
+    one, two, three = (prose(k, 60) for k in (501, 502, 503))
+    rows = [(1, one), (2, one + " end"), (2, two), (None, three), (None, three), (None, three + " end"), (3, one)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], DOCUMENTS)
+    kept = [r.text for r in corpus_pipeline.distinct_documents(spark, docs, scratch).collect()]
+    assert sorted(t.removesuffix(" end") for t in kept) == sorted([one, two, three])
+
+
 def test_no_documents(spark, scratch, no_docs):
     no_docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
