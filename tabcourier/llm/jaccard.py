@@ -237,10 +237,16 @@ def link_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words: i
     beside = keys.select("key", "set", F.lag("set").over(run).alias("_a"), F.lead("set").over(run).alias("_b"))
     shared = stored(beside.where("_a <> set or _b <> set").select("key", "set"), "jaccard-keys")
 
-    involved = shared.select("set").distinct().join(sets.select("set", "id"), "set").select("id").distinct()
+    involved = stored(shared.select("set").distinct().join(sets.select("set", "id"), "set"), "jaccard-involved")
     filled = T.StructType([T.StructField("set", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType())), T.StructField("bitmap", T.BinaryType())])
-    texts = docs.join(broadcast_if_small(involved), "id").select("text")
-    contents = stored(rows_in_tasks(texts, partial(_contents, words=words), filled).dropDuplicates(["set"]), "jaccard-contents")
+    texts = docs.join(broadcast_if_small(involved.select("id").dropna().distinct()), "id").select("text")
+    found = rows_in_tasks(texts, partial(_contents, words=words), filled)
+    # Sets that only rows without an id have are known by their hash alone.
+    unnamed = involved.where("id is null").select("set")
+    if not unnamed.isEmpty():
+        others = rows_in_tasks(docs.where("id is null").select("text"), partial(_contents, words=words), filled)
+        found = found.union(others.join(broadcast_if_small(unnamed), "set", "left_semi").select("set", "shingles", "bitmap"))
+    contents = stored(found.dropDuplicates(["set"]), "jaccard-contents")
 
     # First against the set of each list that shares the most keys with others.
     lists = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"))

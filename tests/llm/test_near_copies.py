@@ -54,5 +54,12 @@ def test_groups_match_all_pairs(spark, odd_rows, words, percent):
     assert Counter(tuple(x) for x in found.collect()) == all_pairs(rows, words, percent)
 
 
+def test_links_through_rows_without_an_id(spark):
+    words = [f"w{k}" for k in range(120)]
+    rows = [(i, " ".join(words[first : first + 100])) for i, first in ((7, 0), (None, 7), (9, 14))]
+    found = Counter(tuple(x) for x in link_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == all_pairs(rows, 4, 85) == Counter([(7, 97, 7), (None, 97, 7), (9, 97, 7)])
+
+
 def test_no_documents(no_docs):
     assert link_groups(no_docs).collect() == []
