@@ -51,7 +51,6 @@ _PLACE = np.zeros(256, dtype=np.int32)
 _PLACE[ord("a") : ord("z") + 1] = _PLACE[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 _PLACE[128:] = 27
 
-_ASCII_LETTER = (_PLACE > 0) & (_PLACE < 27)
 _IN_WORD = _PLACE > 0
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[ord("0") : ord("9") + 1] = True
@@ -134,10 +133,10 @@ def _word_hashes(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _restored(joined: bytes, data: np.ndarray, at: np.ndarray, costs: np.ndarray, known: dict[str, str]) -> tuple[list[int], list[str]]:
     """(text number, restored word) of every token in the joined texts that shows signs of obfuscation."""
-    letter, inside = _ASCII_LETTER[data], _IN_WORD[data] | _DIGIT[data]
+    letter, symbol = _IN_WORD[data], _LOOKALIKE[data] & ~_DIGIT[data]
     signs = np.zeros(len(data), dtype=bool)
-    signs[:-1] |= _LOOKALIKE[data[:-1]] & letter[1:]
-    signs[1:] |= _DIGIT[data[1:]] & letter[:-1]
+    signs[:-1] |= _LOOKALIKE[data[:-1]] & (letter | symbol)[1:]
+    signs[1:] |= (_LOOKALIKE | _DIGIT)[data[1:]] & (letter | symbol)[:-1]
     signs[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
     spaces = np.flatnonzero(is_space(data))
     cut = np.unique(np.searchsorted(spaces, np.flatnonzero(signs)))
@@ -155,14 +154,9 @@ def _restored(joined: bytes, data: np.ndarray, at: np.ndarray, costs: np.ndarray
         start = int(spaces[k - 1]) + 1 if k else 0
         end = int(spaces[k]) if k < len(spaces) else len(data)
         add(int(np.searchsorted(at, start, side="right")) - 1, joined[start:end].decode("utf-8", "replace"))
-    alone = inside.copy()
-    alone[1:] &= ~inside[:-1]
-    alone[:-1] &= ~inside[1:]
-    spelled = np.flatnonzero(alone[:-4] & alone[2:-2] & alone[4:])
-    for row in np.unique(np.searchsorted(at, spelled, side="right") - 1):
-        text = joined[at[row] : at[row + 1]].decode("utf-8", "replace")
-        for found in _SPELLED.finditer(text):
-            add(int(row), re.sub(r"[\s.\-_*]", "", found[0]))
+    for row in range(len(at) - 1):
+        for found in _SPELLED.finditer(joined[at[row] : at[row + 1]].decode("utf-8", "replace")):
+            add(row, re.sub(r"[\s.\-_*]", "", found[0]))
     return rows, words
 
 

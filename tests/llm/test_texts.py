@@ -55,6 +55,18 @@ def test_obfuscated_words_are_restored(spark):
         assert toxicity.restore(hidden, costs) == word
 
 
+def test_obfuscated_words_count_in_every_spelling(spark):
+    # Insults and their disguises are made up for this test.
+    plain = ["you idiot and you idiots are scum", "what an ass you are and what a böse idiot", "you are an ass and an idiot", "are you scum or what"]
+    costs = toxicity.letter_costs(spark.createDataFrame([(t,) for t in plain * 20], "text string"))
+    words = np.sort(toxicity._word_hashes(np.frombuffer("idiot scum ass böse".encode(), dtype=np.uint8))[1])
+    model = toxicity.ToxicityModel(costs, words, np.ones(4), np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+    hidden = ["s c u m", "s  c  u  m", "i - d - i - o - t", "b ö s e", "a$$", "@$$"]
+    clean = ["you are what", "what! are you", "a b", "are/you", "2024-01-02 455", ",".join(["what"] * 40)]
+    rows = toxicity.score(spark.createDataFrame([(t,) for t in hidden + clean], "text string"), model).collect()
+    assert {r.text for r in rows if r.score > 0} == set(hidden)
+
+
 def test_toxicity_of_odd_texts(spark, odd_docs, odd_rows, no_docs):
     costs = toxicity.letter_costs(no_docs)
     model = toxicity.train(odd_docs, spark.createDataFrame([(1, None), (None, 1), (5, 0)], "doc_id long, toxic int"), costs)
