@@ -15,7 +15,7 @@ many different surroundings: copies of one toxic document count once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,9 +41,9 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
 }
 # Natural logarithms of the channel's odds.
-SUBSTITUTED, DROPPED, REPEATED = 1.0, 2.5, 0.7
-# No word of a lexicon is longer; longer tokens (keys, links) are left as they are.
-LONGEST_TOKEN = 64
+SUBSTITUTED, DROPPED, REPEATED, SEPARATED = 1.0, 2.5, 0.7, 0.1
+# No word of a lexicon is longer; longer tokens (chains, keys, links) are read as several words.
+LONGEST_WORD = 64
 
 # Letter model: 0 anything between words, 1-26 a-z, 27 other letters.
 LETTERS = 28
@@ -57,6 +57,7 @@ _DIGIT[ord("0") : ord("9") + 1] = True
 _LOOKALIKE = np.zeros(256, dtype=bool)
 _LOOKALIKE[[ord(c) for c in LOOKALIKES if c != "("]] = True
 _SPELLED = re.compile(r"(?<![^\W_])[^\W_](?:[\s.\-_*]{1,3}[^\W_](?![^\W_])){2,}")
+_GAP = re.compile(r"[\s.\-_*]+")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
 
 
@@ -96,32 +97,70 @@ def letter_costs(df: DataFrame, text: str = "text") -> np.ndarray:
     return -np.log(p)
 
 
-def restore(token: str, costs: np.ndarray) -> str:
-    """The likeliest word behind an obfuscated token, as letters a-z; other letters stay as they are."""
+def restore(token: str, costs: np.ndarray | list, breaks: bool = False) -> str:
+    """The likeliest word behind an obfuscated token, as letters a-z; other letters stay as they are.
+
+    With ``breaks``, characters other than letters and digits may also end a word,
+    and the result is the likeliest words, separated by spaces.
+    """
     token = _LONG_RUN.sub(r"\1\1\1", token.lower())
-    if len(token) > LONGEST_TOKEN:
-        return token
-    # Best (cost, word) for every pair of last letters.
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # Best (cost, word) for every pair of last letters; a word is a chain of (all before, last letter), so long tokens take no copies.
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     before = ""
-    for char in token:
+    for k, char in enumerate(token):
         if char.isalpha():
             options = [(0.0, char)] + ([(REPEATED, "")] if char == before else [])
         else:
             options = [(SUBSTITUTED, letter) for letter in LOOKALIKES.get(char, "")]
-            options.append((DROPPED if options else 0.1, ""))
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
+            dropped = DROPPED if options else SEPARATED
+            if breaks and not char.isalnum():
+                options.append((SEPARATED, " "))
+                # Between single characters a separator belongs to the spelling, elsewhere it rather ends a word.
+                if not (_is_single(token, k - 1) or _is_single(token, k + 1)):
+                    dropped = DROPPED
+            options.append((dropped, ""))
+        reached: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (cost, word) in paths.items():
             for extra, letter in options:
-                if letter:
-                    c = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                    state, total = (b, c), cost + extra + costs[a, b, c]
+                if letter and not (letter == " " and b == 0):
+                    c = 0 if letter == " " else ord(letter[0]) - 96 if "a" <= letter <= "z" else 27
+                    state, total, longer = (b, c), cost + extra + costs[a][b][c], (word, letter)
                 else:
-                    state, total = (a, b), cost + extra
+                    state, total, longer = (a, b), cost + extra, word
                 if state not in reached or total < reached[state][0]:
-                    reached[state] = (total, word + letter)
+                    reached[state] = (total, longer)
         paths, before = reached, char
-    return min((cost + costs[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
+    chain = min(((cost + costs[a][b][0], word) for (a, b), (cost, word) in paths.items()), key=lambda x: x[0])[1]
+    letters = []
+    while chain:
+        chain, letter = chain
+        letters.append(letter)
+    return "".join(reversed(letters)).strip()
+
+
+def _is_single(token: str, k: int) -> bool:
+    """Whether the character at ``k`` is a letter or digit without another beside it."""
+    return 0 <= k < len(token) and token[k].isalnum() and not token[max(0, k - 1) : k].isalnum() and not token[k + 1 : k + 2].isalnum()
+
+
+def _readings(token: str, costs: list) -> str:
+    """All words that a token may stand for: read as one word, and as several if it has separators."""
+    if len(token) > LONGEST_WORD:
+        return restore(token, costs, breaks=True)
+    one = restore(token, costs)
+    if token.isalnum():
+        return one
+    several = restore(token, costs, breaks=True)
+    return one if several == one else f"{one} {several}"
+
+
+def _spelled_readings(token: str, costs: list) -> str:
+    """The words behind single characters with separators between them; a wider gap than the others ends a word."""
+    gaps = _GAP.findall(token)
+    least = min(map(len, gaps))
+    apart = _GAP.sub(lambda m: "" if len(m[0]) == least else " ", token)
+    several = restore(_GAP.sub(" ", token), costs, breaks=True)
+    return " ".join([restore(_GAP.sub("", token), costs), *(restore(w, costs) for w in apart.split() if " " in apart), several])
 
 
 def _word_hashes(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +171,7 @@ def _word_hashes(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _restored(joined: bytes, data: np.ndarray, at: np.ndarray, costs: np.ndarray, known: dict[str, str]) -> tuple[list[int], list[str]]:
-    """(text number, restored word) of every token in the joined texts that shows signs of obfuscation."""
+    """(text number, restored words) of every token in the joined texts that shows signs of obfuscation."""
     letter, symbol = _IN_WORD[data], _LOOKALIKE[data] & ~_DIGIT[data]
     signs = np.zeros(len(data), dtype=bool)
     signs[:-1] |= _LOOKALIKE[data[:-1]] & (letter | symbol)[1:]
@@ -140,23 +179,27 @@ def _restored(joined: bytes, data: np.ndarray, at: np.ndarray, costs: np.ndarray
     signs[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
     spaces = np.flatnonzero(is_space(data))
     cut = np.unique(np.searchsorted(spaces, np.flatnonzero(signs)))
+    table = costs.tolist()  # single plain numbers are read faster than those of an array
     rows, words = [], []
 
-    def add(row: int, token: str) -> None:
-        if token not in known:
-            if len(known) > 100_000:
-                known.clear()
-            known[token] = restore(token, costs)
+    def add(row: int, token: str, read: Callable[[str, list], str]) -> None:
+        found = known.get(token)
+        if found is None:
+            found = read(token, table)
+            if len(token) <= LONGEST_WORD:
+                if len(known) > 100_000:
+                    known.clear()
+                known[token] = found
         rows.append(row)
-        words.append(known[token])
+        words.append(found)
 
     for k in cut:
         start = int(spaces[k - 1]) + 1 if k else 0
         end = int(spaces[k]) if k < len(spaces) else len(data)
-        add(int(np.searchsorted(at, start, side="right")) - 1, joined[start:end].decode("utf-8", "replace"))
+        add(int(np.searchsorted(at, start, side="right")) - 1, joined[start:end].decode("utf-8", "replace"), _readings)
     for row in range(len(at) - 1):
         for found in _SPELLED.finditer(joined[at[row] : at[row + 1]].decode("utf-8", "replace")):
-            add(row, re.sub(r"[\s.\-_*]", "", found[0]))
+            add(row, found[0], _spelled_readings)
     return rows, words
 
 

@@ -61,7 +61,8 @@ def test_obfuscated_words_count_in_every_spelling(spark):
     costs = toxicity.letter_costs(spark.createDataFrame([(t,) for t in plain * 20], "text string"))
     words = np.sort(toxicity._word_hashes(np.frombuffer("idiot scum ass böse".encode(), dtype=np.uint8))[1])
     model = toxicity.ToxicityModel(costs, words, np.ones(4), np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-    hidden = ["s c u m", "s  c  u  m", "i - d - i - o - t", "b ö s e", "a$$", "@$$"]
+    hidden = ["s c u m", "s  c  u  m", "i - d - i - o - t", "b ö s e", "a$$", "@$$", "you/1d10t", "y o u 1 d 1 0 t", "y o u  1 d 1 0 t"]
+    hidden += [sep.join(["what"] * 20 + ["1d10t"] + ["are"] * 20) for sep in (",", "-", "!", "/")]
     clean = ["you are what", "what! are you", "a b", "are/you", "2024-01-02 455", ",".join(["what"] * 40)]
     rows = toxicity.score(spark.createDataFrame([(t,) for t in hidden + clean], "text string"), model).collect()
     assert {r.text for r in rows if r.score > 0} == set(hidden)
