@@ -105,14 +105,16 @@ def csv_line_of_array(texts: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the whole text is one JSON object in valid UTF-8, with nothing but blanks after it; false for NULL.
 
-    JSON functions stop reading at the end of the first value.  The text is
+    JSON functions also read texts in single quotes, which are no JSON, unless told otherwise, and
+    stop reading at the end of the first value.  The text is
     therefore also read as a member of an object that ends with a mark made from
     the text's hash: the mark is only reached if the text is a single value.
     """
     mark = F.hex(F.xxhash64(text))
     around = F.concat(F.lit('{"v":'), text, F.lit(',"'), mark, F.lit('":0}'))
     whole = F.json_object_keys(around) == F.array(F.lit("v"), mark)
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & whole, F.lit(False))
+    strict = F.from_json(text, "map<string, string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & strict.isNotNull() & whole, F.lit(False))
 
 
 REPLY_SCHEMA = "success boolean, message string, status bigint"

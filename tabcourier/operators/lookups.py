@@ -7,7 +7,8 @@ third of the rows is reduced map-side instead of landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,3 +156,50 @@ def resolve_names(requests: DataFrame, catalog: DataFrame, name: str, cat_name:
         F.when(n == 1, F.lit("found")).when(n == 0, F.lit("missing")).otherwise(F.lit("ambiguous")).alias("status"),
         F.when(n == 1, F.col("_id")).alias("dashboard_id"),
     )
+
+
+@dataclass(frozen=True)
+class Level:
+    """One level of a nested name lookup: the requested name, and the catalog's name and id columns.
+
+    ``policy`` says what several ids of one name mean: ``unique`` resolves none of
+    them, ``first`` and ``last`` take the one that comes first or last by ``order``, then by id.
+    """
+
+    requested: str
+    name: str
+    id: str
+    policy: str = "unique"
+    order: Sequence[str] = ()
+
+
+def resolve_nested(
+    requests: DataFrame, catalog: DataFrame, levels: Sequence[Level], same: Callable[[Column], Column] = lambda name: name
+) -> DataFrame:
+    """Resolve names level by level; a name is searched only inside what the levels above it resolved to.
+
+    Appends to every request, for each level, the resolved id and ``<id>_matches``, the
+    distinct ids of that name: 0 if it is missing, NULL if a level above is not resolved.
+    Names are equal when ``same`` makes them equal; NULL ids are not counted.
+    """
+    found, above = requests, []
+    for level in levels:
+        if level.policy not in ("unique", "first", "last"):
+            raise ValueError(f"unknown policy {level.policy!r}")
+        own, matches, name = _q(level.id), f"{level.id}_matches", f"_{level.id}_name"
+        order = F.when(own.isNotNull(), F.struct(*[_q(c) for c in level.order], own))
+        pick = F.max_by(own, order) if level.policy == "last" else F.min_by(own, order)
+        scope = [_q(c).alias(f"_in_{c}") for c in above]
+        ids = catalog.groupBy(*scope, same(_q(level.name)).alias(name)).agg(F.count_distinct(own).alias("_n"), pick.alias("_id"))
+        inside = same(_q(level.requested)) == _q(name)
+        for c in above:
+            inside = inside & (_q(c) == _q(f"_in_{c}"))
+        joined = found.join(ids, inside, "left")
+        searched = F.lit(True)
+        for c in above:
+            searched = searched & _q(c).isNotNull()
+        n = F.when(searched, F.coalesce("_n", F.lit(0)))
+        resolved = F.when(n == 1, F.col("_id")) if level.policy == "unique" else F.col("_id")
+        found = joined.select(*[_q(c) for c in found.columns], resolved.alias(level.id), n.alias(matches))
+        above.append(level.id)
+    return found

@@ -3,7 +3,7 @@
 Tiles are small queries (dimensions, summed measures, default filters).  For
 each (tile, audience) pair the audience's values replace tile defaults only
 for keys the tile already has; a pair whose audience filters a key the tile
-lacks is skipped and reported, never exported unfiltered.  The pairs' effective
+lacks is skipped and reported, never exported unfiltered.  The distinct effective
 filter sets tag fact rows (see ``operators.audiences``), the tagged rows are
 aggregated by (pair, dimension values) with partial aggregation, and every
 pair's CSV is written by one write.  The facts are first summed once per
@@ -14,10 +14,10 @@ number of times, never once per audience.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcourier.functions.filters import encode_filters, filter_suffix, override_filters, unapplied_keys
+from tabcourier.functions.filters import NO_FILTER_KEY, encode_filters, filter_suffix, override_filters, unapplied_keys
 from tabcourier.functions.records import csv_line_of_array
 from tabcourier.functions.text import slug_full
 from tabcourier.operators.audiences import tag_by_filter_sets
@@ -39,6 +39,9 @@ BURST_COLUMNS = [
     "total_impressions",
 ]
 
+# Rows of one report file that one task writes.
+ROWS_PER_PART = 1_000_000
+
 # The filter set used when a single filter set is applied by itself.
 SAMPLE_FILTER_SET = [("site", "portal-sur,tienda-centro"), ("advertiser_category", "Retail")]
 
@@ -131,7 +134,27 @@ def burst_report(tiles: DataFrame, audiences: DataFrame, facts: DataFrame, root:
     pairs.where(F.size("unapplied") > 0).select("dashboard_id", "tile_id", "audience", "unapplied").write.mode(
         "overwrite"
     ).parquet(root.rstrip("/") + "/_skipped")
+    written = write_tiles(run, facts, root)
+    manifest = run.join(written, "pair_id").select("dashboard_id", "tile_id", "audience", "object_key", "n_rows")
+    path = root.rstrip("/") + "/_manifest"
+    manifest.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def tile_columns(filters: str = "filters") -> Column:
+    """All column names that a tile's dimensions, measures and filters (a map) use."""
+    keys = F.filter(F.map_keys(filters), lambda k: k != F.lit(NO_FILTER_KEY))
+    return F.array_distinct(F.concat("dims", "measures", keys))
+
 
+def write_tiles(run: DataFrame, facts: DataFrame, root: str) -> DataFrame:
+    """Run tiles under their filters and write one CSV each; returns (pair_id, n_rows).
+
+    ``run`` has a row per file: pair_id, dims, measures, effective (filter values by
+    column name) and object_key.  Each distinct set of filters meets the facts once,
+    and its matches serve every tile and audience that uses it.  A file with more
+    than ``ROWS_PER_PART`` rows is written by several tasks.
+    """
     # The dimension, measure and filter names any tile uses: bounded by the tile configuration.
     used = run.agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("dims")))),
@@ -147,13 +170,17 @@ def burst_report(tiles: DataFrame, audiences: DataFrame, facts: DataFrame, root:
         raise ValueError(f"tiles name columns the facts lack: {unknown}")
     filter_names = [k for k in (used[4] or []) if k in facts.columns]
     facts = _partial_sums(facts, dim_names + filter_names, measure_names)
-    sets = run.select("pair_id", F.map_entries("effective").alias("filters"))
-    tagged = tag_by_filter_sets(facts, sets, "pair_id", "filters", empty_means_all=True, tag="pair_id")
-    # Per pair, the positions of its dimensions and measures among the used names.
+    # Filters that let every row pass don't tell sets apart.
+    filters = F.array_sort(F.filter(F.map_entries("effective"), lambda e: (e["key"] != F.lit(NO_FILTER_KEY)) & ~e["value"].eqNullSafe(F.lit(""))))
+    run = run.withColumn("_filters", filters).withColumn("set_id", F.xxhash64(F.to_json("_filters", {"ignoreNullFields": "false"})))
+    sets = run.select("set_id", F.col("_filters").alias("filters")).dropDuplicates(["set_id"])
+    tagged = tag_by_filter_sets(facts, sets, "set_id", "filters", empty_means_all=True, tag="set_id")
+    # Per file, the positions of its dimensions and measures among the used names.
     dim_lookup = F.array(*[F.lit(n) for n in dim_names]) if dim_names else F.array().cast("array<string>")
     measure_lookup = F.array(*[F.lit(n) for n in measure_names]) if measure_names else F.array().cast("array<string>")
     shape = run.select(
         "pair_id",
+        "set_id",
         "dims",
         "measures",
         F.transform("dims", lambda d: (F.array_position(dim_lookup, d) - 1).cast("int")).alias("_di"),
@@ -161,7 +188,7 @@ def burst_report(tiles: DataFrame, audiences: DataFrame, facts: DataFrame, root:
     )
     dim_values = F.array(*[F.col(f"`{c}`").cast("string") for c in dim_names]) if dim_names else None
     measure_values = F.array(*[F.col(f"`{c}`").cast("double") for c in measure_names]) if measure_names else None
-    with_shape = tagged.join(broadcast_if_small(shape), "pair_id", "inner")
+    with_shape = tagged.join(broadcast_if_small(shape), "set_id", "inner")
     dv = (
         F.slice(F.array(*[F.get(dim_values, F.get("_di", p)) for p in range(n_dims)]), 1, F.size("dims"))
         if n_dims
@@ -174,26 +201,24 @@ def burst_report(tiles: DataFrame, audiences: DataFrame, facts: DataFrame, root:
     )
     keyed = with_shape.select("pair_id", dv.alias("_dv"), mv.alias("_mv"))
     sums = keyed.groupBy("pair_id", "_dv").agg(*[F.sum(F.get("_mv", i)).alias(f"_s{i}") for i in range(n_measures)])
-    # The aggregate (one row per pair and dimension group) feeds two branches below.
-    sums = sums.checkpoint(eager=True).join(broadcast_if_small(shape.select("pair_id", "dims", "measures")), "pair_id", "inner")
-    shape = shape.select("pair_id", "dims", "measures")
+    # The aggregate (one row per file and dimension group) feeds several branches below.
+    sums = sums.checkpoint(eager=True)
+    sizes = sums.groupBy("pair_id").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_PART).cast("int").alias("parts"))
+    shape = shape.join(sizes, "pair_id", "left").select("pair_id", "dims", "measures", F.coalesce("parts", F.lit(1)).alias("parts")).checkpoint(eager=True)
     measure_text = F.slice(F.array(*[F.col(f"_s{i}").cast("string") for i in range(n_measures)]), 1, F.size("measures")) if n_measures else F.array().cast("array<string>")
-    data_lines = sums.select("pair_id", csv_line_of_array(F.concat("_dv", measure_text)).alias("line"))
+    data_lines = sums.join(broadcast_if_small(shape), "pair_id").select(
+        "pair_id", csv_line_of_array(F.concat("_dv", measure_text)).alias("line"), F.pmod(F.xxhash64("_dv"), "parts").alias("_spread")
+    )
     # A tile without dimensions gives one row even when nothing matches.
     empty_totals = shape.where(F.size("dims") == 0).join(sums.select("pair_id"), "pair_id", "left_anti").select(
-        "pair_id", csv_line_of_array(F.transform("measures", lambda m: F.lit(None).cast("string"))).alias("line")
-    )
-    body = data_lines.unionByName(empty_totals).select(F.col("pair_id").alias("slot"), "line")
-    targets = run.select(
-        F.col("pair_id").alias("slot"), "object_key", csv_line_of_array(F.concat("dims", "measures")).alias("header")
+        "pair_id", csv_line_of_array(F.transform("measures", lambda m: F.lit(None).cast("string"))).alias("line"), F.lit(0).cast("long").alias("_spread")
     )
-    placed = write_line_files(body, targets, root)
-    manifest = run.join(placed.select(F.col("slot").alias("pair_id"), "n_lines"), "pair_id", "left").select(
-        "dashboard_id", "tile_id", "audience", "object_key", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_rows")
+    body = data_lines.unionByName(empty_totals).withColumnRenamed("pair_id", "slot")
+    targets = run.join(shape.select("pair_id", "parts"), "pair_id").select(
+        F.col("pair_id").alias("slot"), "object_key", csv_line_of_array(F.concat("dims", "measures")).alias("header"), "parts"
     )
-    path = root.rstrip("/") + "/_manifest"
-    manifest.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    placed = write_line_files(body, targets, root, part=F.col("_spread"))
+    return placed.select(F.col("slot").alias("pair_id"), F.col("n_lines").cast("long").alias("n_rows"))
 
 
 def _partial_sums(facts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:

@@ -8,17 +8,20 @@ one write whatever their columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcourier.functions.records import csv_line_of_array
 from tabcourier.functions.text import parse_formatted_number, slug_full, slug_lower, slug_short
 from tabcourier.operators.reshape import duplicate_cells, measure_lists, measure_order
-from tabcourier.runtime import ensure_checkpoint_dir, run_folder
+from tabcourier.runtime import broadcast_if_small, ensure_checkpoint_dir, run_folder
 from tabcourier.sinks.files import write_line_files
 from tabcourier.sources.readers import load_table
 
 CELL_KEYS = ["country", "date_label", "measure_name"]
+# Rows of one file that one task writes, and rows drawn to find where a larger file is split.
+ROWS_PER_PART = 1_000_000
+SAMPLES_PER_PART = 50
 
 MEASURE_ORDER_SQL = """
 WITH f AS (SELECT export_id, measure_name, min(line_no) AS first_line FROM measure_cells GROUP BY 1, 2)
@@ -56,55 +59,83 @@ def _export_names(cells: DataFrame) -> DataFrame:
     return cells.groupBy("export_id").agg(F.min_by("view_name", "line_no").alias("view_name"))
 
 
-def export_views(cells: DataFrame, root: str) -> DataFrame:
-    """Strict pivot per export: a duplicate cell rejects the export; others write root/<id>/<slug>.csv."""
-    spark = cells.sparkSession
-    ensure_checkpoint_dir(spark)
+def checked_exports(cells: DataFrame) -> DataFrame:
+    """(export_id, view_name, measures, n_rows, duplicated) of every export; a duplicate cell makes it unfit for a strict pivot.
+
+    ``n_rows`` estimates the rows of the export's file from its cells.
+    """
     measures = measure_lists(cells, "export_id", "measure_name", "line_no")
-    dups = cells.groupBy("export_id", *CELL_KEYS).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    rejected = dups.select("export_id").distinct().withColumn("_rejected", F.lit(True))
-    exports = (
-        _export_names(cells)
-        .join(measures, "export_id")
-        .join(rejected, "export_id", "left")
-        .withColumn("status", F.when(F.col("_rejected"), F.lit("duplicate_cell")).otherwise(F.lit("written")))
-        .withColumn(
-            "object_key",
-            F.when(
-                F.col("status") == "written",
-                F.concat(F.col("export_id").cast("string"), F.lit("/"), slug_full(F.col("view_name")), F.lit(".csv")),
-            ),
-        )
-        .checkpoint()  # one row per export, used for the rows, the headers and the manifest
-    )
-    accepted = exports.where(F.col("status") == "written").select("export_id", "measures")
-    good = cells.join(accepted.select("export_id"), "export_id", "left_semi")
-    rows = good.groupBy("export_id", "country", "date_label").agg(
+    counted = cells.groupBy("export_id", *CELL_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    per_export = counted.groupBy("export_id").agg(F.bool_or(F.col("_n") > 1).alias("duplicated"), F.count(F.lit(1)).alias("_cells"))
+    found = _export_names(cells).join(measures, "export_id").join(per_export, "export_id")
+    return found.select("export_id", "view_name", "measures", F.ceil(F.col("_cells") / F.size("measures")).alias("n_rows"), "duplicated")
+
+
+def _place() -> Column:
+    """Orders the rows of a file: by country, then date label, NULLs last."""
+    return F.struct(F.col("country").isNull(), "country", F.col("date_label").isNull(), "date_label")
+
+
+def _with_bounds(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add ``bounds``, the places at which a large file is split so that several tasks write it in order."""
+    parts = F.ceil(F.col("n_rows") / ROWS_PER_PART)
+    large = files.where(parts > 1).select("export_id", parts.alias("parts"), "n_rows").distinct()
+    if large.isEmpty():
+        return files.withColumn("bounds", F.array().cast(cells.select(F.array(_place()).alias("p")).schema["p"].dataType))
+    # A row is drawn by its hash, so a task that runs again draws the same ones.
+    drawn = F.pmod(F.xxhash64("country", "date_label"), F.lit(1_000_000)) < SAMPLES_PER_PART * 1_000_000 * F.col("parts") / F.col("n_rows")
+    sample = cells.join(broadcast_if_small(large), "export_id").where(drawn).select("export_id", "parts", _place().alias("place")).distinct()
+    ordered = sample.groupBy("export_id", "parts").agg(F.array_sort(F.collect_list("place")).alias("_s"))
+    cuts = F.transform(F.sequence(F.lit(1), F.col("parts") - 1), lambda k: F.get("_s", F.floor(k * F.size("_s") / F.col("parts")).cast("int")))
+    bounds = ordered.select("export_id", F.array_distinct(cuts).alias("bounds"))
+    found = files.join(bounds, "export_id", "left")
+    return found.withColumn("bounds", F.coalesce("bounds", F.array().cast(bounds.schema["bounds"].dataType))).checkpoint()
+
+
+def write_view_files(cells: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Write exports as wide CSV files, one column per measure; returns (slot, n_rows).
+
+    ``files`` has a row per file: slot, object_key, and the export_id, measures and
+    n_rows that ``checked_exports`` tells.  One export may go to several files.
+    """
+    ensure_checkpoint_dir(cells.sparkSession)
+    files = _with_bounds(files, cells)
+    wanted = broadcast_if_small(files.select("export_id").distinct())
+    rows = cells.join(wanted, "export_id", "left_semi").groupBy("export_id", "country", "date_label").agg(
         F.map_from_entries(F.collect_list(F.struct("measure_name", "measure_value"))).alias("_cells")
     )
-    rows = rows.join(accepted, "export_id")
+    rows = rows.join(files.select("slot", "export_id", "measures", "bounds"), "export_id").withColumn("_place", _place())
     body = rows.select(
-        F.col("export_id").alias("slot"),
+        "slot",
         csv_line_of_array(
             F.concat(F.array("country", "date_label"), F.transform("measures", lambda m: F.element_at(F.col("_cells"), m)))
         ).alias("line"),
         "country",
         "date_label",
+        F.size(F.filter("bounds", lambda b: b <= F.col("_place"))).alias("_spread"),
     )
-    targets = exports.where(F.col("status") == "written").select(
-        F.col("export_id").alias("slot"),
-        "object_key",
-        csv_line_of_array(F.concat(F.array(F.lit("country"), F.lit("date_label")), "measures")).alias("header"),
-    )
+    header = csv_line_of_array(F.concat(F.array(F.lit("country"), F.lit("date_label")), "measures"))
+    targets = files.select("slot", "object_key", header.alias("header"), (F.size("bounds") + 1).alias("parts"))
     order = [F.col("country").asc_nulls_last(), F.col("date_label").asc_nulls_last()]
-    placed = write_line_files(body, targets, root, order=order)
-    counts = placed.select(F.col("slot").alias("export_id"), F.col("n_lines").alias("_rows"))
-    manifest = exports.join(counts, "export_id", "left").select(
-        "export_id",
-        "status",
-        "object_key",
-        F.when(F.col("status") == "written", F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_rows"),
-        "measures",
+    placed = write_line_files(body, targets, root, order=order, part=F.col("_spread"))
+    return placed.select("slot", F.col("n_lines").cast("long").alias("n_rows"))
+
+
+def export_views(cells: DataFrame, root: str) -> DataFrame:
+    """Strict pivot per export: a duplicate cell rejects the export; others write root/<id>/<slug>.csv."""
+    spark = cells.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = F.concat(F.col("export_id").cast("string"), F.lit("/"), slug_full(F.col("view_name")), F.lit(".csv"))
+    exports = (
+        checked_exports(cells)
+        .withColumn("status", F.when(F.col("duplicated"), F.lit("duplicate_cell")).otherwise(F.lit("written")))
+        .withColumn("object_key", F.when(~F.col("duplicated"), path))
+        .checkpoint()  # one row per export, used for the rows, the headers and the manifest
+    )
+    files = exports.where("not duplicated").select(F.col("export_id").alias("slot"), "export_id", "object_key", "measures", "n_rows")
+    placed = write_view_files(cells, files, root).withColumnRenamed("slot", "export_id")
+    manifest = exports.drop("n_rows").join(placed, "export_id", "left").select(
+        "export_id", "status", "object_key", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "measures"
     )
     path = root.rstrip("/") + "/_manifest"
     manifest.write.mode("overwrite").parquet(path)
