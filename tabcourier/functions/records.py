@@ -46,6 +46,16 @@ def json_record(schema: StructType, cols: list[str] | None = None, keep_nulls: b
     return F.to_json(F.struct(*parts), {"ignoreNullFields": "false" if keep_nulls else "true"})
 
 
+def json_record_of(schema: StructType, kept: dict[str, Column]) -> Column:
+    """JSON object text of the columns whose condition in ``kept`` holds, encoded as in ``json_record``."""
+    types = {f.name: f.dataType for f in schema.fields}
+    fields = []
+    for name, condition in kept.items():
+        one = F.to_json(F.struct(record_value(F.col(f"`{name}`"), types[name]).alias(name)), {"ignoreNullFields": "false"})
+        fields.append(F.when(condition, F.substring(one, F.lit(2), F.length(one) - 2)))
+    return F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
+
+
 def to_json_record(df: DataFrame, alias: str = "record") -> Column:
     """The JSON record of every column of ``df``."""
     return json_record(df.schema).alias(alias)

@@ -70,13 +70,15 @@ def upsert_profiles(
     attributes: Sequence[str],
     order_by: Sequence[str] = ("updated_at", "received_at", "update_id"),
     time_col: str = "updated_at",
+    before: str | None = None,
 ) -> DataFrame:
     """Merge sparse updates into a profile table; per attribute the latest supplied value wins.
 
     NULL in an update means "not supplied".  A current value, when a key has
     several profile rows, is the greatest non-NULL one.  Rows with a NULL key
     are dropped.  Output: one row per key in either table, with ``updated_at``
-    (latest update time) and ``is_new``.
+    (latest update time) and ``is_new``.  With ``before``, the attributes' values
+    before the updates are added under their names with that prefix.
     """
     cur_cols = [c for c in current.columns if c != key]
     cur = (
@@ -101,6 +103,7 @@ def upsert_profiles(
         else:
             out.append(F.col(c))
     out += [F.col("_updated_at").alias("updated_at"), F.col("_known").isNull().alias("is_new")]
+    out += [_q(a).alias(f"{before}{a}") for a in attributes if before is not None]
     return merged.select(*out)
 
 

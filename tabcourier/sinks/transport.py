@@ -24,7 +24,7 @@ from tabcourier.sinks import storage
 RECEIPT_FIELDS = "reply string, error string"
 
 
-def _call(transport: Callable, *args) -> tuple[str | None, str | None]:
+def call_transport(transport: Callable, *args) -> tuple[str | None, str | None]:
     try:
         reply = transport(*args)
         return (None if reply is None else str(reply)), None
@@ -63,7 +63,7 @@ def push_records(
 
     def send(batches):
         for pdf in batches:
-            results = [_call(transport, *args) for args in zip(*[pdf[c] for c in cols])]
+            results = [call_transport(transport, *args) for args in zip(*[pdf[c] for c in cols])]
             out = pdf.copy()
             out["reply"] = [r for r, _ in results]
             out["error"] = [e for _, e in results]
@@ -91,7 +91,7 @@ def push_files_serially(manifest: DataFrame, root: str, transport: Callable[[str
         if not frames:
             return
         pdf = pd.concat(frames).sort_values("split_id")
-        results = [_call(transport, _read_text(base + key)) for key in pdf["object_key"]]
+        results = [call_transport(transport, _read_text(base + key)) for key in pdf["object_key"]]
         pdf["reply"] = [r for r, _ in results]
         pdf["error"] = [e for _, e in results]
         yield pdf
