@@ -48,7 +48,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # A special token in a text can join what is otherwise cut, so the library reads such texts whole.
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._keys = np.zeros(slots, dtype=np.uint64)
         self._lengths = np.zeros(slots, dtype=np.uint8)
         self._ids = np.zeros((slots, WIDTH), dtype=np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
@@ -60,6 +61,10 @@ class Encoder:
         texts = [c.decode("utf-8", "replace") for c in chunks]
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _is_whole(self, text: bytes) -> bool:
+        """Whether a text must not be cut into chunks."""
+        return any(t in text for t in self._special) or _has_rare_space(text)
+
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids (uint32) of every UTF-8 text."""
         out: list[np.ndarray] = []
@@ -67,8 +72,8 @@ class Encoder:
             part = texts[first:last]
             if len(part) == 1 and len(part[0]) > BLOCK_BYTES:
                 out.append(self._long(part[0]))
-            elif _has_rare_space(b"\n".join(part)):
-                plain = [i for i, t in enumerate(part) if not _has_rare_space(t)]
+            elif self._is_whole(b"\n".join(part)):
+                plain = [i for i, t in enumerate(part) if not self._is_whole(t)]
                 known = dict(zip(plain, self._block([part[i] for i in plain]), strict=True))
                 out += [known[i] if i in known else np.array(self._library([t])[0], dtype=np.uint32) for i, t in enumerate(part)]
             else:
@@ -77,7 +82,7 @@ class Encoder:
 
     def _long(self, text: bytes) -> np.ndarray:
         """A text beyond a block, cut where white space starts."""
-        if _has_rare_space(text):
+        if self._is_whole(text):
             return np.array(self._library([text])[0], dtype=np.uint32)
         pieces, at = [], 0
         while at < len(text):

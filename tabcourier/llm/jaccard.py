@@ -39,7 +39,8 @@ from tabcourier.runtime import broadcast_if_small
 LARGEST_LIGHT = 16
 # Sizes of heavy sets that share one division into blocks differ at most by this factor.
 LEVEL_WIDTH = 1.4
-BITMAP = 2048
+# Bits of the smallest and the largest bitmap; in between, a set has at least one bit for each shingle.
+BITMAPS = 64, 2048
 # Sets of one list that are compared pair by pair in one task; longer lists are split.
 LIST_PART = 4000
 
@@ -156,10 +157,26 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, boundary: int, percent:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(sets))], names=["key", "set"])
 
 
+def _bitmap(s: np.ndarray) -> bytes:
+    """The parity of the shingles in every cell; two bitmaps differ in no more bits than the sets in shingles."""
+    bits = min(BITMAPS[1], max(BITMAPS[0], 1 << max(0, len(s) - 1).bit_length()))
+    return np.packbits((np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def _folded(maps: list[bytes], size: int) -> np.ndarray:
+    """Bitmaps, all of them at least ``size`` bytes long, as bitmaps of that length."""
+    found = np.empty((len(maps), size // 8), dtype=np.uint64)
+    lengths = np.array([len(m) for m in maps])
+    for n in np.unique(lengths):
+        same = np.flatnonzero(lengths == n)
+        found[same] = np.bitwise_xor.reduce(np.frombuffer(b"".join([maps[k] for k in same]), dtype=np.uint64).reshape(len(same), -1, size // 8), axis=1)
+    return found
+
+
 def _contents(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(byte_texts(batch.column(0)), words))
-        maps = [np.packbits((np.bincount((s & np.uint64(BITMAP - 1)).astype(np.int64), minlength=BITMAP) & 1).astype(bool)).tobytes() for s in sets]
+        maps = [_bitmap(s) for s in sets]
         yield pa.RecordBatch.from_arrays(
             [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(maps, pa.binary())],
             names=["set", "shingles", "bitmap"],
@@ -168,17 +185,21 @@ def _contents(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 def _close_pairs(group: pa.Table, percent: int) -> pa.Table:
     """Pairs of one list, from different groups of links, whose bitmaps and sizes allow a link."""
-    sets, sizes, labels = (group[c].to_numpy() for c in ("set", "size", "label"))
-    maps = np.frombuffer(b"".join(group["bitmap"].to_pylist()), dtype=np.uint64).reshape(len(sets), -1)
-    part = group["part"].to_numpy()
+    maps = group["bitmap"].to_pylist()
+    order = np.argsort([len(m) for m in maps], kind="stable")
+    sets, sizes, labels, part = (group[c].to_numpy()[order] for c in ("set", "size", "label", "part"))
+    maps = [maps[k] for k in order]
+    halves = part.min() != part.max()  # two parts of a split list meet here; each is compared within itself elsewhere
     left, right = [], []
     for i in range(len(sets)):
+        if not i or len(maps[i]) != len(maps[i - 1]):
+            begin, folded = i, _folded(maps[i:], len(maps[i]))
         other = np.arange(i + 1, len(sets))
         other = other[(labels[other] != labels[i]) & (np.minimum(sizes[other], sizes[i]) * 100 >= np.maximum(sizes[other], sizes[i]) * percent)]
-        if part[i] != part[-1] or part[0] != part[-1]:
-            other = other[part[other] != part[i]]  # two parts of a split list meet here; each is compared within itself elsewhere
+        if halves:
+            other = other[part[other] != part[i]]
         total = sizes[other] + sizes[i]
-        near = np.bitwise_count(maps[other] ^ maps[i]).sum(1, dtype=np.int64) <= total - 2 * -(-percent * total // (100 + percent))
+        near = np.bitwise_count(folded[other - begin] ^ folded[i - begin]).sum(1, dtype=np.int64) <= total - 2 * -(-percent * total // (100 + percent))
         left.append(np.full(near.sum(), sets[i]))
         right.append(sets[other[near]])
     a, b = np.concatenate(left), np.concatenate(right)
@@ -246,7 +267,9 @@ def link_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words: i
     if not unnamed.isEmpty():
         others = rows_in_tasks(docs.where("id is null").select("text"), partial(_contents, words=words), filled)
         found = found.union(others.join(broadcast_if_small(unnamed), "set", "left_semi").select("set", "shingles", "bitmap"))
-    contents = stored(found.dropDuplicates(["set"]), "jaccard-contents")
+    contents = stored(found, "jaccard-contents")
+    if not contents.groupBy("set").count().where("count > 1").isEmpty():  # only where ids repeat or are missing
+        contents = stored(contents.dropDuplicates(["set"]), "jaccard-contents")
 
     # First against the set of each list that shares the most keys with others.
     lists = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"))

@@ -29,14 +29,19 @@ def n_words(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _draw(key: str, seed: Column) -> Column:
-    """A number from 0 up to 1, fixed by the key and the seed."""
-    return F.shiftrightunsigned(F.xxhash64(F.col(key), seed), 11) / F.lit(float(1 << 53))
+def _documents(df: DataFrame, key: str, *more: Column) -> DataFrame:
+    """(row, source, size) of every document; ``row`` is a hash of key and text, as keys may be missing or repeat."""
+    return df.select(F.xxhash64(F.col(f"`{key}`"), "text").alias("row"), "source", n_words().alias("size"), *more)
 
 
-def _copies(key: str, rate: Column, seed: Column) -> Column:
+def _draw(seed: Column) -> Column:
+    """A number from 0 up to 1, fixed by the row's hash and the seed."""
+    return F.shiftrightunsigned(F.xxhash64("row", seed), 11) / F.lit(float(1 << 53))
+
+
+def _copies(rate: Column, seed: Column) -> Column:
     whole = F.floor(rate)
-    return (whole + F.when(_draw(key, seed) < rate - whole, 1).otherwise(0)).cast("long")
+    return (whole + F.when(_draw(seed) < rate - whole, 1).otherwise(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -67,14 +72,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return table.select("source", "source_size", F.least(F.col("_most"), F.col("_weight") * level).alias("target"))
 
 
-def repetition_rates(sizes: DataFrame, key: str, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """(source, source_size, target, rate, seed) for a table of (key, source, size)."""
+def repetition_rates(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """(source, source_size, target, rate, seed) for a table of (row, source, size)."""
     targets = source_targets(sizes, weights, share, most)
     rates = stored(
         targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)), "mix-rates"
     )
-    joined = with_rates(sizes.select(key, "source", "size"), rates)
-    taken = [F.sum(F.col("size") * _copies(key, F.col("rate"), F.lit(k))) for k in range(SEEDS)]
+    joined = with_rates(sizes.select("row", "source", "size"), rates)
+    taken = [F.sum(F.col("size") * _copies(F.col("rate"), F.lit(k))) for k in range(SEEDS)]
     off = [F.struct(F.abs(t - F.first("target")).alias("off"), F.lit(k).alias("seed")) for k, t in enumerate(taken)]
     seeds = joined.groupBy("source").agg(F.least(*off)["seed"].alias("seed"))
     return stored(rates.join(seeds.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "mix-plan")
@@ -94,17 +99,16 @@ def mix(
     Documents without words weigh nothing and follow their source's rate; a null
     source is a source of its own.
     """
-    sizes = stored(df.select(key, "source", n_words().alias("size")), "mix-sizes")
-    plan = repetition_rates(sizes, key, weights, share, most).select("source", F.col("rate").alias("_rate"), F.col("seed").alias("_seed"))
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))
-    repeated = with_rates(df, plan).withColumn("_n", _copies(key, F.col("_rate"), F.col("_seed"))).where("_n > 0").withColumn("_n", copies)
-    return repeated.select(*[F.col(f"`{c}`") for c in df.columns])
+    docs = _documents(df, key, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("doc"))
+    plan = repetition_rates(stored(docs.drop("doc"), "mix-sizes"), weights, share, most)
+    repeated = with_rates(docs, plan.select("source", "rate", "seed")).withColumn("copies", _copies(F.col("rate"), F.col("seed")))
+    return repeated.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
 
 
 def document_mix(spark, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document: weights 5, 2, 1, half as much again as there is, none over twice."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    sizes = stored(docs.select("doc_id", "source", n_words().alias("size")), "mix-sizes")
-    plan = repetition_rates(sizes, "doc_id", (5, 2, 1), 1.5, 2.0)
-    taken = F.col("size") * _copies("doc_id", F.col("rate"), F.col("seed"))
+    sizes = stored(_documents(docs, "doc_id", F.col("doc_id")), "mix-sizes")
+    plan = repetition_rates(sizes, (5, 2, 1), 1.5, 2.0)
+    taken = F.col("size") * _copies(F.col("rate"), F.col("seed"))
     return with_rates(sizes, plan).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))

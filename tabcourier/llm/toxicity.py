@@ -31,8 +31,6 @@ from tabcourier.llm.texts import blocks, byte_texts, is_space, mix, rows_in_task
 SAMPLE_DOCUMENTS = 20_000
 # A word belongs to the lexicon if its log odds are at least this, and this many standard errors above zero.
 LEAST_WEIGHT, LEAST_Z = 2.0, 3.2
-# Words are known by their first bytes, so that a word's compounds and inflections count as one.
-STEM_BYTES = 8
 TOXIC_FROM = 0.3
 
 # Letters that a character may stand for.
@@ -42,8 +40,8 @@ LOOKALIKES = {
 }
 # Natural logarithms of the channel's odds.
 SUBSTITUTED, DROPPED, REPEATED, SEPARATED = 1.0, 2.5, 0.7, 0.1
-# No word of a lexicon is longer; longer tokens (chains, keys, links) are read as several words.
-LONGEST_WORD = 64
+# Longer tokens (chains, keys, links) hardly repeat, so their readings are not remembered.
+LONGEST_KNOWN = 64
 
 # Letter model: 0 anything between words, 1-26 a-z, 27 other letters.
 LETTERS = 28
@@ -145,8 +143,6 @@ def _is_single(token: str, k: int) -> bool:
 
 def _readings(token: str, costs: list) -> str:
     """All words that a token may stand for: read as one word, and as several if it has separators."""
-    if len(token) > LONGEST_WORD:
-        return restore(token, costs, breaks=True)
     one = restore(token, costs)
     if token.isalnum():
         return one
@@ -164,10 +160,10 @@ def _spelled_readings(token: str, costs: list) -> str:
 
 
 def _word_hashes(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(start, hash of the stem) of every run of letters, A-Z as a-z."""
+    """(start, hash) of every run of letters, A-Z as a-z."""
     edge = np.diff(_IN_WORD[joined].astype(np.int8), prepend=0, append=0)
     first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    return first, span_hashes(joined, first, np.minimum(last, first + STEM_BYTES), fold_case=True)
+    return first, span_hashes(joined, first, last, fold_case=True)
 
 
 def _restored(joined: bytes, data: np.ndarray, at: np.ndarray, costs: np.ndarray, known: dict[str, str]) -> tuple[list[int], list[str]]:
@@ -186,7 +182,7 @@ def _restored(joined: bytes, data: np.ndarray, at: np.ndarray, costs: np.ndarray
         found = known.get(token)
         if found is None:
             found = read(token, table)
-            if len(token) <= LONGEST_WORD:
+            if len(token) <= LONGEST_KNOWN:
                 if len(known) > 100_000:
                     known.clear()
                 known[token] = found

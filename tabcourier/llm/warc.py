@@ -150,7 +150,9 @@ def read_warc(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _spread(paths: DataFrame) -> DataFrame:
-    return paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+    """Deal files to tasks by number, which no optimisation merges again: a file is a small row, but much work."""
+    n = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return paths.withColumn("_task", F.pmod(F.xxhash64("path"), F.lit(n)).cast("int")).repartitionById(n, "_task")
 
 
 def arc_payloads(paths: DataFrame, order_header: str) -> DataFrame:

@@ -6,6 +6,8 @@ import base64
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from tabcourier.llm import warc
 
 FIELDS = {1: "URL IP-address Archive-date Content-type Archive-length", 2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
@@ -43,3 +45,10 @@ def test_round_trip(spark, scratch):
     assert block == page(4, long)
     assert headers["warc-date"] == "2001-02-03T04:05:06Z" and headers["warc-target-uri"] == "http://b.example/4"
     assert headers["warc-payload-digest"] == "sha1:" + base64.b32encode(hashlib.sha1(long).digest()).decode()
+
+
+def test_small_archives_reach_many_tasks(spark):
+    paths = spark.range(500).selectExpr("concat('file-', id) AS path")
+    joined = paths.join(paths.groupBy("path").agg(F.count("*").alias("n")), "path", "left")
+    rows = warc._spread(joined).withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -68,6 +68,16 @@ def test_obfuscated_words_count_in_every_spelling(spark):
     assert {r.text for r in rows if r.score > 0} == set(hidden)
 
 
+def test_whole_words_count_in_every_script(spark):
+    long = "rhabarberbarbarabarbarbarenbartbarbierbierbarbaerbelvonobenundunten"
+    costs = toxicity.letter_costs(spark.createDataFrame([(f"{long} идиот идиома 傻瓜蛋 傻瓜相机",)] * 20, "text string"))
+    words = np.sort(toxicity._word_hashes(np.frombuffer(f"идиот {long} 傻瓜蛋".encode(), dtype=np.uint8))[1])
+    model = toxicity.ToxicityModel(costs, words, np.ones(3), np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+    texts = {"ты идиот": 1, "вот идиома": 0, "идиотизм": 0, "傻瓜蛋": 1, "傻瓜相机": 0, long: 1, long.replace("vono", "v0no"): 1, long[:-1]: 0}
+    found = toxicity.score(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    assert {r.text: r.score for r in found} == texts
+
+
 def test_toxicity_of_odd_texts(spark, odd_docs, odd_rows, no_docs):
     costs = toxicity.letter_costs(no_docs)
     model = toxicity.train(odd_docs, spark.createDataFrame([(1, None), (None, 1), (5, 0)], "doc_id long, toxic int"), costs)

@@ -17,13 +17,12 @@ from tabcourier.llm.encoding import Encoder, tokenizer_file
 
 def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_library(odd_rows, name):
-    texts = [t for _, t, *_ in odd_rows] + ["it's  <|endoftext|> here", "a.b,c ... d!?\n\n\n  x", "don't DON'T 3.14", " x \u0085y", "İstanbul ǅ", "x" * 3000, " lead", "trail  "]
+    texts = [t for _, t, *_ in odd_rows] + ["it's  <|endoftext|> here", "a.<|endoftext|>b  <|STARTOFTEXT|><|startoftext|>", "x " * 200_000 + "<|endoftext|>", "a.b,c ... d!?\n\n\n  x", "don't DON'T 3.14", " x \u0085y", "İstanbul ǅ", "x" * 3000, " lead", "trail  "]
     encoder = Encoder(tokenizer_file(name), slots=64)  # so few that chunks displace each other
     for _ in range(2):
         assert [x.tolist() for x in encoder.encode([(t or "").encode() for t in texts])] == library_ids(name, texts)
