@@ -39,7 +39,7 @@ from tabcourier.runtime import broadcast_if_small
 LARGEST_LIGHT = 16
 # Sizes of heavy sets that share one division into blocks differ at most by this factor.
 LEVEL_WIDTH = 1.4
-# Bits of the smallest and the largest bitmap; in between, a set has at least one bit for each shingle.
+# Bits of the smallest and the largest bitmap; in between, a set has at least four bits for each shingle.
 BITMAPS = 64, 2048
 # Sets of one list that are compared pair by pair in one task; longer lists are split.
 LIST_PART = 4000
@@ -159,7 +159,7 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, boundary: int, percent:
 
 def _bitmap(s: np.ndarray) -> bytes:
     """The parity of the shingles in every cell; two bitmaps differ in no more bits than the sets in shingles."""
-    bits = min(BITMAPS[1], max(BITMAPS[0], 1 << max(0, len(s) - 1).bit_length()))
+    bits = min(BITMAPS[1], max(BITMAPS[0], 1 << max(0, 4 * len(s) - 1).bit_length()))
     return np.packbits((np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
 
 
@@ -282,7 +282,9 @@ def link_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words: i
 
     # Then the pairs that share a list but no group yet.
     labelled = stored(shared.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set")), "jaccard-labelled")
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count(F.lit(1)).alias("n")).where("_a <> _b")
+    members = F.bit_xor(F.xxhash64("set")).alias("members")
+    mixed = labelled.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count(F.lit(1)).alias("n"), members).where("_a <> _b")
+    mixed = mixed.dropDuplicates(["members", "n"])  # near copies share many lists, and lists of the same sets have the same pairs
     parts = F.ceil(F.col("n") / LIST_PART).cast("int")
     open_lists = labelled.join(mixed.select("key", parts.alias("parts")), "key").withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
     meeting = open_lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
