@@ -8,7 +8,7 @@ one write whatever their columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabcourier.functions.records import csv_line_of_array
@@ -55,6 +55,24 @@ FROM measure_cells GROUP BY export_id, country, date_label, measure_name HAVING
 """
 
 
+FIGURE_HISTORY_SQL = """
+WITH twice AS (SELECT export_id FROM measure_cells GROUP BY export_id, country, date_label, measure_name HAVING count(*) > 1),
+     c AS (SELECT e.workbook_id, e.view_name, m.country, m.date_label, m.measure_name, m.measure_value, e.export_id, e.exported_at
+           FROM measure_cells m JOIN view_exports e ON m.export_id = e.export_id WHERE m.export_id NOT IN (SELECT export_id FROM twice)),
+     newest AS (SELECT workbook_id, view_name, export_id AS newest_id FROM c
+                QUALIFY row_number() OVER (PARTITION BY workbook_id, view_name ORDER BY exported_at DESC, export_id DESC) = 1),
+     w AS (SELECT *, row_number() OVER f AS k, lag(measure_value) OVER f AS before, count(*) OVER g AS n FROM c
+           WINDOW g AS (PARTITION BY workbook_id, view_name, country, date_label, measure_name),
+                  f AS (PARTITION BY workbook_id, view_name, country, date_label, measure_name ORDER BY exported_at, export_id)),
+     h AS (SELECT workbook_id, view_name, country, date_label, measure_name, max(CASE WHEN k = n THEN measure_value END) AS latest_value,
+                  max(CASE WHEN k = n THEN export_id END) AS latest_export_id, max(CASE WHEN k = 1 THEN export_id END) AS first_export_id,
+                  count(*) AS n_exports, count(*) FILTER (WHERE k > 1 AND measure_value IS DISTINCT FROM before) AS n_restated
+           FROM w GROUP BY 1, 2, 3, 4, 5)
+SELECT h.*, latest_export_id <> newest_id AS withdrawn
+FROM h JOIN newest ON h.workbook_id = newest.workbook_id AND h.view_name = newest.view_name
+"""
+
+
 def _export_names(cells: DataFrame) -> DataFrame:
     return cells.groupBy("export_id").agg(F.min_by("view_name", "line_no").alias("view_name"))
 
@@ -195,6 +213,45 @@ def export_view_means(cells: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def figure_history(cells: DataFrame, exports: DataFrame, root: str) -> DataFrame:
+    """One row per figure of every view: its newest value, how often it was restated, and whether it is gone.
+
+    A view is a workbook and view name of the export log ``exports``; a figure is a
+    country, date label and measure of it.  Exports with a duplicate cell or
+    without cells don't count; they are listed in ``root/_left_out`` with the reason.
+    """
+    checked = checked_exports(cells).select("export_id", "duplicated")
+    logged = exports.select("workbook_id", "view_name", "export_id", "exported_at").join(checked, "export_id", "left").checkpoint()
+    reason = F.when(F.col("duplicated"), F.lit("duplicate_cell")).otherwise(F.lit("no_cells"))
+    left_out = logged.where("duplicated is null or duplicated").select("export_id", "workbook_id", "view_name", reason.alias("reason"))
+    left_out.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_left_out")
+
+    kept = logged.where("not duplicated").drop("duplicated")
+    order = F.struct("exported_at", "export_id")
+    newest = kept.groupBy("workbook_id", "view_name").agg(F.max(order)["export_id"].alias("newest_id"))
+    kept = kept.join(newest, ["workbook_id", "view_name"])
+    figure = ["workbook_id", "view_name", *CELL_KEYS]
+    found = cells.drop("view_name").join(broadcast_if_small(kept), "export_id")
+    earlier = Window.partitionBy(*figure).orderBy("exported_at", "export_id")
+    restated = F.lag("export_id").over(earlier).isNotNull() & ~F.col("measure_value").eqNullSafe(F.lag("measure_value").over(earlier))
+    history = found.withColumn("restated", restated).groupBy(*figure).agg(
+        F.max_by(F.struct("measure_value", "export_id"), order).alias("latest"),
+        F.min(order)["export_id"].alias("first_export_id"),
+        F.count(F.lit(1)).alias("n_exports"),
+        F.count_if("restated").alias("n_restated"),
+        F.first("newest_id").alias("newest_id"),
+    )
+    return history.select(
+        *figure,
+        F.col("latest.measure_value").alias("latest_value"),
+        F.col("latest.export_id").alias("latest_export_id"),
+        "first_export_id",
+        "n_exports",
+        "n_restated",
+        (F.col("latest.export_id") != F.col("newest_id")).alias("withdrawn"),
+    )
+
+
 def parsed_numbers(cells: DataFrame) -> DataFrame:
     values = cells.where(F.col("measure_value").isNotNull()).select("measure_value").distinct()
     n = parse_formatted_number(F.col("measure_value"))
@@ -240,3 +297,9 @@ def parse_formatted_number_job(spark: SparkSession, tables_dir: str) -> DataFram
 def slugify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slugs(load_table(spark, tables_dir, "measure_cells"))
 
+
+
+def view_figure_history_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    tables = (load_table(spark, tables_dir, name) for name in ("measure_cells", "view_exports"))
+    return figure_history(*tables, root or run_folder(spark, "view_figure_history"))

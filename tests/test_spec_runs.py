@@ -11,6 +11,8 @@ import pytest
 
 from tabcourier.operators.lookups import Level, resolve_nested
 from tabcourier.plans import reports, spec_runs, views
+from tests.compare import assert_same
+from tests.conftest import duck_for
 from tests.test_exports import read_csv
 
 TILES = "dashboard_id string, dashboard_name string, tile_id string, title string, dims array<string>, measures array<string>, filters map<string,string>"
@@ -168,3 +170,14 @@ def test_a_large_report_is_written_by_several_tasks(spark, facts, scratch, monke
     frame = read_csv(f"{scratch}/x.csv")
     assert sorted(frame.values.tolist()) == [["", "list", "4.0"], ["north", "home", "1.0"], ["south", "home", "2.0"], ["south", "list", "3.0"]]
     assert pd.read_csv(f"{scratch}/y.csv").empty
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_figure_history_matches_its_reference_sql(spark, data_root, scratch, name):
+    con = duck_for(f"{data_root}/{name}")
+    assert_same(views.view_figure_history_job(spark, f"{data_root}/{name}", scratch), con, views.FIGURE_HISTORY_SQL)
+    left_out = {r.export_id: r.reason for r in spark.read.parquet(f"{scratch}/_left_out").collect()}
+    twice = con.execute("SELECT DISTINCT export_id FROM measure_cells GROUP BY export_id, country, date_label, measure_name HAVING count(*) > 1").fetchall()
+    empty = con.execute("SELECT export_id FROM view_exports WHERE export_id NOT IN (SELECT export_id FROM measure_cells)").fetchall()
+    logged = {e for e, in con.execute("SELECT export_id FROM view_exports").fetchall()}
+    assert left_out == {e: "duplicate_cell" for e, in twice if e in logged} | {e: "no_cells" for e, in empty}
