@@ -3,7 +3,7 @@
 The supported tokenizers never form a token across the start of a run of white
 space, nor across a letter and a punctuation mark after it.  Texts are therefore
 cut there into chunks, and each distinct chunk is encoded by the library once: a
-worker keeps the ids of up to two million chunks in numpy arrays, found by a 64-bit
+worker keeps the ids of up to half a million chunks in numpy arrays, found by a 64-bit
 hash, and looks up a block of text at a time.  Natural text repeats most of
 its chunks, so this saves most of the encoding.
 """
@@ -19,7 +19,7 @@ import numpy as np
 from tabcourier.llm.texts import BLOCK_BYTES, blocks, is_space, mix, span_hashes
 
 # Chunks remembered per worker (a power of two) and the most ids of one; longer ones are encoded each time.
-SLOTS = 1 << 21
+SLOTS = 1 << 19
 WIDTH = 6
 
 _LETTER = np.zeros(256, dtype=bool)

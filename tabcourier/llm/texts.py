@@ -19,7 +19,7 @@ from tabcourier.runtime import ship_package
 
 BLOCK_BYTES = 1 << 18
 # Tasks handle an Arrow batch in pieces of about this size, so that long texts make neither large copies nor large results.
-PIECE_BYTES = 1 << 23
+PIECE_BYTES = 1 << 21
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
