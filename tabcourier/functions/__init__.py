@@ -19,6 +19,7 @@ from tabcourier.functions.records import (
     wrap_payload,
 )
 from tabcourier.functions.text import (
+    csv_fields,
     parse_formatted_number,
     slug_full,
     slug_lower,
@@ -28,6 +29,7 @@ from tabcourier.functions.text import (
 )
 
 __all__ = [
+    "csv_fields",
     "ancestor_folders",
     "base_name",
     "classify_response",

@@ -72,3 +72,14 @@ def parse_formatted_number(col: Column | str, strict: bool = False) -> Column:
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of one CSV record, untrimmed; an empty field is ``''``, and quotes around a field go.
+
+    Unlike ``from_csv`` this needs no schema, so records of different widths can share a column.
+    """
+    quoted = r'"[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|\z)'
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({quoted}|[^,]*+)"), F.lit(1))
+    inner = lambda f: F.replace(F.regexp_replace(f, r'^"([^"]*+(?:""[^"]*+)*+)"?', "$1"), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda f: F.when(f.startswith('"'), inner(f)).otherwise(f))

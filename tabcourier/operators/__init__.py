@@ -19,7 +19,7 @@ from tabcourier.operators.lookups import (
     upsert_profiles,
 )
 from tabcourier.operators.numbering import number_rows, split_even, split_of
-from tabcourier.operators.reconcile import diff_both_ways, diff_rows, reconciliation_summary
+from tabcourier.operators.reconcile import diff_both_ways, diff_rows, export_headers, field_changes, reconciliation_summary
 from tabcourier.operators.reshape import (
     distinct_in_order,
     distinct_values,
@@ -54,6 +54,8 @@ __all__ = [
     "pivot_measures",
     "pivot_measures_mean",
     "readiness",
+    "export_headers",
+    "field_changes",
     "reconciliation_summary",
     "resend_candidates",
     "resolve_names",

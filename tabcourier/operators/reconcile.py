@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabcourier.functions.text import csv_fields
+from tabcourier.runtime import broadcast_if_small
+
 
 def without_trailing_cr(col: Column) -> Column:
     """Remove one trailing CR; nothing else is trimmed."""
@@ -65,3 +68,60 @@ def reconciliation_summary(lines: DataFrame) -> DataFrame:
         ),
         ((F.col("n_old_only") == 0) & (F.col("n_new_only") == 0)).alias("same"),
     )
+
+
+def export_headers(lines: DataFrame, key: str) -> DataFrame:
+    """(pair, old_names, new_names) of every pair of exports.
+
+    A first line without the field ``key`` is no header; that side takes the other side's names.
+    Where both sides lack a header, the names are null.
+    """
+    first = lines.where(F.col("line_no") == 1).select("pair", "side", csv_fields(without_trailing_cr(F.col("value"))).alias("names"))
+    own = {s: F.max(F.when((F.col("side") == s) & F.array_contains("names", key), F.col("names"))) for s in ("old", "new")}
+    found = lines.select("pair").distinct().join(first, "pair", "left").groupBy("pair").agg(*[c.alias(s) for s, c in own.items()])
+    return found.select("pair", F.coalesce("old", "new").alias("old_names"), F.coalesce("new", "old").alias("new_names"))
+
+
+def field_changes(lines: DataFrame, headers: DataFrame, key: str = "order_id") -> DataFrame:
+    """What changed between two versions of many exports, per record key and column.
+
+    ``lines`` is as for :func:`diff_both_ways` and ``headers`` comes from
+    :func:`export_headers`.  Each column's distinct texts are compared, so neither
+    the order of records or columns nor repeated records count.  Records without a
+    key, and pairs without a header, are left out.  Returns (pair, ``key``,
+    column_name, change, old_values, new_values), with change 'added', 'removed'
+    or 'changed' for the whole record.
+
+    Equal records of a pair become one row before anything is taken apart by
+    column, and only keys with a one-sided record go on from there.
+    """
+    named = lines.where(F.col("side").isin("old", "new")).join(broadcast_if_small(headers.where("old_names is not null")), "pair")
+    parsed = named.select(
+        "pair",
+        "side",
+        "line_no",
+        F.when(F.col("side") == "old", F.col("old_names")).otherwise(F.col("new_names")).alias("names"),
+        csv_fields(without_trailing_cr(F.col("value"))).alias("fields"),
+    )
+    records = parsed.where((F.col("line_no") != 1) | ~F.array_contains("fields", key)).select(
+        "pair",
+        "side",
+        F.get("fields", F.array_position("names", key).cast("int") - 1).alias(key),
+        F.filter(
+            F.zip_with("names", "fields", lambda n, f: F.struct(n.alias("name"), f.alias("text"))),
+            lambda c: (c["name"] != key) & c["text"].isNotNull(),
+        ).alias("cells"),
+    )
+    sides = [F.bool_or(F.col("side") == s).alias(s) for s in ("old", "new")]
+    distinct = records.where(F.col(key) != "").groupBy("pair", key, "cells").agg(*sides)
+    differing = (
+        distinct.groupBy("pair", key)
+        .agg(F.bool_or("old").alias("in_old"), F.bool_or("new").alias("in_new"), F.bool_or(F.col("old") != F.col("new")).alias("differs"))
+        .where("differs")
+        .select("pair", key, F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").otherwise("changed").alias("change"))
+    )
+    cells = distinct.join(differing, ["pair", key]).select("pair", key, "change", "old", "new", F.inline("cells"))
+    texts = cells.groupBy("pair", key, "change", "name", "text").agg(F.bool_or("old").alias("old"), F.bool_or("new").alias("new"))
+    values = [F.sort_array(F.collect_list(F.when(F.col(s), F.col("text")))).alias(f"{s}_values") for s in ("old", "new")]
+    changes = texts.groupBy("pair", key, "change", "name").agg(*values).where("old_values <> new_values")
+    return changes.select("pair", key, F.col("name").alias("column_name"), "change", "old_values", "new_values")

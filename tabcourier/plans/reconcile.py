@@ -1,11 +1,12 @@
-"""Export reconciliation: one-sided lines of many export pairs, summaries, and raw line reads."""
+"""Export reconciliation: one-sided lines of many export pairs, changes by field, summaries, and raw line reads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcourier.operators.reconcile import diff_both_ways, reconciliation_summary
+from tabcourier.operators.reconcile import diff_both_ways, export_headers, field_changes, reconciliation_summary
+from tabcourier.runtime import run_folder
 from tabcourier.sources.readers import load_table, read_lines
 
 ONE_SIDED_LINES_SQL = """
@@ -38,6 +39,32 @@ SELECT c.pair, c.n_old, c.n_new, coalesce(o.n_old_only, 0) AS n_old_only, coales
 FROM c LEFT JOIN o USING (pair)
 """
 
+FIELD_CHANGES_SQL = r"""
+WITH l AS (SELECT pair, side, line_no,
+                  list_transform(regexp_extract_all(',' || regexp_replace(value, '\r$', ''),
+                                                    ',("[^"]*(?:""[^"]*)*(?:"[^,]*|$)|[^,]*)', 1),
+                                 lambda f: CASE WHEN f LIKE '"%' THEN replace(regexp_replace(f, '^"([^"]*(?:""[^"]*)*)"?', '\1'), '""', '"')
+                                                ELSE f END) AS fields
+           FROM export_lines),
+     h AS (SELECT pair, side, fields AS names FROM l WHERE line_no = 1 AND list_contains(fields, 'order_id') GROUP BY ALL),
+     r AS (SELECT l.pair, l.side, l.fields, coalesce(own.names, other.names) AS names
+           FROM l LEFT JOIN h own ON own.pair = l.pair AND own.side = l.side
+                  LEFT JOIN h other ON other.pair = l.pair AND other.side <> l.side
+           WHERE NOT (l.line_no = 1 AND list_contains(l.fields, 'order_id'))),
+     o AS (SELECT *, fields[list_position(names, 'order_id')] AS order_id FROM r WHERE names IS NOT NULL),
+     known AS (SELECT pair, order_id, bool_or(side = 'old') AS in_old, bool_or(side = 'new') AS in_new
+               FROM o WHERE order_id <> '' GROUP BY ALL),
+     c AS (SELECT pair, side, order_id, names[i] AS column_name, fields[i] AS text
+           FROM (SELECT *, unnest(range(1, least(len(names), len(fields)) + 1)) AS i FROM o WHERE order_id <> '')),
+     v AS (SELECT pair, order_id, column_name,
+                  coalesce(list_sort(list(DISTINCT text) FILTER (WHERE side = 'old')), []) AS old_values,
+                  coalesce(list_sort(list(DISTINCT text) FILTER (WHERE side = 'new')), []) AS new_values
+           FROM c WHERE column_name <> 'order_id' GROUP BY ALL)
+SELECT pair, order_id, column_name,
+       CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'changed' END AS change, old_values, new_values
+FROM v JOIN known USING (pair, order_id) WHERE old_values <> new_values
+"""
+
 
 def lines_from_files(spark: SparkSession, root: str) -> DataFrame:
     """Files stored as ``root/<side>/<pair>`` read back as numbered lines."""
@@ -56,3 +83,17 @@ def export_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def reconciliation_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation_summary(load_table(spark, tables_dir, "export_lines"))
+
+
+def export_field_changes_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Orders added, removed or changed between two versions of many exports, field by field.
+
+    Pairs whose names are unknown, because neither version has a header, are
+    listed in ``root/_quarantine``.
+    """
+    root = root or run_folder(spark, "export-field-changes")
+    lines = load_table(spark, tables_dir, "export_lines")
+    headers = export_headers(lines, "order_id").checkpoint()
+    unnamed = headers.where("old_names is null").select("pair", F.lit("no_header").alias("reason"))
+    unnamed.write.mode("overwrite").parquet(root.rstrip("/") + "/_quarantine")
+    return field_changes(lines, headers)

@@ -38,6 +38,7 @@ CASES = [
     ("readiness_gate", dependencies.readiness_gate_job, dependencies.READINESS_SQL),
     ("measure_cell_conflicts", views.measure_cell_conflicts_job, views.CELL_CONFLICTS_SQL),
     ("reconciliation_summary", reconcile.reconciliation_summary_job, reconcile.RECONCILIATION_SUMMARY_SQL),
+    ("export_field_changes", reconcile.export_field_changes_job, reconcile.FIELD_CHANGES_SQL),
     ("format_run_time", replies.format_run_time_job, replies.RUN_FINISH_TIMES_SQL),
     ("filter_by_extension", bucket.filter_by_extension_job, bucket.ATTACHMENT_SELECTION_SQL),
     ("fragment_quarantine", fragments.fragment_quarantine_job, fragments.QUARANTINE_SQL),
