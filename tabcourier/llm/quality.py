@@ -1,9 +1,10 @@
 """Quality rules from robust multivariate outliers (minimum covariance determinant).
 
 Each document gets a vector of transformed text statistics.  For every language
-and source, the centre and the covariance of the most concentrated share of its
+and source, the centre and the covariance of the most concentrated half of its
 documents are found by concentration steps: estimate, measure all distances,
-keep the nearest share, estimate again.  Documents whose Mahalanobis distance
+keep the nearest half, estimate again.  Such steps can end in a poor half, so they
+begin at several points, and the covariance with the smallest determinant counts.  Documents whose Mahalanobis distance
 from their group exceeds a cutoff are rejected.  Statistics and estimates are
 DataFrame expressions; groups meet only as sums and quantile sketches, so a
 group with a third of all rows is no more work for one task than any other.
@@ -27,6 +28,8 @@ WINDOW = 8
 # Outliers of one kind stay out of the core as long as they are less than half of the group.
 CORE = 0.5
 STEPS = 3
+# The steps begin once at each of these quantiles of all components.
+STARTS = (0.25, 0.5, 0.75)
 # The covariance of the nearest half of a four-dimensional normal distribution
 # is smaller than that of the whole by this factor.
 CORE_SCALE = 2.11
@@ -45,6 +48,7 @@ COMPONENTS: dict[str, tuple[Callable[[], Column], float]] = {
     "x3": (lambda: F.sqrt(F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1))), 0.12),
 }
 DIMS = list(COMPONENTS)
+GROUP = ["_lang", "_source"]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -91,8 +95,9 @@ def with_statistics(df: DataFrame, text: str = "text") -> DataFrame:
         F.regexp_count(t, F.lit(SYMBOLS)).alias("symbols"),
     )
     names = {"n_words": "w.n", "word_chars": "chars", "n_symbols": "symbols", "n_dup_lines": "dup", "n_repeat_words": "w.r"}
-    kept = [F.col(f"`{c}`") for c in df.columns if c != text and c not in names]
-    return df.select(*kept, counted.alias("_text")).select(*kept, *[F.col(f"_text.{v}").cast("long").alias(k) for k, v in names.items()])
+    kept = [c for c in df.columns if c != text and c.lower() not in names]
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), counted.alias("text"))
+    return rows.select(*[F.col(f"row.`{c}`") for c in kept], *[F.col(f"text.{v}").cast("long").alias(k) for k, v in names.items()])
 
 
 def base_failed() -> Column:
@@ -101,9 +106,9 @@ def base_failed() -> Column:
 
 
 def _moments(rows: DataFrame) -> DataFrame:
-    """Count, sums and sums of products of the vectors of every group."""
+    """Count, sums and sums of products of the vectors of every group and start."""
     pairs = [(a, b) for i, a in enumerate(DIMS) for b in DIMS[: i + 1]]
-    return rows.groupBy("_lang", "_source").agg(
+    return rows.groupBy(*GROUP, "_start").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         *[F.sum(a).alias(f"s_{a}") for a in DIMS],
         *[F.sum(F.col(a) * F.col(b)).alias(f"s_{a}{b}") for a, b in pairs],
@@ -112,11 +117,11 @@ def _moments(rows: DataFrame) -> DataFrame:
 
 def _estimates(moments: DataFrame) -> DataFrame:
     """Centre and Cholesky factor of every group's covariance, from its own moments and its language's."""
-    sums = [c for c in moments.columns if c not in ("_lang", "_source", "n")]
-    lang = Window.partitionBy("_lang")
+    sums = [c for c in moments.columns if c not in (*GROUP, "_start", "n")]
+    lang = Window.partitionBy("_lang", "_start")
     pooled = moments.withColumns({"n_all": F.sum("n").over(lang), **{f"{c}_all": F.sum(c).over(lang) for c in sums}})
     mean = {c: (F.col(c) + PRIOR_ROWS * F.col(f"{c}_all") / F.col("n_all")) / (F.col("n") + PRIOR_ROWS) for c in sums}
-    out = pooled.select("_lang", "_source", *[m.alias(c) for c, m in mean.items()])
+    out = pooled.select(*GROUP, "_start", *[m.alias(c) for c, m in mean.items()])
     for i, a in enumerate(DIMS):
         for j, b in enumerate(DIMS[: i + 1]):
             cell = (F.col(f"s_{a}{b}") - F.col(f"s_{a}") * F.col(f"s_{b}")) * CORE_SCALE
@@ -127,11 +132,22 @@ def _estimates(moments: DataFrame) -> DataFrame:
                 out = out.withColumn(f"l_{a}{a}", F.sqrt(F.greatest(cell, F.lit(0.0)) + least))
             else:
                 out = out.withColumn(f"l_{a}{b}", cell / F.col(f"l_{b}{b}"))
-    return out.select("_lang", "_source", *[F.col(f"s_{a}").alias(f"m_{a}") for a in DIMS], *[c for c in out.columns if c.startswith("l_")])
+    return out.select(*GROUP, "_start", *[F.col(f"s_{a}").alias(f"m_{a}") for a in DIMS], *[c for c in out.columns if c.startswith("l_")])
+
+
+def _smallest(estimates: DataFrame) -> DataFrame:
+    """Of each group's estimates, the one whose covariance has the smallest determinant."""
+    size = sum((F.log(F.col(f"l_{a}{a}")) for a in DIMS), F.lit(0.0))
+    values = [c for c in estimates.columns if c not in GROUP]
+    best = estimates.groupBy(*GROUP).agg(F.min(F.struct(size.alias("size"), *values)).alias("best"))
+    return best.select(*GROUP, *[f"best.{c}" for c in values])
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Append the squared Mahalanobis distance; rows of a group without an estimate get null."""
+    """Append ``_start`` and the squared Mahalanobis distance, once for each estimate of the row's group.
+
+    Rows of a group without an estimate get null.
+    """
     own = estimates.withColumnsRenamed({"_lang": "_l", "_source": "_s"})
     same = rows["_lang"].eqNullSafe(own["_l"]) & rows["_source"].eqNullSafe(own["_s"])
     out = rows.join(broadcast_if_small(own), same, "left")
@@ -140,7 +156,7 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
         for b in DIMS[:i]:
             rest = rest - F.col(f"l_{a}{b}") * F.col(f"z_{b}")
         out = out.withColumn(f"z_{a}", rest / F.col(f"l_{a}{a}"))
-    return out.withColumn("distance", sum((F.col(f"z_{a}") * F.col(f"z_{a}") for a in DIMS), F.lit(0.0))).select(*rows.columns, "distance")
+    return out.withColumn("distance", sum((F.col(f"z_{a}") * F.col(f"z_{a}") for a in DIMS), F.lit(0.0))).select(*rows.columns, "_start", "distance")
 
 
 def outlier_distances(rows: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -150,22 +166,29 @@ def outlier_distances(rows: DataFrame, lang: str = "lang", source: str = "source
     Rows that fail the base rule shape no estimate; null languages and sources
     form groups of their own, and a group without any passing row gets null.
     """
-    vectors = rows.withColumns(
-        {"_lang": F.col(f"`{lang}`"), "_source": F.col(f"`{source}`"), **{k: make() for k, (make, _) in COMPONENTS.items()}}
+    kept = [c for c in rows.columns if c.lower() != "distance"]
+    vectors = rows.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"),
+        (~base_failed()).alias("_sound"),
+        F.col(f"`{lang}`").alias("_lang"),
+        F.col(f"`{source}`").alias("_source"),
+        *[make().alias(k) for k, (make, _) in COMPONENTS.items()],
     )
-    sound = vectors.where(~base_failed()).select("_lang", "_source", *DIMS)
-    # The first core: each component within the middle of its group, whatever the others do.
-    middle = sound.groupBy("_lang", "_source").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in DIMS])
-    flat = middle.select("*", *[F.lit(COMPONENTS[a][1] if a == b else 0.0).alias(f"l_{a}{b}") for i, a in enumerate(DIMS) for b in DIMS[: i + 1]])
-    estimates = stored(flat, "quality-estimates")
+    sound = vectors.where("_sound").select(*GROUP, *DIMS)
+    # The first cores lie around points of the group, with each component by itself.
+    points = sound.groupBy(*GROUP).agg(*[F.percentile_approx(a, list(STARTS), 1000).alias(a) for a in DIMS])
+    centres = points.select(*GROUP, F.posexplode(F.arrays_zip(*DIMS)).alias("_start", "at")).select(*GROUP, "_start", *[F.col(f"at.{a}").alias(f"m_{a}") for a in DIMS])
+    flat = [F.lit(COMPONENTS[a][1] if a == b else 0.0).alias(f"l_{a}{b}") for i, a in enumerate(DIMS) for b in DIMS[: i + 1]]
+    estimates = stored(centres.select("*", *flat), "quality-estimates")
     for _ in range(STEPS):
         measured = _with_distance(sound, estimates)
-        limits = measured.groupBy("_lang", "_source").agg(F.percentile_approx("distance", CORE, 1000).alias("_limit"))
-        limits = stored(limits, "quality-limits").withColumnsRenamed({"_lang": "_l", "_source": "_s"})
-        near = measured["_lang"].eqNullSafe(limits["_l"]) & measured["_source"].eqNullSafe(limits["_s"]) & (measured["distance"] <= limits["_limit"])
-        core = measured.join(broadcast_if_small(limits), near).select("_lang", "_source", *DIMS)
+        limits = measured.groupBy(*GROUP, "_start").agg(F.percentile_approx("distance", CORE, 1000).alias("_limit"))
+        limits = stored(limits, "quality-limits").withColumnsRenamed({"_lang": "_l", "_source": "_s", "_start": "_from"})
+        same = measured["_lang"].eqNullSafe(limits["_l"]) & measured["_source"].eqNullSafe(limits["_s"]) & (measured["_start"] == limits["_from"])
+        core = measured.join(broadcast_if_small(limits), same & (measured["distance"] <= limits["_limit"])).select(*GROUP, "_start", *DIMS)
         estimates = stored(_estimates(_moments(core)), "quality-estimates")
-    return _with_distance(vectors, estimates).drop("_lang", "_source", *DIMS)
+    found = _with_distance(vectors, stored(_smallest(estimates), "quality-estimates"))
+    return found.select(*[F.col(f"_row.`{c}`") for c in kept], "distance")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

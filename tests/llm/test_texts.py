@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -119,6 +120,32 @@ def test_quality_outliers_of_one_kind_in_a_large_share(spark):
     assert all((d > quality.CUTOFF) == (k >= 1000) for k, d in found.items())
 
 
+def test_quality_distances_come_from_the_smallest_determinant(spark):
+    r = np.random.default_rng(3)
+    # Half of the rows lie close together at one end, then at the other; the rest is spread out.
+    close = np.column_stack([r.integers(690, 720, 7), r.integers(40, 44, 7), r.integers(30, 34, 7), r.integers(20, 24, 7)])
+    loose = np.column_stack([r.integers(200, 600, 7), r.integers(0, 30, 7), r.integers(0, 20, 7), r.integers(0, 15, 7)])
+    for near, far in ((close, loose), (close - close.min(0) + [200, 0, 0, 0], loose + [200, 20, 20, 12])):
+        counts = np.concatenate([near, far])
+        rows = [(k, "en", "a", 100, *map(int, c), "kept", 1.5, True) for k, c in enumerate(counts)]
+        names = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, x0 string, _start double, _row boolean"
+        found = quality.outlier_distances(stored(spark.createDataFrame(rows, names), "test-quality"))
+        assert found.columns == [n.split()[0] for n in names.split(", ")] + ["distance"]
+        x = np.column_stack([counts[:, 0] / 100, np.sqrt(counts[:, 1:] / 100)])
+        floor = np.diag([least**2 for _, least in quality.COMPONENTS.values()])
+        spread = lambda half: np.cov(x[list(half)].T, bias=True) * quality.CORE_SCALE + floor
+        best = min(combinations(range(14), 7), key=lambda half: np.linalg.det(spread(half)))
+        rest = x - x[list(best)].mean(0)
+        want = np.einsum("ij,jk,ik->i", rest, np.linalg.inv(spread(best)), rest)
+        got = {row.doc_id: row.distance for row in found.collect()}
+        assert np.allclose([got[k] for k in range(14)], want)
+
+
+def test_quality_keeps_clashing_columns(spark):
+    rows = spark.createDataFrame([(1, "a b", "x", "y", 7)], "doc_id long, text string, row string, _text string, N_words long")
+    assert [tuple(r) for r in quality.with_statistics(rows).collect()] == [(1, "x", "y", 2, 2, 0, 0, 0)]
+
+
 def test_mix_reaches_its_targets(spark, no_docs):
     sources = [None, "a", "b", "c", "d"]
     rows = [(k, prose(k, 5 + k % 90), "en", sources[k * k % 5], 0) for k in range(3000)] + [(None, None, None, "empty", None)]
