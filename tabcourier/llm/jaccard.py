@@ -8,15 +8,16 @@ by a size-aware heavy-light join:
   an equal subset of that size.
 * Heavy sets are found in inverted lists.  The hash range is cut into blocks, more
   than two similar sets can have differences, so some block holds the same
-  shingles in both; the lists are kept by the content of such blocks.  Blocks with
-  hardly any shingles are left out as far as the count of blocks allows.
+  shingles in both; the lists are kept by the content of such blocks.  The blocks
+  with the fewest shingles are left out, as many as the count of blocks allows.
 
 The boundary is the size at which the whole table needs the fewest keys.
 
 Sets that share a key are first compared with the set that shares the most, which
-links groups of near copies without comparing all pairs.  Pairs that are then
-still in different groups are compared by a bitmap whose distance never exceeds
-the true one, and those that pass by their shingles.  No link is lost.
+links groups of near copies without comparing all pairs; then the others of each
+key that are still in different groups.  Every pair is compared by bitmaps, whose
+distance never exceeds the true one, and only those that pass by their shingles.
+No link is lost.
 """
 
 from __future__ import annotations
@@ -105,11 +106,10 @@ def keys_of(s: np.ndarray, boundary: int, percent: int) -> np.ndarray:
         for number, _, count, spare in levels:
             block = ((s >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
             filled = np.bincount(block, minlength=count)
-            least = next(k for k in (4, 3, 2, 1, 0) if (filled < k).sum() <= spare)
             sums = np.zeros(count, dtype=np.uint64)
             first = np.flatnonzero(np.diff(block, prepend=-1))
             sums[block[first]] = np.add.reduceat(mixed, first)
-            kept = np.flatnonzero(filled >= least)
+            kept = np.argsort(filled, kind="stable")[spare:]  # a block that two sets have in common ranks alike in both
             keys.append(mix(sums[kept] + mix((kept + (number + 1) * 1_000_003).astype(np.uint64))))
     return np.unique(np.concatenate(keys))
 
@@ -138,8 +138,9 @@ def _set_id(s: np.ndarray) -> int:
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(_set_id(s), len(s)) for s in shingle_sets(byte_texts(batch.column(1)), words)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([i for i, _ in found], pa.int64()), pa.array([n for _, n in found], pa.int64())], names=["id", "set", "size"])
+        found = [(_set_id(s), len(s), _bitmap(s)) for s in shingle_sets(byte_texts(batch.column(1)), words)]
+        columns = [pa.array([row[k] for row in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "set", "size", "bitmap"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch], words: int, boundary: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -173,14 +174,30 @@ def _folded(maps: list[bytes], size: int) -> np.ndarray:
     return found
 
 
-def _contents(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(byte_texts(batch.column(0)), words))
-        maps = [_bitmap(s) for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(maps, pa.binary())],
-            names=["set", "shingles", "bitmap"],
-        )
+        columns = [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["set", "shingles"])
+
+
+def _most_different(total: np.ndarray, percent: int) -> np.ndarray:
+    """The most shingles in which two similar sets with ``total`` shingles together can differ."""
+    return total - 2 * -(-percent * total // (100 + percent))
+
+
+def _screened(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Those pairs whose bitmaps and sizes allow a link."""
+    for batch in batches:
+        one, two = (batch.column(c).to_pylist() for c in ("bitmap_a", "bitmap_b"))
+        n, m = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
+        near = np.minimum(n, m) * 100 >= np.maximum(n, m) * percent
+        lengths = np.array([min(len(x), len(y)) for x, y in zip(one, two, strict=True)])
+        for length in np.unique(lengths[near]):
+            same = np.flatnonzero(near & (lengths == length))
+            distance = np.bitwise_count(_folded([one[k] for k in same], length) ^ _folded([two[k] for k in same], length)).sum(1, dtype=np.int64)
+            near[same] = distance <= _most_different(n[same] + m[same], percent)
+        yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
 def _close_pairs(group: pa.Table, percent: int) -> pa.Table:
@@ -198,16 +215,28 @@ def _close_pairs(group: pa.Table, percent: int) -> pa.Table:
         other = other[(labels[other] != labels[i]) & (np.minimum(sizes[other], sizes[i]) * 100 >= np.maximum(sizes[other], sizes[i]) * percent)]
         if halves:
             other = other[part[other] != part[i]]
-        total = sizes[other] + sizes[i]
-        near = np.bitwise_count(folded[other - begin] ^ folded[i - begin]).sum(1, dtype=np.int64) <= total - 2 * -(-percent * total // (100 + percent))
+        near = np.bitwise_count(folded[other - begin] ^ folded[i - begin]).sum(1, dtype=np.int64) <= _most_different(sizes[other] + sizes[i], percent)
         left.append(np.full(near.sum(), sets[i]))
         right.append(sets[other[near]])
     a, b = np.concatenate(left), np.concatenate(right)
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingles are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingles are similar enough; only their texts are cut into shingles again."""
+    pairs = stored(pairs, "jaccard-pairs")
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "id"), "set"), "jaccard-involved")
+    filled = T.StructType([T.StructField("set", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
+    texts = docs.join(broadcast_if_small(involved.select("id").dropna().distinct()), "id").select("text")
+    found = rows_in_tasks(texts, partial(_shingles, words=words), filled)
+    # Sets that only rows without an id have are known by their hash alone.
+    unnamed = involved.where("id is null").select("set")
+    if not unnamed.isEmpty():
+        others = rows_in_tasks(docs.where("id is null").select("text"), partial(_shingles, words=words), filled)
+        found = found.union(others.join(broadcast_if_small(unnamed), "set", "left_semi").select("set", "shingles"))
+    contents = stored(found, "jaccard-contents")
+    if not contents.groupBy("set").count().where("count > 1").isEmpty():  # only where ids repeat or are missing
+        contents = stored(contents.dropDuplicates(["set"]), "jaccard-contents")
     one = contents.select(F.col("set").alias("a"), F.col("shingles").alias("s"))
     two = contents.select(F.col("set").alias("b"), F.col("shingles").alias("t"))
     both = F.size(F.array_intersect("s", "t"))
@@ -247,9 +276,10 @@ def link_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words: i
     null texts, link with nothing.
     """
     docs = df.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    described = T.StructType([T.StructField("id", T.LongType()), T.StructField("set", T.LongType()), T.StructField("size", T.LongType())])
+    described = T.StructType([*(T.StructField(c, T.LongType()) for c in ("id", "set", "size")), T.StructField("bitmap", T.BinaryType())])
     rows = stored(rows_in_tasks(docs, partial(_describe, words=words), described), "jaccard-sets")
-    sets = stored(rows.where("size > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.count(F.lit(1)).alias("copies")), "jaccard-distinct")
+    one = [F.min("id").alias("id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.count(F.lit(1)).alias("copies")]
+    sets = stored(rows.where("size > 0").groupBy("set").agg(*one), "jaccard-distinct")
     small = {r["size"]: r["n"] for r in sets.where(F.col("size") <= 2 * LARGEST_LIGHT).groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()}
     keyed = T.StructType([T.StructField("key", T.LongType()), T.StructField("set", T.LongType())])
     keys = rows_in_tasks(docs.select("text"), partial(_keys, words=words, boundary=_boundary(small, percent), percent=percent), keyed)
@@ -258,31 +288,22 @@ def link_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words: i
     beside = keys.select("key", "set", F.lag("set").over(run).alias("_a"), F.lead("set").over(run).alias("_b"))
     shared = stored(beside.where("_a <> set or _b <> set").select("key", "set"), "jaccard-keys")
 
-    involved = stored(shared.select("set").distinct().join(sets.select("set", "id"), "set"), "jaccard-involved")
-    filled = T.StructType([T.StructField("set", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType())), T.StructField("bitmap", T.BinaryType())])
-    texts = docs.join(broadcast_if_small(involved.select("id").dropna().distinct()), "id").select("text")
-    found = rows_in_tasks(texts, partial(_contents, words=words), filled)
-    # Sets that only rows without an id have are known by their hash alone.
-    unnamed = involved.where("id is null").select("set")
-    if not unnamed.isEmpty():
-        others = rows_in_tasks(docs.where("id is null").select("text"), partial(_contents, words=words), filled)
-        found = found.union(others.join(broadcast_if_small(unnamed), "set", "left_semi").select("set", "shingles", "bitmap"))
-    contents = stored(found, "jaccard-contents")
-    if not contents.groupBy("set").count().where("count > 1").isEmpty():  # only where ids repeat or are missing
-        contents = stored(contents.dropDuplicates(["set"]), "jaccard-contents")
-
     # First against the set of each list that shares the most keys with others.
     lists = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     weight = shared.join(lists, "key").groupBy("set").agg(F.sum("n").alias("n"))
     weighed = shared.join(weight, "set")
     hubs = weighed.groupBy("key").agg(F.max(F.struct("n", "set")).alias("hub")).select("key", F.col("hub.set").alias("hub"))
-    spokes = shared.join(hubs, "key").where("set <> hub").select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
-    links = stored(_linked(spokes, contents, percent), "jaccard-links")
+    spokes = stored(shared.join(hubs, "key").where("set <> hub"), "jaccard-spokes")
+    pairs = spokes.select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(end), F.col("size").alias(f"size_{end}"), F.col("bitmap").alias(f"bitmap_{end}")), end)
+    near = rows_in_tasks(pairs, partial(_screened, percent=percent), T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())]))
+    links = stored(_linked(near, docs, sets, words, percent), "jaccard-links")
     labels = components(links)
 
-    # Then the pairs that share a list but no group yet.
-    labelled = stored(shared.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set")), "jaccard-labelled")
-    members = F.bit_xor(F.xxhash64("set")).alias("members")
+    # Then the others of each list that share no group yet.
+    labelled = spokes.join(labels, "set", "left").select("key", "set", F.coalesce("label", "set").alias("label"))
+    members = F.sum(F.xxhash64("set").cast("decimal(20,0)")).alias("members")  # a set may stand twice in a list
     mixed = labelled.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count(F.lit(1)).alias("n"), members).where("_a <> _b")
     mixed = mixed.dropDuplicates(["members", "n"])  # near copies share many lists, and lists of the same sets have the same pairs
     parts = F.ceil(F.col("n") / LIST_PART).cast("int")
@@ -290,9 +311,9 @@ def link_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words: i
     meeting = open_lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "key", "set", "label", "part", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q")
     )
-    compared = meeting.join(contents.select("set", F.size("shingles").cast("long").alias("size"), "bitmap"), "set")
+    compared = meeting.join(sets.select("set", "size", "bitmap"), "set")
     close = compared.groupBy("key", "p", "q").applyInArrow(lambda group: _close_pairs(group, percent), "a long, b long").distinct()
-    more = stored(_linked(close, contents, percent), "jaccard-links")
+    more = stored(_linked(close, docs, sets, words, percent), "jaccard-links")
     if not more.isEmpty():
         labels = components(links.union(more))
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from tabcourier.llm import jaccard
 from tabcourier.llm.jaccard import link_groups
 from tests.llm.conftest import prose
 
@@ -63,3 +64,20 @@ def test_links_through_rows_without_an_id(spark):
 
 def test_no_documents(no_docs):
     assert link_groups(no_docs).collect() == []
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_by_shingles(spark, monkeypatch):
+    stored, shingled = jaccard.stored, []
+
+    def counted(df, job):
+        out = stored(df, job)
+        if "shingles" in out.columns:
+            shingled.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    passage = prose(1, 60)
+    rows = [(k, f"{passage} {prose(2000 + k, 60)}") for k in range(30)] + [(30, f"{passage} {prose(2000, 60)} end")]
+    found = link_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(tuple(x) for x in found.collect()) == all_pairs(rows, 4, 85)
+    assert sum(shingled) == 2
