@@ -18,7 +18,7 @@ from tabcourier.functions.text import strip_breaks
 from tabcourier.operators.reshape import distinct_in_order, pick_per_group
 from tabcourier.runtime import broadcast_if_small, ensure_checkpoint_dir, run_folder, use_utc
 from tabcourier.sinks.exports import DEFAULT_ROWS_PER_PART, write_keyed_csv
-from tabcourier.sources.readers import CSV_OPTIONS, load_table
+from tabcourier.sources.readers import count_csv_rows, load_table
 
 
 CLEAN_DESCRIPTIONS_SQL = r"""
@@ -241,16 +241,8 @@ def export_orders_weekly(orders: DataFrame, root: str, accounts: int = 20) -> Da
     placed = write_keyed_csv(tagged, "account_id", targets, root, counts=targets)
     # At most one file per account number; anything else in the folder is not part of this export.
     files = [f"{root.rstrip('/')}/{r['object_key']}" for r in placed.select("object_key").collect()]
-    back = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .csv(files)
-        .select(F.input_file_name().alias("_file"))
-        .groupBy("_file")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    counted = back.select(
-        F.concat(F.lit(folder + "/"), F.regexp_extract("_file", r"([^/]+)$", 1)).alias("object_key"), "n_rows"
+    counted = count_csv_rows(spark, files).select(
+        F.concat(F.lit(folder + "/"), F.regexp_extract("file", r"([^/]+)$", 1)).alias("object_key"), "n_rows"
     )
     return _write_manifest(counted, root)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tabcourier.runtime import ship_package
 from tabcourier.sinks import storage
+from tabcourier.sources.csv_pieces import cut_at_records, lines_are_records, piece_files
 
 # Writer and reader options that make a CSV round trip keep values: quotes are
 # doubled, blanks kept, NULL and empty text both an empty field.
@@ -30,13 +31,28 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A headered UTF-8 CSV with inferred types; only empty fields are NULL ('NA' stays text)."""
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("inferSchema", "true")
-        .option("multiLine", "true" if multiline else "false")
-        .csv(path)
-    )
+    """A headered UTF-8 CSV with inferred types; only empty fields are NULL ('NA' stays text).
+
+    With ``multiline`` fields may hold line breaks.  Spark reads such a file whole in one task, so
+    it is first cut into pieces; a file whose lines are all whole records is read in splits as it is.
+    """
+    reader = spark.read.options(**CSV_OPTIONS)
+    if not multiline or lines_are_records(spark, path):
+        return reader.option("inferSchema", "true").csv(path)
+    reader = reader.option("multiLine", "true")
+    pieces = cut_at_records(spark, path, reader.csv(path).columns)
+    return reader.option("inferSchema", "true").option("recursiveFileLookup", "true").csv(pieces)
+
+
+def count_csv_rows(spark: SparkSession, files: list[str]) -> DataFrame:
+    """(file, n_rows) of headered CSV files whose fields may hold line breaks; files without rows are left out."""
+    reader, n_rows = spark.read.options(**CSV_OPTIONS), F.count(F.lit(1)).alias("n_rows")
+    if lines_are_records(spark, files):
+        return reader.csv(files).select(F.input_file_name().alias("file")).groupBy("file").agg(n_rows)
+    reader = reader.option("multiLine", "true")
+    pieces = cut_at_records(spark, files, reader.csv(files).columns)
+    per_piece = reader.csv(pieces).groupBy("piece").agg(n_rows)
+    return per_piece.join(piece_files(spark, pieces), "piece").groupBy("file").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def load_csv_typed(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
